@@ -95,12 +95,17 @@ def malformed_lines(parsed: DataFrame) -> DataFrame:
 
 
 def with_kind(lines: DataFrame, column: str = "value") -> DataFrame:
-    """Add ``kind``: ``'blank'``, ``'valid'`` or ``'malformed'`` per line."""
+    """Add ``kind`` ('blank', 'valid' or 'malformed') and the record columns.
+
+    The nine record columns are NULL unless the line is valid; unused ones
+    are pruned by the optimizer.
+    """
     return with_record(lines, column).select(
         *lines.columns,
         F.when(is_blank(F.col(column)), F.lit("blank"))
         .when(F.col("record").isNotNull(), F.lit("valid"))
         .otherwise(F.lit("malformed")).alias("kind"),
+        *[F.col("record")[c].alias(c) for c in RECORD_COLUMNS],
     )
 
 
@@ -143,3 +148,122 @@ def decode_latin1_lines(byte_lines: DataFrame, column: str = "raw") -> DataFrame
         decode_latin1(F.col(column)).alias("value"),
     )
     return parse_access_lines(text)
+
+
+# DuckDB statement of the same grammar, used by the test suite as an
+# independent cross-check (RE2 engine, explicit whitespace code points).
+def _re2_line_pattern() -> str:
+    from logspan.functions.whitespace import re2_whitespace_class
+
+    ws, nws = re2_whitespace_class(), re2_whitespace_class(negate=True)
+    return (
+        f"^{ws}*({nws}+){ws}+{nws}+{ws}+{nws}+{ws}+"
+        f"\\[( [1-9]|[0-9]{{1,2}})/([A-Za-z]{{3}})/([0-9]{{4}}):"
+        f"([0-9]{{1,2}}):([0-9]{{1,2}}):([0-9]{{1,2}}){ws}+(Z|[+-][0-9]{{2}}:?[0-9]{{2}})\\]"
+        f'{ws}+"({nws}+){ws}+(.*?){ws}+([^"]+)"{ws}+([0-9]{{3}}){ws}+({nws}+){ws}*\\z'
+    )
+
+
+def parsed_lines_sql(source: str, value: str = "value") -> str:
+    """DuckDB SELECT classifying every row of ``source`` and parsing it.
+
+    Output: the source's columns, ``kind`` ('blank', 'valid', 'malformed')
+    and the nine record columns (NULL unless valid).
+    """
+    from logspan.functions.whitespace import re2_whitespace_class
+
+    nws = re2_whitespace_class(negate=True)
+    line = _re2_line_pattern()
+    names = "['host','d','mo','y','hh','mi','ss','zone','method','path','protocol','status','size']"
+    months = "['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec']"
+    return f"""
+SELECT * EXCLUDE (f, blank, matched, d, mo, y, hh, mi, ss, off, zone_ok, sz, size_ok, ok,
+                  epoch_day),
+       CASE WHEN blank THEN 'blank' WHEN ok THEN 'valid' ELSE 'malformed' END AS kind,
+       CASE WHEN ok THEN f.host END AS host,
+       CASE WHEN ok THEN to_timestamp(epoch_day * 86400 + hh * 3600 + mi * 60 + ss - off)
+       END AS "timestamp",
+       CASE WHEN ok THEN DATE '1970-01-01' + epoch_day::INTEGER END AS request_date,
+       CASE WHEN ok THEN f.method END AS method,
+       CASE WHEN ok THEN f.path END AS path,
+       CASE WHEN ok THEN f.protocol END AS protocol,
+       CASE WHEN ok THEN TRY_CAST(f.status AS INTEGER) END AS status,
+       CASE WHEN ok THEN sz END AS size,
+       CASE WHEN ok THEN off::INTEGER END AS utc_offset_seconds
+FROM (
+  SELECT *,
+         coalesce(matched AND y >= 1 AND mo >= 1 AND d >= 1
+                  AND d <= day(last_day(make_date(least(greatest(coalesce(y, 1), 1), 9999),
+                                                  least(greatest(coalesce(mo, 1), 1), 12), 1)))
+                  AND hh <= 23 AND mi <= 59 AND ss <= 59 AND zone_ok
+                  AND abs(off) <= 64800 AND size_ok, false) AS ok,
+         (make_date(least(greatest(coalesce(y, 1), 1), 9999),
+                    least(greatest(coalesce(mo, 1), 1), 12), 1)
+          - DATE '1970-01-01')::BIGINT + coalesce(d, 1) - 1 AS epoch_day
+  FROM (
+    SELECT *,
+           TRY_CAST(trim(f.d) AS INTEGER) AS d,
+           coalesce(list_position({months}, lower(f.mo)), 0) AS mo,
+           TRY_CAST(f.y AS INTEGER) AS y,
+           TRY_CAST(f.hh AS INTEGER) AS hh,
+           TRY_CAST(f.mi AS INTEGER) AS mi,
+           TRY_CAST(f.ss AS INTEGER) AS ss,
+           CASE WHEN f.zone = 'Z' THEN 0
+                ELSE (CASE WHEN left(f.zone, 1) = '-' THEN -1 ELSE 1 END)
+                     * (TRY_CAST(substr(f.zone, 2, 2) AS INTEGER) * 3600
+                        + TRY_CAST(right(f.zone, 2) AS INTEGER) * 60) END AS off,
+           f.zone = 'Z' OR TRY_CAST(right(f.zone, 2) AS INTEGER) <= 59 AS zone_ok,
+           CASE WHEN regexp_full_match(f.size, '[+-]?[0-9]+(_[0-9]+)*')
+                THEN TRY_CAST(replace(f.size, '_', '') AS BIGINT) END AS sz,
+           f.size = '-' OR (regexp_full_match(f.size, '[+-]?[0-9]+(_[0-9]+)*')
+                            AND TRY_CAST(replace(f.size, '_', '') AS BIGINT) IS NOT NULL)
+             AS size_ok
+    FROM (
+      SELECT *,
+             NOT regexp_matches({value}, '{nws}') AS blank,
+             regexp_matches({value}, '{line}') AS matched,
+             regexp_extract({value}, '{line}', {names}) AS f
+      FROM {source})))
+"""
+
+
+RECORD_COLUMNS_SQL = ('host, "timestamp", request_date, method, path, protocol, status, '
+                      "size, utc_offset_seconds")
+
+PARSE_ACCESS_LINES_SQL = f"""
+SELECT log_file, line_no, value, kind = 'valid' AS valid, {RECORD_COLUMNS_SQL}
+FROM ({parsed_lines_sql('access_lines')}) WHERE kind <> 'blank'
+"""
+
+VALID_RECORDS_SQL = f"""
+SELECT {RECORD_COLUMNS_SQL} FROM ({parsed_lines_sql('access_lines')}) WHERE kind = 'valid'
+"""
+
+DROP_BLANK_LINES_SQL = f"""
+SELECT log_file, line_no, received_at, value
+FROM ({parsed_lines_sql('access_lines')}) WHERE kind <> 'blank'
+"""
+
+QUARANTINE_MALFORMED_LINES_SQL = f"""
+SELECT log_file, line_no, received_at, value
+FROM ({parsed_lines_sql('access_lines')}) WHERE kind = 'malformed'
+"""
+
+PARSE_QUALITY_SQL = f"""
+SELECT count(*) FILTER (WHERE kind <> 'blank')::BIGINT AS non_blank_lines,
+       count(*) FILTER (WHERE kind = 'valid')::BIGINT AS valid_lines,
+       count(*) FILTER (WHERE kind = 'malformed')::BIGINT AS malformed_lines
+FROM ({parsed_lines_sql('access_lines')})
+"""
+
+PARSE_QUALITY_BY_FILE_SQL = f"""
+SELECT log_file, count(*)::BIGINT AS lines,
+       count(*) FILTER (WHERE kind = 'blank')::BIGINT AS blank_lines,
+       count(*) FILTER (WHERE kind = 'valid')::BIGINT AS valid_lines,
+       count(*) FILTER (WHERE kind = 'malformed')::BIGINT AS malformed_lines
+FROM ({parsed_lines_sql('access_lines')}) GROUP BY log_file
+"""
+
+READ_LOG_LINES_SQL = """
+SELECT log_file, line_no, value FROM access_lines
+"""

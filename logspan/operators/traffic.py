@@ -243,3 +243,10 @@ REPEATED_REQUESTS_SQL = """
 SELECT host, "timestamp", method, path, count(*)::BIGINT AS occurrences
 FROM access_records GROUP BY host, "timestamp", method, path HAVING count(*) >= 2
 """
+
+
+ALL_RECORDS_SQL = """
+SELECT host, "timestamp", request_date, method, path, protocol, status, size,
+       utc_offset_seconds
+FROM access_records
+"""
