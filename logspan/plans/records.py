@@ -8,7 +8,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logspan.operators import ranking, sizes, timeseries, traffic
+from logspan.operators import (
+    approx,
+    behavior,
+    graph,
+    ranking,
+    sessions,
+    sizes,
+    timeseries,
+    traffic,
+)
 from logspan.sources.tables import read_access_records
 
 
@@ -155,3 +164,43 @@ def traffic_zscore_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def request_volume_forecast(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:
     return timeseries.request_volume_forecast(_records(spark, tables_dir), days)
+
+
+def host_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = 1800) -> DataFrame:
+    return sessions.host_sessions(_records(spark, tables_dir), gap_seconds)
+
+
+def daily_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = 1800) -> DataFrame:
+    return sessions.daily_sessions(_records(spark, tables_dir), gap_seconds)
+
+
+def path_transition_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph.path_transition_rank(_records(spark, tables_dir))
+
+
+def approx_unique_hosts_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_unique_hosts_daily(_records(spark, tables_dir))
+
+
+def approx_unique_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_unique_paths(_records(spark, tables_dir))
+
+
+def approx_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_size_quantiles(_records(spark, tables_dir))
+
+
+def approx_top_get_paths(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    return approx.approx_top_get_paths(_records(spark, tables_dir), n)
+
+
+def bot_host_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return behavior.bot_host_detection(_records(spark, tables_dir))
+
+
+def host_behavior_clusters(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    return behavior.host_behavior_clusters(_records(spark, tables_dir), k)
+
+
+def anomalous_request_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return behavior.anomalous_request_rates(_records(spark, tables_dir))
