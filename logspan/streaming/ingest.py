@@ -50,7 +50,7 @@ def line_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -
             .parquet(landing))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -81,7 +81,7 @@ class ExactlyOnceWriter:
         if not files:
             return
         classes_path = self.table(LINE_CLASSES)
-        if _exists(spark, classes_path):
+        if path_exists(spark, classes_path):
             seen = (spark.read.parquet(classes_path)
                     .filter(F.col("log_file").isin(files) & (F.col("batch_id") < batch_id))
                     .select(*KEY))
