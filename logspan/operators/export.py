@@ -135,3 +135,18 @@ SELECT {', '.join(RECORD_COLUMNS).replace('timestamp', '"timestamp"')}, rule FRO
   ], lambda x: x IS NOT NULL)) AS rule
   FROM access_records)
 """
+
+
+CLEAN_ACCESS_RECORDS_SQL = f"""
+SELECT {', '.join(RECORD_COLUMNS).replace('timestamp', '"timestamp"')} FROM access_records
+WHERE host IS NOT NULL AND "timestamp" IS NOT NULL AND request_date IS NOT NULL
+  AND method IS NOT NULL AND path IS NOT NULL AND protocol IS NOT NULL
+  AND status IS NOT NULL AND utc_offset_seconds IS NOT NULL
+  AND NOT (host = '' OR regexp_matches(host, '{_ws_sql_class()}'))
+  AND NOT (method = '' OR regexp_matches(method, '{_ws_sql_class()}'))
+  AND NOT (protocol = '' OR contains(protocol, '"'))
+  AND status BETWEEN 0 AND 999
+  AND abs(utc_offset_seconds) <= 64800 AND utc_offset_seconds % 60 = 0
+  AND DATE '1970-01-01' + ((epoch("timestamp")::BIGINT + utc_offset_seconds) // 86400)::INTEGER
+      = request_date
+"""

@@ -144,3 +144,38 @@ def request_volume_forecast(records: DataFrame, days: int = 7) -> DataFrame:
         (F.coalesce(F.col("slot_total"), F.lit(0)) / weeks * damped).alias("requests_forecast"),
         weeks.alias("weeks_observed"),
     )
+
+
+def weekday_hour_profile(records: DataFrame) -> DataFrame:
+    """Traffic rhythm: mean requests per local (weekday, hour) slot.
+
+    ``weekday`` is 1 (Monday) to 7 (Sunday) of the written date; ``days``
+    counts the dates of that weekday in the table's span (days without
+    traffic included), and ``avg_requests`` is total requests / days.
+    """
+    series = hourly_series(records).withColumn("_day", F.unix_date("request_date"))
+    first = series.agg(F.min("_day")).scalar()
+    last = series.agg(F.max("_day")).scalar()
+    weekday = _day_of_week(F.col("_day")) + 1
+    totals = series.groupBy(weekday.alias("weekday"), "hour").agg(
+        F.sum("requests").cast("bigint").alias("requests"))
+    # Dates of each weekday between the first and last date, inclusive.
+    offset = F.pmod(F.col("weekday") - 1 - _day_of_week(first), F.lit(7))
+    days = F.floor((last - first - offset) / 7) + 1
+    return totals.select("weekday", "hour", "requests", days.cast("bigint").alias("days"),
+                         (F.col("requests") / days).alias("avg_requests"))
+
+
+WEEKDAY_HOUR_PROFILE_SQL = """
+WITH h AS (
+  SELECT request_date, isodow(request_date)::INTEGER AS weekday,
+         ((((epoch("timestamp")::BIGINT + utc_offset_seconds) % 86400) + 86400) % 86400
+           // 3600)::INTEGER AS hour
+  FROM access_records),
+span AS (SELECT min(request_date) AS d0, max(request_date) AS d1 FROM access_records),
+days AS (SELECT isodow(d)::INTEGER AS weekday, count(*)::BIGINT AS days
+         FROM span, generate_series(d0, d1, INTERVAL 1 DAY) AS g(d) GROUP BY 1)
+SELECT t.weekday, t.hour, t.requests, days.days, t.requests / days.days AS avg_requests
+FROM (SELECT weekday, hour, count(*)::BIGINT AS requests FROM h GROUP BY 1, 2) t
+JOIN days ON days.weekday = t.weekday
+"""

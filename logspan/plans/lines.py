@@ -128,6 +128,6 @@ def validate_access_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return export.validate_access_records(read_access_records(spark, tables_dir))
 
 
-def records_with_checked_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def clean_access_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of ``access_records`` that break no grammar rule."""
     return export.clean_records(read_access_records(spark, tables_dir))

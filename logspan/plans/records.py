@@ -204,3 +204,7 @@ def host_behavior_clusters(spark: SparkSession, tables_dir: str, k: int = 5) ->
 
 def anomalous_request_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return behavior.anomalous_request_rates(_records(spark, tables_dir))
+
+
+def weekday_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timeseries.weekday_hour_profile(_records(spark, tables_dir))
