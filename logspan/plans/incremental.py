@@ -42,7 +42,7 @@ def ready_files(manifest: DataFrame) -> DataFrame:
 def loaded_files(spark: SparkSession, target: str) -> DataFrame:
     path = os.path.join(target, LOADED)
     if path_exists(spark, path):
-        return spark.read.parquet(path).select("log_file")
+        return spark.read.schema("log_file string").parquet(path)
     return spark.createDataFrame([], "log_file string")
 
 
