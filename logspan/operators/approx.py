@@ -16,15 +16,21 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logspan.operators.ranking import check_positive, top_n
 from logspan.operators.traffic import filter_method
 
+# The per-partition summary runs in Python workers; shipping this module's
+# functions by value means executors need only pandas, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 HLL_LG_K = 14
 QUANTILES = (0.25, 0.5, 0.75, 0.99)
 

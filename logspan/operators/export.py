@@ -42,15 +42,19 @@ FROM access_records
 """
 
 
-def preview_records(records: DataFrame, n: int = 5) -> DataFrame:
+def preview_records(records: DataFrame, n: int = 5,
+                    order_by: list[F.Column] | None = None) -> DataFrame:
     """The first ``n`` records in export form under a total sort order.
 
-    Order: timestamp, host, method, path, protocol, status, size (NULL
-    first) and utc_offset_seconds, all ascending; ``rank`` is 1-based.
+    Default order: timestamp, host, method, path, protocol, status, size
+    (NULL first) and utc_offset_seconds, all ascending; ``rank`` is 1-based.
+    A custom ``order_by`` is completed with the default keys, so ties are
+    still broken the same way.
     """
     check_positive(n, "n")
     order = [F.asc(c) for c in ("timestamp", "host", "method", "path", "protocol", "status")]
     order += [F.asc_nulls_first("size"), F.asc("utc_offset_seconds")]
+    order = list(order_by or []) + order
     best = top_n(records.select(*RECORD_COLUMNS), order, n)
     return best.select("rank", *_export_columns())
 

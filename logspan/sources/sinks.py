@@ -55,6 +55,9 @@ def write_summary_json(summary: DataFrame, path: str) -> None:
      .json(path))
 
 
+write_summary = write_summary_json
+
+
 def read_summary_json(spark: SparkSession, path: str) -> DataFrame:
     """Read a summary written by :func:`write_summary_json`.
 

@@ -114,8 +114,11 @@ def test_text_reader_numbers_lines_per_file(spark, scratch_dir):
     got = sorted((os.path.basename(r["log_file"]), r["line_no"], r["value"]) for r in rows)
     assert got == [("a.log", 1, "first"), ("a.log", 2, "second"), ("a.log", 3, "third"),
                    ("a.log", 4, line), ("b.log.gz", 1, "one"), ("b.log.gz", 2, "two")]
-    parsed = valid_records(parse_access_lines(read_logs(spark, folder))).collect()
+    parsed = valid_records(read_logs(spark, folder)).collect()
     assert [r["path"] for r in parsed] == ["/caf\xe9"]
+    # Read as UTF-8, the lone byte E9 cannot survive; Latin-1 keeps it.
+    utf8 = valid_records(parse_access_lines(read_text_lines(spark, folder))).collect()
+    assert [r["path"] for r in utf8] != ["/caf\xe9"]
     with pytest.raises(Exception):
         read_text_lines(spark, os.path.join(scratch_dir, "missing")).collect()
 
