@@ -14,7 +14,9 @@ Both tables are hash-partitioned by path once and cached, so a step moves
 only the rank contributions.  Every step's ranks are checkpointed to the
 shared folder, which cuts the lineage and lets a lost executor resume from
 the last saved step; the driver reads one number every few steps (the
-largest relative change) and stops when it falls below the tolerance.
+largest relative change) and stops when it falls below the tolerance.  With
+damping 0.85 the remaining error is below 6 times the last change, so the
+default tolerance of 1e-8 leaves ranks correct to well within 1e-6.
 """
 
 from __future__ import annotations
@@ -29,8 +31,8 @@ DAMPING = 0.85
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING,
-             tolerance: float = 1e-9, max_iterations: int = 400,
-             steps_per_check: int = 4) -> DataFrame:
+             tolerance: float = 1e-8, max_iterations: int = 400,
+             steps_per_check: int = 5) -> DataFrame:
     """Ranks of ``nodes`` (column ``node``) over ``edges`` (src, dst, weight)."""
     checkpoint_root(nodes.sparkSession)
     nodes = nodes.select(F.col("node")).distinct()

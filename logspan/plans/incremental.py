@@ -28,7 +28,7 @@ from logspan.operators.parse import parse_access_lines
 from logspan.schema import RECORD_COLUMNS, RECORD_SCHEMA
 from logspan.session import spread, work_path
 from logspan.sources.tables import read_access_lines, read_log_files
-from logspan.streaming.ingest import RECORDS, ExactlyOnceWriter, path_exists
+from logspan.streaming.ingest import ExactlyOnceWriter, path_exists, read_lines_table
 
 LOADED = "_loaded_files"
 DATA = "records"
@@ -112,7 +112,7 @@ def merge_in_arrival_batches(lines: DataFrame, target: str, batches: int = 8) ->
 
 def read_merged(spark: SparkSession, target: str) -> DataFrame:
     """The merged table: log_file, line_no, received_at and the nine columns."""
-    return spark.read.parquet(os.path.join(target, RECORDS)).select(
+    return read_lines_table(spark, target).filter(F.col("kind") == "valid").select(
         *KEY, "received_at", *RECORD_COLUMNS)
 
 

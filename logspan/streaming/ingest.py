@@ -17,11 +17,12 @@ Hence a stop at any point followed by a restart yields the same tables: no
 row is lost (the source replays the uncommitted batch) and none is doubled
 (the replay overwrites its own folder and skips keys of earlier batches).
 
-Tables under the output folder, each partitioned by (log_file, batch_id):
-``records`` (valid lines: key plus the nine record columns), ``quarantine``
-(non-blank lines that fail the grammar), and ``line_classes`` (every line
-once, with its class, for per-file quality counts).  Per-batch count deltas
-for the running aggregates go to ``deltas/<name>`` partitioned by batch_id.
+One table under the output folder, ``lines``, partitioned by (log_file,
+batch_id), holds every stored line once: its key, arrival instant, class
+(blank, valid, malformed), the nine record columns (valid lines) and the
+untouched text (malformed lines).  The record table and the quarantine are
+its valid and malformed rows.  Per-batch count deltas for the running
+aggregates go to ``deltas/<name>`` partitioned by batch_id.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ from logspan.operators.delivery import KEY, dedup_redelivered_lines
 from logspan.operators.parse import with_kind
 from logspan.schema import LINE_SCHEMA, RECORD_COLUMNS
 
-RECORDS, QUARANTINE, LINE_CLASSES, DELTAS = "records", "quarantine", "line_classes", "deltas"
+LINES, DELTAS = "lines", "deltas"
 
 # Running aggregates maintained from each batch's newly stored lines:
 # name -> function of the new classified lines giving a small delta table.
@@ -76,26 +77,29 @@ class ExactlyOnceWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        first = dedup_redelivered_lines(batch)
+        first = dedup_redelivered_lines(batch).persist()
+        try:
+            self._store(spark, first, batch_id)
+        finally:
+            first.unpersist()
+
+    def _store(self, spark: SparkSession, first: DataFrame, batch_id: int) -> None:
         files = [r[0] for r in first.select("log_file").distinct().collect()]
         if not files:
             return
-        classes_path = self.table(LINE_CLASSES)
-        if path_exists(spark, classes_path):
-            seen = (spark.read.parquet(classes_path)
+        lines_path = self.table(LINES)
+        if path_exists(spark, lines_path):
+            seen = (spark.read.parquet(lines_path)
                     .filter(F.col("log_file").isin(files) & (F.col("batch_id") < batch_id))
                     .select(*KEY))
             first = first.join(seen, KEY, "left_anti")
         kinds = with_kind(first).withColumn("batch_id", F.lit(batch_id)).persist()
         try:
-            _write_batch(kinds.select(*KEY, "received_at", "kind", "batch_id"),
-                         classes_path, ["log_file", "batch_id"])
-            _write_batch(kinds.filter(F.col("kind") == "valid")
-                         .select(*KEY, *RECORD_COLUMNS, "received_at", "batch_id"),
-                         self.table(RECORDS), ["log_file", "batch_id"])
-            _write_batch(kinds.filter(F.col("kind") == "malformed")
-                         .select(*KEY, "received_at", "value", "batch_id"),
-                         self.table(QUARANTINE), ["log_file", "batch_id"])
+            stored = kinds.select(
+                *KEY, "received_at", "kind", *RECORD_COLUMNS,
+                F.when(F.col("kind") == "malformed", F.col("value")).alias("value"),
+                "batch_id")
+            _write_batch(stored.repartition("log_file"), lines_path, ["log_file", "batch_id"])
             for name, fn in self.deltas.items():
                 _write_batch(fn(kinds).withColumn("batch_id", F.lit(batch_id)),
                              os.path.join(self.table(DELTAS), name), ["batch_id"])
@@ -114,20 +118,23 @@ def start_ingest(lines: DataFrame, output: str, checkpoint: str,
     return stream.start()
 
 
+def read_lines_table(spark: SparkSession, output: str) -> DataFrame:
+    """Every stored line once: key, received_at, kind, record columns, value."""
+    return spark.read.parquet(os.path.join(output, LINES))
+
+
 def read_records_table(spark: SparkSession, output: str) -> DataFrame:
     """The stored record table: log_file, line_no and the nine record columns."""
-    return spark.read.parquet(os.path.join(output, RECORDS)).select(*KEY, *RECORD_COLUMNS)
+    return read_lines_table(spark, output).filter(F.col("kind") == "valid").select(
+        *KEY, *RECORD_COLUMNS)
 
 
 def read_quarantine_table(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(output, QUARANTINE)).select(
+    """Stored non-blank lines that fail the grammar, with their untouched text."""
+    return read_lines_table(spark, output).filter(F.col("kind") == "malformed").select(
         *KEY, "received_at", "value")
 
 
-def read_delta_totals(spark: SparkSession, output: str, name: str, keys: list[str],
-                      sums: list[str] | None = None, mins: list[str] | None = None) -> DataFrame:
-    """Combine the per-batch deltas of one running aggregate."""
-    deltas = spark.read.parquet(os.path.join(output, DELTAS, name))
-    aggs = [F.sum(c).cast("bigint").alias(c) for c in (sums or [])]
-    aggs += [F.min(c).alias(c) for c in (mins or [])]
-    return deltas.groupBy(*keys).agg(*aggs)
+def read_delta_table(spark: SparkSession, output: str, name: str) -> DataFrame:
+    """All per-batch deltas of one running aggregate (column batch_id included)."""
+    return spark.read.parquet(os.path.join(output, DELTAS, name))

@@ -2,9 +2,10 @@
 
 All running figures ride on the exactly-once ingest of
 :mod:`logspan.streaming.ingest`: each micro-batch stores its newly seen
-lines once and writes a small per-batch *delta* for every running figure;
-the current figure is the combination of the deltas (sums, or minimums for
-first sightings).  Because deltas are written per batch with overwrite,
+lines once and writes one small per-batch *delta* table that holds every
+running figure, computed by a single grouping-sets aggregate; the current
+figure is the combination of the deltas (sums, or minimums for first
+sightings).  Because deltas are written per batch with overwrite,
 restarts never change a figure, however late or often a line arrives.
 
 Event-time windows follow the lateness rule line by line: a line counts
@@ -26,7 +27,8 @@ from pyspark.sql import functions as F
 from logspan.operators.ranking import check_positive, top_n
 from logspan.streaming.ingest import (
     DeltaFn,
-    read_delta_totals,
+    read_delta_table,
+    read_lines_table,
     read_quarantine_table,
     read_records_table,
     start_ingest,
@@ -40,64 +42,82 @@ def _valid(kinds: DataFrame) -> DataFrame:
     return kinds.filter(_is_valid())
 
 
-def daily_requests_delta(kinds: DataFrame) -> DataFrame:
-    return _valid(kinds).groupBy("request_date").agg(F.count(F.lit(1)).alias("requests"))
+# Grouping sets of the per-batch figures, over the key columns
+# (request_date, status, get_path, log_file, host, minute_start, five_start).
+KEYS = ("request_date", "status", "get_path", "log_file", "host", "minute_start", "five_start")
+FIGURE_SETS = {
+    "daily_requests": "request_date",
+    "status_counts": "status",
+    "get_path_counts": "get_path",
+    "file_quality": "log_file",
+    "new_hosts": "host",
+    "minute_counts": "minute_start",
+    "five_minute_counts": "five_start",
+}
+FIGURES = "figures"
 
 
-def status_counts_delta(kinds: DataFrame) -> DataFrame:
-    return _valid(kinds).groupBy("status").agg(F.count(F.lit(1)).alias("requests"))
+def _grouping_id(key: str) -> int:
+    """grouping_id() of the set that keeps only ``key`` (bits for the others)."""
+    return sum(1 << (len(KEYS) - 1 - i) for i, k in enumerate(KEYS) if k != key)
 
 
-def get_path_counts_delta(kinds: DataFrame) -> DataFrame:
-    return (_valid(kinds).filter(F.col("method") == "GET").groupBy("path")
-            .agg(F.count(F.lit(1)).alias("requests")))
+def batch_figures(lateness_seconds: int = 600) -> DeltaFn:
+    """All running figures of one batch from a single grouping-sets aggregate.
 
-
-def file_quality_delta(kinds: DataFrame) -> DataFrame:
-    return kinds.groupBy("log_file").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(F.col("kind") == "blank").alias("blank_lines"),
-        F.count_if(_is_valid()).alias("valid_lines"),
-        F.count_if(F.col("kind") == "malformed").alias("malformed_lines"),
-    )
-
-
-def new_hosts_delta(kinds: DataFrame) -> DataFrame:
-    return _valid(kinds).groupBy("host").agg(
-        F.min("received_at").alias("first_received_at"),
-        F.min("timestamp").alias("first_request"))
-
-
-def windowed_counts_delta(window_seconds: int, lateness_seconds: int) -> DeltaFn:
-    """Per event-time window: requests and server errors that arrived in time."""
+    Window figures follow the lateness rule: a valid line counts for the
+    one- or five-minute window holding its request instant only if it
+    arrived at most ``lateness_seconds`` after the window's end.
+    """
     def delta(kinds: DataFrame) -> DataFrame:
-        start = F.floor(F.unix_seconds("timestamp") / window_seconds) * window_seconds
-        closes_us = (start + window_seconds + lateness_seconds) * 1_000_000
-        in_time = _valid(kinds).withColumn("_start", start).filter(
-            F.unix_micros("received_at") <= closes_us)
-        return in_time.groupBy(F.timestamp_seconds("_start").alias("window_start")).agg(
-            F.count(F.lit(1)).alias("requests"),
-            F.count_if(F.col("status").between(500, 599)).alias("server_errors"),
-            F.max("received_at").alias("last_arrival"),
+        valid = _is_valid()
+        secs = F.unix_seconds("timestamp")
+        arrived_us = F.unix_micros("received_at")
+
+        def window_start(width: int):
+            return F.floor(secs / width) * width
+
+        def in_time(width: int):
+            return valid & (arrived_us <= (window_start(width) + width + lateness_seconds)
+                            * 1_000_000)
+
+        keyed = kinds.select(
+            F.when(valid, F.col("request_date")).alias("request_date"),
+            F.when(valid, F.col("status")).alias("status"),
+            F.when(valid & (F.col("method") == "GET"), F.col("path")).alias("get_path"),
+            "log_file",
+            F.when(valid, F.col("host")).alias("host"),
+            F.when(in_time(60), F.timestamp_seconds(window_start(60))).alias("minute_start"),
+            F.when(in_time(300), F.timestamp_seconds(window_start(300))).alias("five_start"),
+            "kind", "received_at", "timestamp",
+            F.col("status").between(500, 599).alias("_server_error"),
+        )
+        return keyed.groupingSets([[k] for k in KEYS], *KEYS).agg(
+            F.grouping_id().alias("gid"),
+            F.count(F.lit(1)).alias("lines"),
+            F.count_if(F.col("kind") == "blank").alias("blank_lines"),
+            F.count_if(F.col("kind") == "valid").alias("valid_lines"),
+            F.count_if(F.col("kind") == "malformed").alias("malformed_lines"),
+            F.count_if((F.col("kind") == "valid") & F.col("_server_error")).alias("server_errors"),
+            F.min(F.when(F.col("kind") == "valid", F.col("received_at"))).alias("first_received_at"),
+            F.min(F.when(F.col("kind") == "valid", F.col("timestamp"))).alias("first_request"),
         )
     return delta
 
 
-MINUTE = "minute_counts"
-FIVE_MINUTES = "five_minute_counts"
+def standard_deltas(lateness_seconds: int = 600) -> dict[str, DeltaFn]:
+    """The delta tables the stream jobs keep: one table of all figures."""
+    return {FIGURES: batch_figures(lateness_seconds)}
 
 
-def standard_deltas(lateness_seconds: int = 600) -> dict[str, DeltaFn]:
-    """Every running figure the stream jobs report, from one ingest query."""
-    return {
-        "daily_requests": daily_requests_delta,
-        "status_counts": status_counts_delta,
-        "get_path_counts": get_path_counts_delta,
-        "file_quality": file_quality_delta,
-        "new_hosts": new_hosts_delta,
-        MINUTE: windowed_counts_delta(60, lateness_seconds),
-        FIVE_MINUTES: windowed_counts_delta(300, lateness_seconds),
-    }
+def _figure(spark: SparkSession, output: str, name: str, out_key: str | None = None,
+            sums: tuple[str, ...] = (), mins: tuple[str, ...] = ()) -> DataFrame:
+    key = FIGURE_SETS[name]
+    deltas = read_delta_table(spark, output, FIGURES).filter(
+        (F.col("gid") == _grouping_id(key)) & F.col(key).isNotNull())
+    aggs = [F.sum(c).cast("bigint").alias(c) for c in sums]
+    aggs += [F.min(c).alias(c) for c in mins]
+    return deltas.groupBy(F.col(key).alias(out_key or key)).agg(*aggs)
 
 
 def run_ingest(lines: DataFrame, output: str, checkpoint: str,
@@ -118,38 +138,42 @@ def quarantined_lines(spark: SparkSession, output: str) -> DataFrame:
 
 
 def daily_requests(spark: SparkSession, output: str) -> DataFrame:
-    return read_delta_totals(spark, output, "daily_requests", ["request_date"], ["requests"])
+    return _figure(spark, output, "daily_requests", sums=("valid_lines",)) \
+        .withColumnRenamed("valid_lines", "requests")
 
 
 def status_counts(spark: SparkSession, output: str) -> DataFrame:
-    return read_delta_totals(spark, output, "status_counts", ["status"], ["requests"])
+    return _figure(spark, output, "status_counts", sums=("valid_lines",)) \
+        .withColumnRenamed("valid_lines", "requests")
 
 
 def top_get_paths(spark: SparkSession, output: str, n: int = 10) -> DataFrame:
     check_positive(n)
-    counts = read_delta_totals(spark, output, "get_path_counts", ["path"], ["requests"])
+    counts = _figure(spark, output, "get_path_counts", "path", sums=("valid_lines",)) \
+        .withColumnRenamed("valid_lines", "requests")
     return top_n(counts, [F.desc("requests"), F.asc("path")], n)
 
 
 def parse_quality_by_file(spark: SparkSession, output: str) -> DataFrame:
-    return read_delta_totals(spark, output, "file_quality", ["log_file"],
-                             ["lines", "blank_lines", "valid_lines", "malformed_lines"])
+    return _figure(spark, output, "file_quality",
+                   sums=("lines", "blank_lines", "valid_lines", "malformed_lines"))
 
 
 def new_hosts(spark: SparkSession, output: str) -> DataFrame:
-    return read_delta_totals(spark, output, "new_hosts", ["host"],
-                             mins=["first_received_at", "first_request"])
+    return _figure(spark, output, "new_hosts", mins=("first_received_at", "first_request"))
 
 
 def minute_counts(spark: SparkSession, output: str) -> DataFrame:
-    return read_delta_totals(spark, output, MINUTE, ["window_start"], ["requests"])
+    return _figure(spark, output, "minute_counts", "window_start", sums=("valid_lines",)) \
+        .withColumnRenamed("valid_lines", "requests")
 
 
 def error_alerts(spark: SparkSession, output: str, share: float = 0.05,
                  minimum: int = 20) -> DataFrame:
     """Five-minute windows whose server-error share exceeds ``share``."""
-    totals = read_delta_totals(spark, output, FIVE_MINUTES, ["window_start"],
-                               ["requests", "server_errors"])
+    totals = _figure(spark, output, "five_minute_counts", "window_start",
+                     sums=("valid_lines", "server_errors")) \
+        .withColumnRenamed("valid_lines", "requests")
     return totals.filter(
         (F.col("requests") >= minimum)
         & (F.col("server_errors") / F.col("requests") > share)
@@ -157,12 +181,13 @@ def error_alerts(spark: SparkSession, output: str, share: float = 0.05,
              (F.col("server_errors") / F.col("requests")).alias("error_share"))
 
 
-def closed_windows(spark: SparkSession, output: str, name: str = MINUTE,
-                   window_seconds: int = 60, lateness_seconds: int = 600) -> DataFrame:
+def closed_windows(spark: SparkSession, output: str, window_seconds: int = 60,
+                   lateness_seconds: int = 600) -> DataFrame:
     """Windows whose end plus the lateness lies before the newest arrival."""
-    totals = read_delta_totals(spark, output, name, ["window_start"], ["requests"],
-                               mins=[])
-    newest = spark.read.parquet(f"{output}/line_classes").agg(F.max("received_at")).scalar()
+    totals = (minute_counts(spark, output) if window_seconds == 60 else
+              _figure(spark, output, "five_minute_counts", "window_start",
+                      sums=("valid_lines",)).withColumnRenamed("valid_lines", "requests"))
+    newest = read_lines_table(spark, output).agg(F.max("received_at")).scalar()
     closes = F.unix_micros("window_start") + (window_seconds + lateness_seconds) * 1_000_000
     return totals.filter(closes < F.unix_micros(newest))
 
