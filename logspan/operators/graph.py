@@ -11,10 +11,12 @@ of nodes without outgoing edges; ranks sum to 1.
 Power iteration runs as DataFrame joins: each step joins ranks to the
 normalised edge table on the source path and sums contributions per target.
 Both tables are hash-partitioned by path once and cached, so a step moves
-only the rank contributions.  Every step's ranks are checkpointed to the
-shared folder, which cuts the lineage and lets a lost executor resume from
-the last saved step; the driver reads one number every few steps (the
-largest relative change) and stops when it falls below the tolerance.  With
+only the rank contributions.  Every step's ranks are cached and then
+checkpointed to the shared ``spark.checkpoint.dir`` (reliable checkpoint,
+written from the cache, so the step is computed once); the checkpoint cuts
+the lineage, keeps each step's plan small, and lets a lost executor resume
+from the last step.  The driver reads one number every few steps (the
+largest relative change) and stops when it falls below the tolerance; with
 damping 0.85 the remaining error is below 6 times the last change, so the
 default tolerance of 1e-8 leaves ranks correct to well within 1e-6.
 """
@@ -30,6 +32,14 @@ from logspan.session import checkpoint_root
 DAMPING = 0.85
 
 
+def _saved(df: DataFrame) -> DataFrame:
+    """Reliable checkpoint written from a cached copy (computed once)."""
+    cached = df.persist()
+    saved = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return saved
+
+
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING,
              tolerance: float = 1e-8, max_iterations: int = 400,
              steps_per_check: int = 5) -> DataFrame:
@@ -48,17 +58,17 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING,
     graph_nodes = nodes.join(has_out, "node", "left").select(
         "node", F.coalesce(F.col("_has_out"), F.lit(False)).alias("has_out")) \
         .repartition("node").cache()
-    ranks = graph_nodes.select("node", F.lit(1.0 / m).alias("rank")).checkpoint(eager=True)
+    ranks = _saved(graph_nodes.select("node", F.lit(1.0 / m).alias("rank")))
     base = (1.0 - damping) / m
     for step in range(1, max_iterations + 1):
         dangling = ranks.join(graph_nodes.filter(~F.col("has_out")), "node") \
             .agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
         incoming = (ranks.join(links, ranks["node"] == links["src"])
                     .groupBy("dst").agg(F.sum(F.col("rank") * F.col("share")).alias("_in")))
-        updated = graph_nodes.join(incoming, graph_nodes["node"] == incoming["dst"], "left") \
+        updated = _saved(
+            graph_nodes.join(incoming, graph_nodes["node"] == incoming["dst"], "left")
             .select("node", (F.lit(base) + damping * (
-                F.coalesce(F.col("_in"), F.lit(0.0)) + dangling / m)).alias("rank")) \
-            .checkpoint(eager=True)
+                F.coalesce(F.col("_in"), F.lit(0.0)) + dangling / m)).alias("rank")))
         previous, ranks = ranks, updated
         if step % steps_per_check == 0:
             change = ranks.join(previous.withColumnRenamed("rank", "_old"), "node").agg(

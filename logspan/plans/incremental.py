@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from logspan.operators.delivery import KEY, dedup_redelivered_lines
 from logspan.operators.parse import parse_access_lines
 from logspan.schema import RECORD_COLUMNS, RECORD_SCHEMA
-from logspan.session import spread, work_path
+from logspan.session import work_path
 from logspan.sources.tables import read_access_lines, read_log_files
 from logspan.streaming.ingest import ExactlyOnceWriter, path_exists, read_lines_table
 
@@ -79,7 +79,7 @@ def ingest_new_log_files(spark: SparkSession, tables_dir: str, target: str | Non
                          max_runs: int = 3) -> DataFrame:
     """Run the incremental load until no ready file is left; return the table."""
     target = target or work_path(spark, "ingested")
-    lines = spread(read_access_lines(spark, tables_dir))
+    lines = read_access_lines(spark, tables_dir)
     manifest = read_log_files(spark, tables_dir)
     for _ in range(max_runs):
         if load_ready_files(lines, manifest, target) == 0:

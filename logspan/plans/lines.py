@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logspan.operators import delivery, export, parse, report
 from logspan.schema import RECORD_COLUMNS
-from logspan.session import spread, work_path
+from logspan.session import materialize, spread, work_path
 from logspan.sources import sinks
 from logspan.sources.tables import (
     ACCESS_LINES,
@@ -64,7 +64,9 @@ def dedup_redelivered_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_arrivals(spark: SparkSession, tables_dir: str, limit_seconds: int = 3600) -> DataFrame:
-    return delivery.late_arrivals(_lines(spark, tables_dir), limit_seconds)
+    # Deduplication shuffles the lines by key before the parse, which spreads
+    # them over all task slots already.
+    return delivery.late_arrivals(read_access_lines(spark, tables_dir), limit_seconds)
 
 
 def requests_by_server(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,12 +87,12 @@ def quarantine_malformed_lines(spark: SparkSession, tables_dir: str) -> DataFram
     """Split lines into the record table and the quarantine table.
 
     Both tables are written from one parse of the lines (the parsed table
-    is checkpointed once, then filtered twice).  Returns the quarantine
-    table as read back.
+    is saved once to the work folder, then filtered twice).  Returns the
+    quarantine table as read back.
     """
     out = work_path(spark, "quarantine")
     records_path, quarantine_path = f"{out}/records", f"{out}/quarantine"
-    parsed = parse.parse_access_lines(_lines(spark, tables_dir)).checkpoint(eager=True)
+    parsed = materialize(parse.parse_access_lines(_lines(spark, tables_dir)), "parsed-lines")
     sinks.write_records(parse.valid_records(parsed), records_path)
     parse.malformed_lines(parsed).select("log_file", "line_no", "received_at", "value") \
         .write.mode("overwrite").parquet(quarantine_path)

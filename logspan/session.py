@@ -36,14 +36,18 @@ def work_path(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), "logspan", f"{name}-{uuid.uuid4().hex}")
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and read it back.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared work folder, read it back.
 
-    Reliable checkpointing: later stages read the saved copy, so a lost
-    executor does not force the upstream work to run again.
+    Later stages read the saved copy, so a lost executor does not force the
+    upstream work to run again, and the lineage is cut.  Unlike an eager RDD
+    checkpoint of an uncached DataFrame, the input is computed only once
+    (one job computes and writes), and the copy is columnar.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = work_path(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def spread(df: DataFrame) -> DataFrame:
