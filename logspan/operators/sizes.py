@@ -99,9 +99,10 @@ def capped_sizes(records: DataFrame, quantile: float = 0.99) -> DataFrame:
 
 CAPPED_SIZES_SQL = """
 SELECT host, "timestamp", request_date, method, path, protocol, status, size,
-       utc_offset_seconds, least(size::DOUBLE, cap) AS capped_size
-FROM access_records,
-     (SELECT quantile_cont(size, 0.99)::DOUBLE AS cap FROM access_records)
+       utc_offset_seconds,
+       least(size::DOUBLE, (SELECT quantile_cont(size, 0.99)::DOUBLE FROM access_records))
+         AS capped_size
+FROM access_records
 WHERE size IS NOT NULL
 """
 
@@ -142,21 +143,27 @@ def _bin_ids(spark: SparkSession, bins: int) -> DataFrame:
 
 
 SIZE_HISTOGRAM_SQL = """
-WITH b AS (
+WITH s AS (
+  SELECT min(size)::DOUBLE AS lo, quantile_cont(size, 0.99)::DOUBLE AS cap
+  FROM access_records WHERE size IS NOT NULL),
+b AS (
   SELECT CASE WHEN lo = cap THEN lo - 0.5 ELSE lo END AS lo,
          CASE WHEN lo = cap THEN cap + 0.5 ELSE cap END AS hi
-  FROM (SELECT min(size)::DOUBLE AS lo, quantile_cont(size, 0.99)::DOUBLE AS cap
-        FROM access_records WHERE size IS NOT NULL)
-  WHERE lo IS NOT NULL),
-w AS (SELECT lo, hi, (hi - lo) / 40 AS width FROM b),
+  FROM s WHERE lo IS NOT NULL),
 c AS (
-  SELECT least(greatest(floor((least(size::DOUBLE, hi) - lo) / width), 0), 39)::INTEGER AS bin,
+  SELECT least(greatest(floor((least(size::DOUBLE, (SELECT hi FROM b)) - (SELECT lo FROM b))
+                              / (((SELECT hi FROM b) - (SELECT lo FROM b)) / 40)), 0), 39)::INTEGER
+           AS bin,
          count(*)::BIGINT AS requests
-  FROM access_records, w WHERE size IS NOT NULL GROUP BY 1)
-SELECT g.bin::INTEGER AS bin, lo + g.bin * width AS lower,
-       CASE WHEN g.bin = 39 THEN hi ELSE lo + (g.bin + 1) * width END AS upper,
+  FROM access_records WHERE size IS NOT NULL GROUP BY 1),
+g AS (SELECT range::INTEGER AS bin FROM range(40) WHERE EXISTS (SELECT 1 FROM b))
+SELECT g.bin, (SELECT lo FROM b) + g.bin * (((SELECT hi FROM b) - (SELECT lo FROM b)) / 40)
+         AS lower,
+       CASE WHEN g.bin = 39 THEN (SELECT hi FROM b)
+            ELSE (SELECT lo FROM b) + (g.bin + 1) * (((SELECT hi FROM b) - (SELECT lo FROM b)) / 40)
+       END AS upper,
        coalesce(c.requests, 0)::BIGINT AS requests
-FROM w, range(40) AS g(bin) LEFT JOIN c ON c.bin = g.bin
+FROM g LEFT JOIN c ON c.bin = g.bin
 """
 
 

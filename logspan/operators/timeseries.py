@@ -172,9 +172,11 @@ WITH h AS (
          ((((epoch("timestamp")::BIGINT + utc_offset_seconds) % 86400) + 86400) % 86400
            // 3600)::INTEGER AS hour
   FROM access_records),
-span AS (SELECT min(request_date) AS d0, max(request_date) AS d1 FROM access_records),
 days AS (SELECT isodow(d)::INTEGER AS weekday, count(*)::BIGINT AS days
-         FROM span, generate_series(d0, d1, INTERVAL 1 DAY) AS g(d) GROUP BY 1)
+         FROM generate_series((SELECT min(request_date) FROM access_records),
+                              (SELECT max(request_date) FROM access_records),
+                              INTERVAL 1 DAY) AS g(d)
+         GROUP BY 1)
 SELECT t.weekday, t.hour, t.requests, days.days, t.requests / days.days AS avg_requests
 FROM (SELECT weekday, hour, count(*)::BIGINT AS requests FROM h GROUP BY 1, 2) t
 JOIN days ON days.weekday = t.weekday

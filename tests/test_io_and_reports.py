@@ -136,3 +136,24 @@ def test_batch_job_counts_and_stores_records(spark, scratch_dir):
     assert [r["status"] for r in result.status_counts.collect()] == [200, 404]
     with pytest.raises(ValueError):
         run_log_analysis(_lines_df(spark, SUMMARY_LINES), out, top_n=-1)
+
+
+def test_line_numbers_stay_exact_across_file_blocks(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "big")
+    os.makedirs(folder)
+    want = []
+    for name, count in (("x.log", 3000), ("y.log", 1700)):
+        lines = [f"{name} line {i} " + "z" * (i % 37) for i in range(1, count + 1)]
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
+            fh.write("\n".join(lines) + "\n")
+        want += [(name, i, text) for i, text in enumerate(lines, start=1)]
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+        df = read_text_lines(spark, folder)
+        assert df.rdd.getNumPartitions() > 10
+        got = sorted((os.path.basename(r["log_file"]), r["line_no"], r["value"])
+                     for r in df.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == sorted(want)
