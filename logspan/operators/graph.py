@@ -15,7 +15,7 @@ only the rank contributions.  Every step's ranks are cached and then
 checkpointed to the shared ``spark.checkpoint.dir`` (reliable checkpoint,
 written from the cache, so the step is computed once); the checkpoint cuts
 the lineage, keeps each step's plan small, and lets a lost executor resume
-from the last step.  The driver reads one number every few steps (the
+from the last step.  The Spark driver reads one number every few steps (the
 largest relative change) and stops when it falls below the tolerance; with
 damping 0.85 the remaining error is below 6 times the last change, so the
 default tolerance of 1e-8 leaves ranks correct to well within 1e-6.

@@ -58,7 +58,13 @@ def spread(df: DataFrame) -> DataFrame:
     cluster has task slots, rows are dealt round-robin to that many
     partitions; large inputs already have more partitions and pass through.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to partitions (remote clients)
+        # keep the input as it is.
+        return df
+    if partitions < slots:
         return df.repartition(slots)
     return df
