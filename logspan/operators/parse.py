@@ -278,3 +278,15 @@ FROM ({parsed_lines_sql('access_lines')}) GROUP BY log_file
 READ_LOG_LINES_SQL = """
 SELECT log_file, line_no, value FROM access_lines
 """
+
+# Latin-1 decoding in DuckDB: every byte becomes the code point of its value.
+LATIN1_VALUE_SQL_EXPR = (
+    "array_to_string(list_transform(range(0, octet_length(raw)::BIGINT), "
+    "lambda i: chr(('0x' || substr(hex(raw), (2 * i + 1)::BIGINT, 2))::INTEGER)), '')"
+)
+
+DECODE_LATIN1_LINES_SQL = f"""
+WITH decoded AS (SELECT log_file, line_no, {LATIN1_VALUE_SQL_EXPR} AS value FROM legacy_lines)
+SELECT log_file, line_no, value, kind = 'valid' AS valid, {RECORD_COLUMNS_SQL}
+FROM ({parsed_lines_sql('decoded')}) WHERE kind <> 'blank'
+"""

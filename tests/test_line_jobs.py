@@ -13,6 +13,7 @@ CASES = [
     ("read_log_lines", jobs.read_log_lines, parse.READ_LOG_LINES_SQL),
     ("drop_blank_lines", jobs.drop_blank_lines, parse.DROP_BLANK_LINES_SQL),
     ("parse_access_lines", jobs.parse_access_lines, parse.PARSE_ACCESS_LINES_SQL),
+    ("decode_latin1_lines", jobs.decode_latin1_lines, parse.DECODE_LATIN1_LINES_SQL),
     ("valid_records", jobs.valid_records, parse.VALID_RECORDS_SQL),
     ("parse_quality", jobs.parse_quality, parse.PARSE_QUALITY_SQL),
     ("parse_quality_by_file", jobs.parse_quality_by_file, parse.PARSE_QUALITY_BY_FILE_SQL),
