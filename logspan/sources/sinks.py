@@ -25,10 +25,13 @@ def write_records_by_date(records: DataFrame, path: str) -> None:
     Each date is its own folder, so readers that filter on dates skip the
     others.  The whole table is replaced, including dates that no longer
     occur (static overwrite, whatever the session's default).  Rows are
-    clustered by date first, so each task writes few files.
+    range-partitioned by (request_date, timestamp) first: each task writes
+    few files, files are sorted by time (tight min/max statistics), and a
+    day holding a large share of the rows is split over several tasks
+    instead of landing in one.
     """
     (records.select(*RECORD_COLUMNS)
-     .repartition("request_date")
+     .repartitionByRange("request_date", "timestamp")
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "static")
      .partitionBy("request_date")

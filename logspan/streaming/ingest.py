@@ -99,7 +99,10 @@ class ExactlyOnceWriter:
                 *KEY, "received_at", "kind", *RECORD_COLUMNS,
                 F.when(F.col("kind") == "malformed", F.col("value")).alias("value"),
                 "batch_id")
-            _write_batch(stored.repartition("log_file"), lines_path, ["log_file", "batch_id"])
+            # Range partitioning keeps few files per log file while splitting
+            # a file that holds most of the batch over several tasks.
+            _write_batch(stored.repartitionByRange("log_file", "line_no"), lines_path,
+                         ["log_file", "batch_id"])
             for name, fn in self.deltas.items():
                 _write_batch(fn(kinds).withColumn("batch_id", F.lit(batch_id)),
                              os.path.join(self.table(DELTAS), name), ["batch_id"])
