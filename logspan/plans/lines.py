@@ -9,10 +9,11 @@ return what they read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logspan.operators import delivery, export, parse, report
 from logspan.schema import RECORD_COLUMNS
-from logspan.session import materialize, spread, work_path
+from logspan.session import spread, work_path
 from logspan.sources import sinks
 from logspan.sources.tables import (
     ACCESS_LINES,
@@ -83,20 +84,31 @@ def summary_report(spark: SparkSession, tables_dir: str, top_n: int = 10) -> Dat
     return report.summary_report(_lines(spark, tables_dir), top_n)
 
 
-def quarantine_malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Split lines into the record table and the quarantine table.
+def split_valid_and_quarantine(lines: DataFrame, path: str) -> tuple[str, str]:
+    """Write valid lines and quarantined lines in one pass; return both paths.
 
-    Both tables are written from one parse of the lines (the parsed table
-    is saved once to the work folder, then filtered twice).  Returns the
-    quarantine table as read back.
+    One table partitioned by ``valid`` is written: the ``valid=true`` folder
+    is the record table (log_file, line_no and the nine record columns) and
+    the ``valid=false`` folder is the quarantine (log_file, line_no,
+    received_at and the untouched text).  Each line is parsed and written
+    once; text is kept only for quarantined lines.
     """
-    out = work_path(spark, "quarantine")
-    records_path, quarantine_path = f"{out}/records", f"{out}/quarantine"
-    parsed = materialize(parse.parse_access_lines(_lines(spark, tables_dir)), "parsed-lines")
-    sinks.write_records(parse.valid_records(parsed), records_path)
-    parse.malformed_lines(parsed).select("log_file", "line_no", "received_at", "value") \
-        .write.mode("overwrite").parquet(quarantine_path)
-    return spark.read.parquet(quarantine_path)
+    parsed = parse.parse_access_lines(lines)
+    malformed = ~F.col("valid")
+    (parsed.select(
+        "log_file", "line_no", "received_at",
+        F.when(malformed, F.col("value")).alias("value"),
+        *RECORD_COLUMNS, "valid")
+     .write.mode("overwrite").partitionBy("valid").parquet(path))
+    return f"{path}/valid=true", f"{path}/valid=false"
+
+
+def quarantine_malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Split lines into the record table and the quarantine; return the latter."""
+    _, quarantine_path = split_valid_and_quarantine(
+        _lines(spark, tables_dir), work_path(spark, "quarantine"))
+    schema = "log_file string, line_no bigint, received_at timestamp, value string"
+    return spark.read.schema(schema).parquet(quarantine_path)
 
 
 def write_records(spark: SparkSession, tables_dir: str) -> DataFrame:

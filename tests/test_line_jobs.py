@@ -77,3 +77,15 @@ def test_paths_differing_in_one_byte_stay_distinct(spark):
     # A leading UTF-8 byte-order mark stays as three characters (and is no
     # whitespace), so the host token absorbs it.
     assert rows[3]["value"].startswith("\xef\xbb\xbf") and rows[3]["host"].startswith("\xef")
+
+
+def test_split_writes_records_and_quarantine_once(spark, data_root, scratch_dir):
+    tables_dir = f"{data_root}/odd"
+    lines = spark.read.parquet(f"{tables_dir}/access_lines.parquet")
+    records_path, quarantine_path = jobs.split_valid_and_quarantine(
+        lines, f"{scratch_dir}/split")
+    stored = spark.read.parquet(records_path).select(*parse.RECORD_COLUMNS_SQL.replace(
+        '"', "").replace(" ", "").split(","))
+    assert_same(stored, tables_dir, parse.VALID_RECORDS_SQL)
+    q = spark.read.parquet(quarantine_path).select("log_file", "line_no", "received_at", "value")
+    assert_same(q, tables_dir, parse.QUARANTINE_MALFORMED_LINES_SQL)
