@@ -56,7 +56,7 @@ def main(argv: list[str] | None = None) -> int:
                           ("HTTP status codes", result.status_counts),
                           ("Response sizes", result.size_stats)):
             print(f"\n{title}")
-            df.show(1000, truncate=False)
+            df.show(max(1000, args.top_n), truncate=False)
     else:
         report = summary_report(read_text_lines(spark, args.input, args.encoding), args.top_n)
         write_summary_json(report, args.output)

@@ -28,30 +28,45 @@ from pyspark.sql import functions as F
 
 from logspan.functions.whitespace import NWS, WS
 
+# Every repetition below is possessive: it keeps what it took, so a text that
+# does not fit fails after one pass however long its runs of spaces are.  That
+# loses no match, because neighbouring parts have no character in common.
+
 # Time field: day (maybe space-padded), month, year, hour, minute, second,
 # then whitespace and the offset.  Range checks happen after the match.
 _TIME_BODY = (
     r"( [1-9]|[0-9]{1,2})/([A-Za-z]{3})/([0-9]{4}):"
     r"([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})"
-    rf"{WS}+(Z|[+-][0-9]{{2}}:?[0-9]{{2}})"
+    rf"{WS}++(Z|[+-][0-9]{{2}}:?[0-9]{{2}})"
 )
 TIME_PATTERN = rf"^{_TIME_BODY}\z"
 TIME_FIELDS = ("day", "month", "year", "hour", "minute", "second", "zone")
 
-# Whole-line grammar.  Leading and trailing ``WS*`` make stripping part of the
-# match: the host must start, and the size must end, on a non-blank character.
-# The time text is fixed by its brackets (the first ``]`` after the ``[`` that
-# opens the fourth token), so checking its shape inside this pattern accepts
-# exactly the lines that a bracket match followed by a separate time check
-# would.  ``(?d)`` makes ``.`` stop only at ``\n``.
-LINE_PATTERN = (
-    rf"(?d)^{WS}*({NWS}+){WS}+{NWS}+{WS}+{NWS}+{WS}+"
-    rf"\[{_TIME_BODY}\]{WS}+"
-    rf'"({NWS}+){WS}+(.*?){WS}+([^"]+)"{WS}+'
-    rf"([0-9]{{3}}){WS}+"
-    rf"({NWS}+){WS}*\z"
+# The last quote of a valid line closes the request, so a line is cut there.
+# Up to the cut come host, ident, user, the bracketed time and the request.
+_TOKEN = rf"{NWS}++{WS}++"
+# A path runs to the first whitespace after the last quote it holds.
+_PATH = rf'(?:[^"\n]*+")*+{NWS}*+'
+# All whitespace of a run but its last character.
+_BUT_LAST = rf"(?:{WS}(?={WS}))++"
+# The words after the method, in order of preference: a path and a protocol;
+# a path and a protocol that is one blank; an empty path between two blanks.
+_WORDS = (
+    rf'(?:{WS}++({_PATH}){WS}++([^"]++)\z'
+    rf"|{WS}++({_PATH}){_BUT_LAST}({WS})\z"
+    rf'|{WS}{WS}++([^"]++)\z'
+    rf"|{WS}{_BUT_LAST}({WS})\z)"
 )
-LINE_FIELDS = ("host",) + TIME_FIELDS + ("method", "path", "protocol", "status", "size")
+REQUEST_PATTERN = rf'^{WS}*+({NWS}++){WS}++{_TOKEN}{_TOKEN}\[{_TIME_BODY}\]{WS}++"({NWS}++){_WORDS}'
+REQUEST_FIELDS = ("host",) + TIME_FIELDS + ("method", "path", "protocol")
+# Groups of each field; of alternatives, those that took no part are empty.
+REQUEST_GROUPS = tuple((i,) for i in range(1, 10)) + ((10, 12), (11, 13, 14, 15))
+
+# After the cut come status and size.
+RESULT_PATTERN = rf"^{WS}++([0-9]{{3}}){WS}++({NWS}++){WS}*+\z"
+RESULT_FIELDS = ("status", "size")
+RESULT_GROUPS = ((1,), (2,))
+TIME_GROUPS = tuple((i,) for i in range(1, 8))
 
 # Separator used to return all captured fields from one regex pass.  Only the
 # protocol group can hold ``\n``, and lines holding ``\n`` take the slower
@@ -64,44 +79,49 @@ MONTH_ABBREVIATIONS = (
     "jul", "aug", "sep", "oct", "nov", "dec",
 )
 
-SIZE_PATTERN = r"^[+-]?[0-9]+(_[0-9]+)*\z"
+# Digits with single underscores between them, in three linear checks.
+SIZE_PATTERN = r"^[+-]?[0-9][0-9_]*+\z"
 MAX_OFFSET_SECONDS = 18 * 3600
 
 
-def _captures(value: Column, pattern: str, n: int) -> Column:
-    """All ``n`` groups of ``pattern`` as an array, or NULL when it fails.
+def captures_raw(value: Column, pattern: str, groups: tuple[tuple[int, ...], ...]) -> Column:
+    """All fields of ``pattern`` from one regex pass, split into pieces.
 
-    One regex pass rewrites a matching text into its groups joined by the
-    separator; a text that does not match comes back unchanged and so splits
-    into a single element.  Texts holding the separator use one extraction
-    per group instead.  Use :func:`captures_raw` and :func:`captures_checked`
-    in two projections to run the regex pass exactly once per row.
+    A matching text is rewritten into its fields joined by the separator; one
+    that does not match comes back unchanged and splits into one piece.  Use
+    this and :func:`captures_checked` in two projections, so that the pass
+    runs once per row.
     """
-    return captures_checked(value, captures_raw(value, pattern, n), pattern, n)
-
-
-def captures_raw(value: Column, pattern: str, n: int) -> Column:
-    """The single-pass rewrite of :func:`_captures`, split into pieces."""
-    joined = _SEP.join(f"${i}" for i in range(1, n + 1))
+    joined = _SEP.join("".join(f"${i}" for i in field) for field in groups)
     return F.split(F.regexp_replace(value, pattern, joined), _SEP)
 
 
-def captures_checked(value: Column, raw: Column, pattern: str, n: int) -> Column:
-    """Turn :func:`captures_raw` output into the group array or NULL."""
+def captures_checked(
+    value: Column, raw: Column, pattern: str, groups: tuple[tuple[int, ...], ...]
+) -> Column:
+    """Turn :func:`captures_raw` output into the field array or NULL.
+
+    Texts that hold the separator use one extraction per group instead.
+    """
     slow = F.when(
         value.rlike(pattern),
-        F.array(*[F.regexp_extract(value, pattern, i) for i in range(1, n + 1)]),
+        F.array(*[F.concat(*[F.regexp_extract(value, pattern, i) for i in field]) for field in groups]),
     )
-    return F.when(F.instr(value, _SEP) > 0, slow).when(F.size(raw) == n, raw)
+    return F.when(F.instr(value, _SEP) > 0, slow).when(F.size(raw) == len(groups), raw)
 
 
-def split_line(value: Column) -> Column:
-    """The captured fields of a line that fits the grammar, else NULL.
+def _captures(value: Column, pattern: str, groups: tuple[tuple[int, ...], ...]) -> Column:
+    return captures_checked(value, captures_raw(value, pattern, groups), pattern, groups)
 
-    Order: host, day, month, year, hour, minute, second, zone, method, path,
-    protocol, status, size.
-    """
-    return _captures(value, LINE_PATTERN, len(LINE_FIELDS))
+
+def after_request(value: Column) -> Column:
+    """The text after the last quote: status and size of a valid line."""
+    return F.substring_index(value, '"', -1)
+
+
+def up_to_request(value: Column, after: Column) -> Column:
+    """The text before the last quote; empty if there is none."""
+    return F.left(value, F.length(value) - F.length(after) - 1)
 
 
 def _int(text: Column) -> Column:
@@ -191,7 +211,7 @@ def time_parts(text: Column) -> Column:
     Returns a struct of ``ok``, ``epoch_day`` (the written date),
     ``epoch_seconds`` (the instant) and ``offset`` (seconds east of UTC).
     """
-    parts = _captures(text, TIME_PATTERN, len(TIME_FIELDS))
+    parts = _captures(text, TIME_PATTERN, TIME_GROUPS)
     step1 = typed_parts(
         lambda name: F.get(parts, TIME_FIELDS.index(name)) if name in TIME_FIELDS
         else F.lit("-"))
@@ -224,10 +244,8 @@ def log_status(text: Column) -> Column:
 
 def log_size(text: Column) -> Column:
     """Response size: NULL for ``-`` or bad text, else the 64-bit value."""
-    return F.when(
-        text.rlike(SIZE_PATTERN),
-        F.replace(text, F.lit("_"), F.lit("")).try_cast("bigint"),
-    )
+    digits = text.rlike(SIZE_PATTERN) & ~text.contains("__") & ~text.endswith("_")
+    return F.when(digits, F.replace(text, F.lit("_"), F.lit("")).try_cast("bigint"))
 
 
 def size_is_valid(text: Column) -> Column:
@@ -243,8 +261,19 @@ def parse_line(value: Column) -> Column:
     few values; for tables use :func:`logspan.operators.parse.with_record`,
     which gives each step its own projection so every part is computed once.
     """
-    parts = split_line(value)
-    step1 = typed_parts(lambda name: F.get(parts, LINE_FIELDS.index(name)))
-    step2 = checked_parts(parts.isNotNull(), step1.__getitem__)
+    after = after_request(value)
+    front = _captures(up_to_request(value, after), REQUEST_PATTERN, REQUEST_GROUPS)
+    back = _captures(after, RESULT_PATTERN, RESULT_GROUPS)
+    step1 = typed_parts(fields_of(front, back))
+    step2 = checked_parts(front.isNotNull() & back.isNotNull(), step1.__getitem__)
     both = {**step1, **step2}
     return record_struct(both.__getitem__)
+
+
+def fields_of(front: Column, back: Column):
+    """Access to the captured texts of both halves of a line by name."""
+    def get(name: str) -> Column:
+        if name in RESULT_FIELDS:
+            return F.get(back, RESULT_FIELDS.index(name))
+        return F.get(front, REQUEST_FIELDS.index(name))
+    return get

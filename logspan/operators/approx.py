@@ -8,43 +8,37 @@
 * Quantiles use ``percentile_approx`` (a Greenwald-Khanna summary) whose
   rank error is at most ``n / accuracy``; it returns values that occur in
   the data.
-* Heavy GET paths use Misra-Gries summaries: every partition reduces its own
-  path counts to at most ``k`` counters (a Pandas step per partition), the
-  summaries are merged by a small shuffle, and each estimate undercounts the
-  true count by at most ``G / (k + 1)`` where G is the number of GET rows.
+* Heavy GET paths use the frequent-items sketch of ``approx_top_k``, which
+  keeps a fixed number of counters per task and merges them.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logspan.operators.ranking import check_positive, top_n
+from logspan.operators.ranking import check_positive
 from logspan.operators.traffic import filter_method
 
-# The per-partition summary runs in Python workers; shipping this module's
-# functions by value means executors need only pandas, not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 HLL_LG_K = 14
 QUANTILES = (0.25, 0.5, 0.75, 0.99)
 
 
+def _named(column: str) -> Column:
+    """The value behind a mark; sketches skip empty texts, which are values here."""
+    return F.concat(F.lit("="), F.col(column))
+
+
 def approx_unique_hosts_daily(records: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Per local date: estimated number of distinct hosts."""
     return records.groupBy("request_date").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("host", lg_k)).alias("hosts_estimate"))
+        F.hll_sketch_estimate(F.hll_sketch_agg(_named("host"), lg_k)).alias("hosts_estimate"))
 
 
 def approx_unique_paths(records: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """One row: estimated number of distinct paths (0 for an empty table)."""
     return records.agg(F.coalesce(
-        F.hll_sketch_estimate(F.hll_sketch_agg("path", lg_k)), F.lit(0))
+        F.hll_sketch_estimate(F.hll_sketch_agg(_named("path"), lg_k)), F.lit(0))
         .cast("bigint").alias("paths_estimate"))
 
 
@@ -60,43 +54,14 @@ def approx_size_quantiles(records: DataFrame, accuracy: int = 10000,
             .select(F.col("p").cast("double"), F.col("size").cast("bigint")))
 
 
-def _misra_gries(counts: pd.Series, k: int) -> pd.Series:
-    """Reduce exact counts to at most ``k`` counters (Misra-Gries summary)."""
-    if len(counts) <= k:
-        return counts
-    top = counts.nlargest(k + 1)
-    floor = int(top.iloc[-1])
-    kept = top.iloc[:k] - floor
-    return kept[kept > 0]
-
-
-def _partition_summaries(k: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = None
-        for batch in batches:
-            c = batch["path"].value_counts(dropna=False)
-            counts = c if counts is None else counts.add(c, fill_value=0)
-            if len(counts) > 4 * k:
-                counts = _misra_gries(counts, k)
-        if counts is not None and len(counts):
-            summary = _misra_gries(counts.astype("int64"), k)
-            yield pd.DataFrame({"path": summary.index.astype(object),
-                                "count": summary.values.astype("int64")})
-    return summarise
-
-
-def approx_top_get_paths(records: DataFrame, n: int = 10, counters: int = 2000) -> DataFrame:
-    """Estimated top GET paths: rank, path, requests_estimate.
-
-    ``counters`` bounds the per-partition summary; estimates undercount by
-    at most G / (counters + 1), so the default keeps the error below 0.05 %
-    of the GET rows.
+def approx_top_get_paths(records: DataFrame, n: int = 10, counters: int = 10_000) -> DataFrame:
+    """Estimated top GET paths: path and requests_estimate.
+
+    Spark's frequent-items sketch keeps ``counters`` counters at most, whatever
+    the number of paths, so its memory and error are bounded.
     """
     check_positive(n)
     check_positive(counters, "counters")
-    gets = filter_method(records).select("path")
-    summaries = gets.mapInPandas(_partition_summaries(counters),
-                                 schema="path string, count long")
-    merged = summaries.groupBy("path").agg(F.sum("count").alias("requests_estimate"))
-    ranked = top_n(merged, [F.desc("requests_estimate"), F.asc("path")], n)
-    return ranked.select("path", F.col("requests_estimate").cast("bigint"))
+    top = filter_method(records).agg(F.expr(f"approx_top_k(path, {n}, {max(n, counters)})").alias("top"))
+    return top.select(F.inline("top")).select(
+        F.col("item").alias("path"), F.col("count").cast("bigint").alias("requests_estimate"))

@@ -46,10 +46,13 @@ def late_arrivals(lines: DataFrame, limit_seconds: int = 3600) -> DataFrame:
     delay is the arrival instant minus the parsed request instant; the
     worst delay is in whole seconds rounded down and may be negative.
     """
-    first = dedup_redelivered_lines(lines)
-    parsed = parse_access_lines(first).filter(F.col("valid"))
+    # Copies of a line are equal, so lines are parsed where they are read and
+    # only their keys and two instants meet.
+    parsed = parse_access_lines(lines).filter(F.col("valid"))
+    first = parsed.groupBy(*KEY).agg(F.min("received_at").alias("received_at"),
+                                     F.min("timestamp").alias("timestamp"))
     delay_us = F.unix_micros("received_at") - F.unix_micros("timestamp")
-    return parsed.groupBy("log_file").agg(
+    return first.groupBy("log_file").agg(
         F.count(F.lit(1)).alias("valid_lines"),
         F.count_if(delay_us > F.lit(int(limit_seconds) * 1_000_000)).alias("late_lines"),
         F.floor(F.max(delay_us) / 1_000_000).cast("bigint").alias("max_delay_seconds"),
@@ -139,3 +142,33 @@ SELECT log_file, count(*)::BIGINT AS lines,
        count(*) FILTER (WHERE kind = 'malformed')::BIGINT AS malformed_lines
 FROM ({parsed_lines_sql('first')}) GROUP BY log_file
 """
+
+
+def late_file_report(lines: DataFrame, manifest: DataFrame, limit_seconds: int = 3600) -> DataFrame:
+    """Per closed file with lines: how long after its closing they arrived.
+
+    ``late`` marks files of which not one line came within the limit.
+    """
+    arrived = lines.groupBy(*KEY).agg(
+        F.min("received_at").alias("_first"), F.max("received_at").alias("_last"))
+    files = arrived.groupBy("log_file").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.min("_first").alias("first_received_at"),
+        F.max("_last").alias("last_received_at"))
+    closed = manifest.filter(F.col("closed_at").isNotNull()).select("log_file", "closed_at")
+    delay_us = F.unix_micros("first_received_at") - F.unix_micros("closed_at")
+    return files.join(closed, "log_file").select(
+        "log_file", "lines", "closed_at", "first_received_at", "last_received_at",
+        F.floor(delay_us / 1_000_000).cast("bigint").alias("delay_seconds"),
+        (delay_us > limit_seconds * 1_000_000).alias("late"))
+
+
+LATE_FILE_REPORT_SQL = """
+SELECT l.log_file, count(DISTINCT line_no)::BIGINT AS lines, any_value(closed_at) AS closed_at,
+       min(received_at) AS first_received_at, max(received_at) AS last_received_at,
+       floor((epoch_us(min(received_at)) - epoch_us(any_value(closed_at))) / 1000000)::BIGINT
+         AS delay_seconds,
+       epoch_us(min(received_at)) - epoch_us(any_value(closed_at)) > 3600000000 AS late
+FROM access_lines l JOIN log_files f ON f.log_file = l.log_file AND closed_at IS NOT NULL
+GROUP BY l.log_file
+"""

@@ -86,7 +86,7 @@ def _rule_checks() -> list[tuple[str, F.Column]]:
         ("method", (c("method") == "") | c("method").rlike(WS)),
         ("protocol", (c("protocol") == "") | (F.instr(c("protocol"), '"') > 0)),
         ("status", (c("status") < 0) | (c("status") > 999)),
-        ("offset", (F.abs(offset) > 64800) | (F.pmod(offset, F.lit(60)) != 0)),
+        ("offset", ~offset.between(-64800, 64800) | (F.pmod(offset, F.lit(60)) != 0)),
         ("date", local_date(c("timestamp"), offset) != c("request_date")),
     ]
 

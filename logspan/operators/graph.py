@@ -75,6 +75,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING,
                 F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank"))).collect()[0][0]
             if change is None or change < tolerance:
                 break
+    else:
+        raise RuntimeError(f"ranks still change after {max_iterations} steps")
     links.unpersist()
     graph_nodes.unpersist()
     return ranks

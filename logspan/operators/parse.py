@@ -15,13 +15,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logspan.functions.clf import (
-    LINE_FIELDS,
-    LINE_PATTERN,
+    REQUEST_GROUPS,
+    REQUEST_PATTERN,
+    RESULT_GROUPS,
+    RESULT_PATTERN,
+    after_request,
     captures_checked,
     captures_raw,
     checked_parts,
+    fields_of,
     record_struct,
     typed_parts,
+    up_to_request,
 )
 from logspan.functions.whitespace import is_blank
 from logspan.schema import RECORD_COLUMNS
@@ -41,22 +46,27 @@ def with_record(lines: DataFrame, column: str = "value") -> DataFrame:
     expressions over the previous one's columns, so every regex pass and
     conversion runs exactly once per line:
 
-    1. one regex pass rewrites the line into its captured fields;
-    2. the fields are checked and split into an array;
-    3. typed values; 4. range checks and epoch numbers; 5. the struct.
+    1. the line is cut at its last quote, which closes the request;
+    2. one regex pass for each half rewrites it into its captured fields;
+    3. the fields are checked and split into arrays;
+    4. typed values; 5. range checks and epoch numbers; 6. the struct.
 
     A one-element generator re-emits the struct at the end, so that a later
     filter on it cannot be pushed below the parse and re-run the regex.
     """
     keep = list(lines.columns)
     value = F.col(column)
-    n = len(LINE_FIELDS)
-    df = lines.select(*keep, captures_raw(value, LINE_PATTERN, n).alias("_raw"))
-    df = df.select(*keep, captures_checked(value, F.col("_raw"), LINE_PATTERN, n)
-                   .alias("_fields"))
-    fields = F.col("_fields")
-    step1 = typed_parts(lambda name: F.get(fields, LINE_FIELDS.index(name)))
-    df = df.select(*keep, fields.isNotNull().alias("_matched"),
+    df = lines.select(*keep, after_request(value).alias("_after"))
+    df = df.select(*keep, "_after", up_to_request(value, F.col("_after")).alias("_front"))
+    halves = (("_front", REQUEST_PATTERN, REQUEST_GROUPS), ("_after", RESULT_PATTERN, RESULT_GROUPS))
+    df = df.select(*keep, "_front", "_after", *[
+        captures_raw(F.col(c), pattern, groups).alias(f"{c}_raw") for c, pattern, groups in halves])
+    df = df.select(*keep, *[
+        captures_checked(F.col(c), F.col(f"{c}_raw"), pattern, groups).alias(f"{c}_fields")
+        for c, pattern, groups in halves])
+    front, back = F.col("_front_fields"), F.col("_after_fields")
+    step1 = typed_parts(fields_of(front, back))
+    df = df.select(*keep, (front.isNotNull() & back.isNotNull()).alias("_matched"),
                    *[c.alias(f"_{k}") for k, c in step1.items()])
     step2 = checked_parts(F.col("_matched"), lambda name: F.col(f"_{name}"))
     df = df.select(*keep, *[F.col(f"_{k}") for k in step1],
@@ -163,16 +173,41 @@ def decode_latin1_lines(byte_lines: DataFrame, column: str = "raw") -> DataFrame
 
 # DuckDB statement of the same grammar, used by the test suite as an
 # independent cross-check (RE2 engine, explicit whitespace code points).
-def _re2_line_pattern() -> str:
+# It takes the line apart in small steps instead of one pattern per half.
+def _line_parts_sql(value: str) -> str:
     from logspan.functions.whitespace import re2_whitespace_class
 
     ws, nws = re2_whitespace_class(), re2_whitespace_class(negate=True)
-    return (
-        f"^{ws}*({nws}+){ws}+{nws}+{ws}+{nws}+{ws}+"
-        f"\\[( [1-9]|[0-9]{{1,2}})/([A-Za-z]{{3}})/([0-9]{{4}}):"
-        f"([0-9]{{1,2}}):([0-9]{{1,2}}):([0-9]{{1,2}}){ws}+(Z|[+-][0-9]{{2}}:?[0-9]{{2}})\\]"
-        f'{ws}+"({nws}+){ws}+(.*?){ws}+([^"]+)"{ws}+([0-9]{{3}}){ws}+({nws}+){ws}*\\z'
-    )
+    clock = "([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})"
+    head = f"{ws}*({nws}+){ws}+{nws}+{ws}+{nws}+{ws}+\\[([^\\]]*)\\]{ws}+\"({nws}+)"
+    time = f"( [1-9]|[0-9]{{1,2}})/([A-Za-z]{{3}})/([0-9]{{4}}):{clock}{ws}+(Z|[+-][0-9]{{2}}:?[0-9]{{2}})"
+    words = f'{ws}+((?:[^"\\n]*")*{nws}*){ws}+([^"]+)'
+    result = f"{ws}+([0-9]{{3}}){ws}+({nws}+){ws}*"
+    return f"""
+      SELECT * EXCLUDE (cut, front, after, head, words, clock),
+             blank = false AND cut > 0 AND head.host <> ''
+               AND regexp_full_match(head.clock, '{time}')
+               AND regexp_full_match(words, '{words}')
+               AND regexp_full_match(after, '{result}') AS matched,
+             struct_pack(
+               host := head.host, method := head.method,
+               d := clock.d, mo := clock.mo, y := clock.y, hh := clock.hh, mi := clock.mi,
+               ss := clock.ss, zone := clock.zone,
+               path := regexp_extract(words, '^{words}$', 1),
+               protocol := regexp_extract(words, '^{words}$', 2),
+               status := regexp_extract(after, '^{result}$', 1),
+               size := regexp_extract(after, '^{result}$', 2)) AS f
+      FROM (
+        SELECT *, substr(front, length(regexp_extract(front, '^{head}')) + 1) AS words,
+               regexp_extract(head.clock, '^{time}$', ['d','mo','y','hh','mi','ss','zone']) AS clock
+        FROM (
+          SELECT *, regexp_extract(front, '^{head}', ['host', 'clock', 'method']) AS head
+          FROM (
+            SELECT *, substr(text, 1, cut - 1) AS front, substr(text, cut + 1) AS after
+            FROM (SELECT *, length(text) - strpos(reverse(text), '"') + 1
+                            - CASE WHEN strpos(text, '"') = 0 THEN length(text) + 1 ELSE 0 END AS cut
+                  FROM (SELECT *, {value} AS text, NOT regexp_matches({value}, '{nws}') AS blank
+                        FROM SOURCE)))))"""
 
 
 def parsed_lines_sql(source: str, value: str = "value") -> str:
@@ -181,14 +216,9 @@ def parsed_lines_sql(source: str, value: str = "value") -> str:
     Output: the source's columns, ``kind`` ('blank', 'valid', 'malformed')
     and the nine record columns (NULL unless valid).
     """
-    from logspan.functions.whitespace import re2_whitespace_class
-
-    nws = re2_whitespace_class(negate=True)
-    line = _re2_line_pattern()
-    names = "['host','d','mo','y','hh','mi','ss','zone','method','path','protocol','status','size']"
     months = "['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec']"
     return f"""
-SELECT * EXCLUDE (f, blank, matched, d, mo, y, hh, mi, ss, off, zone_ok, sz, size_ok, ok,
+SELECT * EXCLUDE (f, text, blank, matched, d, mo, y, hh, mi, ss, off, zone_ok, sz, size_ok, ok,
                   epoch_day),
        CASE WHEN blank THEN 'blank' WHEN ok THEN 'valid' ELSE 'malformed' END AS kind,
        CASE WHEN ok THEN f.host END AS host,
@@ -229,12 +259,7 @@ FROM (
            f.size = '-' OR (regexp_full_match(f.size, '[+-]?[0-9]+(_[0-9]+)*')
                             AND TRY_CAST(replace(f.size, '_', '') AS BIGINT) IS NOT NULL)
              AS size_ok
-    FROM (
-      SELECT *,
-             NOT regexp_matches({value}, '{nws}') AS blank,
-             regexp_matches({value}, '{line}') AS matched,
-             regexp_extract({value}, '{line}', {names}) AS f
-      FROM {source})))
+    FROM ({_line_parts_sql(value).replace("SOURCE", source)})))
 """
 
 

@@ -46,7 +46,7 @@ def summary_from_kinds(kinds: DataFrame, top_n: int = 10) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
         F.min("size").alias("min_size"),
         F.max("size").alias("max_size"),
-        F.sum("size").alias("sum_size"),
+        F.sum(F.col("size").cast("decimal(38,0)")).alias("sum_size"),
         F.count("size").alias("known_sizes"),
     )
     grouped = materialize(grouped)
@@ -92,7 +92,7 @@ def summary_from_kinds(kinds: DataFrame, top_n: int = 10) -> DataFrame:
         F.struct(
             F.col("_min").alias("minimum"),
             F.col("_max").alias("maximum"),
-            F.when(F.col("_known") > 0, F.col("_sum") / F.col("_known")).alias("average"),
+            F.when(F.col("_known") > 0, F.col("_sum").cast("double") / F.col("_known")).alias("average"),
         ).alias("response_size_bytes"),
     )
 

@@ -26,9 +26,12 @@ from pyspark.sql import functions as F
 BUCKET_SECONDS = 60
 
 
-def _bucketed(records: DataFrame) -> DataFrame:
-    return records.withColumn(
-        "_bucket", F.floor(F.unix_seconds("timestamp") / BUCKET_SECONDS))
+def _bucketed(records: DataFrame, gap_seconds: int) -> DataFrame:
+    """Add ``_bucket``; no bucket is wider than the gap, so none holds two visits."""
+    if gap_seconds < 0:
+        raise ValueError("gap must not be negative")
+    width = max(1, min(BUCKET_SECONDS, gap_seconds))
+    return records.withColumn("_bucket", F.floor(F.unix_seconds("timestamp") / width))
 
 
 def session_buckets(records: DataFrame, gap_seconds: int = 1800) -> DataFrame:
@@ -36,9 +39,7 @@ def session_buckets(records: DataFrame, gap_seconds: int = 1800) -> DataFrame:
 
     Output: host, _bucket, session_start (first instant of the visit).
     """
-    if gap_seconds < BUCKET_SECONDS:
-        raise ValueError(f"gap must be at least {BUCKET_SECONDS} seconds")
-    buckets = _bucketed(records).groupBy("host", "_bucket").agg(
+    buckets = _bucketed(records, gap_seconds).groupBy("host", "_bucket").agg(
         F.min("timestamp").alias("_first"), F.max("timestamp").alias("_last"))
     per_host = Window.partitionBy("host").orderBy("_bucket")
     starts = buckets.withColumn("_prev_last", F.lag("_last").over(per_host)).withColumn(
@@ -55,7 +56,7 @@ def session_buckets(records: DataFrame, gap_seconds: int = 1800) -> DataFrame:
 def host_sessions(records: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """One row per visit: host, session_start, session_end, requests, distinct_paths."""
     sessions = session_buckets(records, gap_seconds)
-    tagged = _bucketed(records).select("host", "_bucket", "timestamp", "path").join(
+    tagged = _bucketed(records, gap_seconds).select("host", "_bucket", "timestamp", "path").join(
         sessions, ["host", "_bucket"])
     return tagged.groupBy("host", "session_start").agg(
         F.max("timestamp").alias("session_end"),
@@ -86,7 +87,7 @@ def daily_sessions(records: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     among rows sharing its first instant).
     """
     sessions = session_buckets(records, gap_seconds)
-    tagged = _bucketed(records).select("host", "_bucket", "timestamp", "request_date").join(
+    tagged = _bucketed(records, gap_seconds).select("host", "_bucket", "timestamp", "request_date").join(
         sessions, ["host", "_bucket"])
     visits = tagged.groupBy("host", "session_start").agg(
         F.min(F.struct("timestamp", "request_date")).alias("_first"),

@@ -121,10 +121,11 @@ def size_histogram(records: DataFrame, bins: int = 40, quantile: float = 0.99) -
     bounds = size_bounds(records, quantile).select(F.struct(
         F.when(lo == cap, lo - 0.5).otherwise(lo).alias("lo"),
         F.when(lo == cap, cap + 0.5).otherwise(cap).alias("hi"),
+        cap.alias("cap"),
         ((F.when(lo == cap, F.lit(1.0)).otherwise(cap - lo)) / bins).alias("width"),
     )).scalar()
     lo, hi, width = bounds["lo"], bounds["hi"], bounds["width"]
-    value = F.least(F.col("size").cast("double"), hi)
+    value = F.least(F.col("size").cast("double"), bounds["cap"])
     bin_of = F.least(F.greatest(F.floor((value - lo) / width), F.lit(0)), F.lit(bins - 1))
     counts = (known_sizes(records).select(bin_of.cast("int").alias("bin"))
               .groupBy("bin").agg(F.count(F.lit(1)).alias("requests")))
@@ -148,10 +149,10 @@ WITH s AS (
   FROM access_records WHERE size IS NOT NULL),
 b AS (
   SELECT CASE WHEN lo = cap THEN lo - 0.5 ELSE lo END AS lo,
-         CASE WHEN lo = cap THEN cap + 0.5 ELSE cap END AS hi
+         CASE WHEN lo = cap THEN cap + 0.5 ELSE cap END AS hi, cap
   FROM s WHERE lo IS NOT NULL),
 c AS (
-  SELECT least(greatest(floor((least(size::DOUBLE, (SELECT hi FROM b)) - (SELECT lo FROM b))
+  SELECT least(greatest(floor((least(size::DOUBLE, (SELECT cap FROM b)) - (SELECT lo FROM b))
                               / (((SELECT hi FROM b) - (SELECT lo FROM b)) / 40)), 0), 39)::INTEGER
            AS bin,
          count(*)::BIGINT AS requests

@@ -55,15 +55,18 @@ def traffic_zscore_days(records: DataFrame) -> DataFrame:
     prior = Window.orderBy("_day").rangeBetween(-7, -1)
     everything = Window.orderBy("_day").rowsBetween(
         Window.unboundedPreceding, Window.unboundedFollowing)
+    # Squares of large counts do not fit in 64 bits.
+    count = F.col("requests").cast("decimal(19,0)")
     scored = daily.select(
         "request_date", "requests", "_day",
         F.min("_day").over(everything).alias("_first"),
-        F.coalesce(F.sum("requests").over(prior), F.lit(0)).alias("_s"),
-        F.coalesce(F.sum(F.col("requests") * F.col("requests")).over(prior), F.lit(0))
+        F.coalesce(F.sum(count).over(prior), F.lit(0)).alias("_s"),
+        F.coalesce(F.sum(count * count).over(prior), F.lit(0))
         .alias("_s2"),
     ).filter(F.col("_day") >= F.col("_first") + 7)
-    mean = F.col("_s") / 7.0
-    var = F.greatest(F.col("_s2") * 7 - F.col("_s") * F.col("_s"), F.lit(0)) / 42.0
+    mean = F.col("_s").cast("double") / 7.0
+    spread = (F.col("_s2") * 7 - F.col("_s") * F.col("_s")).cast("double")
+    var = F.greatest(spread, F.lit(0.0)) / 42.0
     return scored.select(
         "request_date", "requests",
         mean.alias("baseline_mean"),
@@ -110,11 +113,12 @@ def _day_of_week(epoch_day):
 def request_volume_forecast(records: DataFrame, days: int = 7) -> DataFrame:
     """Forecast hourly requests for the ``days`` local dates after the log ends.
 
-    Seasonal model on the hourly series: each (weekday, hour) slot gets the
-    mean of its observed hours over complete weeks, where an hour without
-    rows counts 0, scaled by the level of the last seven days against the
-    whole span (a damped trend).  Output: forecast_date, hour,
-    requests_forecast (double) and weeks_observed (weeks averaged).
+    Seasonal model on the hourly series: each (weekday, hour) slot gets its
+    requests divided by the number of dates of that weekday in the span, where
+    an hour without rows counts 0, scaled by the level of the last seven days
+    against the whole span (a damped trend).  A weekday that the span lacks
+    gets the mean of all hours.  Output: forecast_date, hour,
+    requests_forecast (double) and dates_observed (dates averaged).
     """
     if days <= 0:
         raise ValueError("days must be positive")
@@ -126,7 +130,8 @@ def request_volume_forecast(records: DataFrame, days: int = 7) -> DataFrame:
         F.sum("requests").alias("total"),
     ).select(F.struct("first_day", "last_day", "total")).scalar()
     last_day, total = span["last_day"], span["total"]
-    weeks = F.greatest((last_day - span["first_day"] + 1) / 7.0, F.lit(1.0))
+    first_day = span["first_day"]
+    days_seen = last_day - first_day + 1
     recent = series.filter(F.col("_day") > last_day - 7).agg(
         F.sum("requests")).scalar()
     # One row per (weekday, hour): at most 168 rows whatever the input size.
@@ -136,13 +141,17 @@ def request_volume_forecast(records: DataFrame, days: int = 7) -> DataFrame:
         (last_day + 1 + F.floor(F.col("id") / 24)).cast("int").alias("day"),
         F.pmod(F.col("id"), F.lit(24)).cast("int").alias("hour"),
     ).filter(last_day.isNotNull()).withColumn("dow", _day_of_week(F.col("day")))
-    level = F.when(total > 0, recent / F.least(weeks, F.lit(1.0)) / (total / weeks))
+    # Dates of a weekday: from its first date in the span on, every seventh.
+    offset = F.pmod(F.col("dow") - _day_of_week(first_day), F.lit(7))
+    dates = F.greatest(F.floor((days_seen - 1 - offset) / 7) + 1, F.lit(0))
+    level = F.when(total > 0, (recent / F.least(days_seen, F.lit(7))) / (total / days_seen))
     damped = 0.5 + 0.5 * F.coalesce(level, F.lit(1.0))
     return grid.join(F.broadcast(slots), ["dow", "hour"], "left").select(
         F.date_from_unix_date("day").alias("forecast_date"),
         "hour",
-        (F.coalesce(F.col("slot_total"), F.lit(0)) / weeks * damped).alias("requests_forecast"),
-        weeks.alias("weeks_observed"),
+        (F.when(dates > 0, F.coalesce(F.col("slot_total"), F.lit(0)) / F.greatest(dates, F.lit(1)))
+         .otherwise(total / days_seen / 24) * damped).alias("requests_forecast"),
+        dates.alias("dates_observed"),
     )
 
 

@@ -250,3 +250,24 @@ SELECT host, "timestamp", request_date, method, path, protocol, status, size,
        utc_offset_seconds
 FROM access_records
 """
+
+
+def path_prefix_traffic(records: DataFrame) -> DataFrame:
+    """Requests, bytes and error share per section, the first path segment.
+
+    A section is the path before its first ``?``, cut before the second
+    slash: ``/img/a.gif`` is in ``/img``.
+    """
+    section = F.regexp_extract("path", r"^([^?]?[^?/]*)", 1)
+    return records.groupBy(section.alias("section")).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.sum("size").alias("total_bytes"),
+        (F.count_if(F.col("status").between(400, 599)) / F.count(F.lit(1))).alias("error_share"))
+
+
+PATH_PREFIX_TRAFFIC_SQL = """
+SELECT left(p, 1) || split_part(substr(p, 2), '/', 1) AS section, count(*)::BIGINT AS requests,
+       sum(size)::BIGINT AS total_bytes,
+       count(*) FILTER (WHERE status BETWEEN 400 AND 599) / count(*) AS error_share
+FROM (SELECT split_part(path, '?', 1) AS p, size, status FROM access_records) GROUP BY 1
+"""

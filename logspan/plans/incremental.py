@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from logspan.operators.delivery import KEY, dedup_redelivered_lines
 from logspan.operators.parse import parse_access_lines
 from logspan.schema import RECORD_COLUMNS, RECORD_SCHEMA
-from logspan.session import work_path
+from logspan.session import materialize, work_path
 from logspan.sources.tables import read_access_lines, read_log_files
 from logspan.streaming.ingest import ExactlyOnceWriter, path_exists, read_lines_table
 
@@ -40,50 +40,58 @@ def ready_files(manifest: DataFrame) -> DataFrame:
 
 
 def loaded_files(spark: SparkSession, target: str) -> DataFrame:
+    """Files loaded so far and the number of the load that took them."""
+    schema = "log_file string, load int"
     path = os.path.join(target, LOADED)
     if path_exists(spark, path):
-        return spark.read.schema("log_file string").parquet(path)
-    return spark.createDataFrame([], "log_file string")
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
 
 
 def load_ready_files(lines: DataFrame, manifest: DataFrame, target: str) -> int:
-    """Load the valid lines of ready files not loaded before; returns how many files."""
+    """Load the valid lines of ready files not loaded before; returns how many files.
+
+    Each load has a number and replaces only its own output.  Its files are
+    noted last, so a load that was cut short runs again under the same number.
+    """
     spark = lines.sparkSession
-    todo = ready_files(manifest).join(loaded_files(spark, target), "log_file", "left_anti")
-    names = [r[0] for r in todo.collect()]
-    if not names:
+    loaded = loaded_files(spark, target)
+    load = (loaded.agg(F.max("load")).first()[0] or 0) + 1
+    todo = materialize(ready_files(manifest).join(loaded, "log_file", "left_anti"), "ready-files")
+    files = todo.count()
+    if not files:
         return 0
     batch = lines.join(todo, "log_file", "left_semi")
     parsed = parse_access_lines(dedup_redelivered_lines(batch)).filter(F.col("valid"))
-    (parsed.select(*KEY, *RECORD_COLUMNS)
+    (parsed.select(*KEY, *RECORD_COLUMNS, F.lit(load).alias("load"))
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("log_file")
+     .partitionBy("load")
      .parquet(os.path.join(target, DATA)))
-    (spark.createDataFrame([(n,) for n in names], "log_file string")
+    (todo.select("log_file", F.lit(load).alias("load"))
      .coalesce(1).write.mode("append")
      .parquet(os.path.join(target, LOADED)))
-    return len(names)
+    return files
 
 
 def read_ingested(spark: SparkSession, target: str) -> DataFrame:
     """The loaded record table: log_file, line_no and the nine record columns."""
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RECORD_SCHEMA.fields)
+    schema = f"log_file string, line_no bigint, {fields}"
     path = os.path.join(target, DATA)
     if not path_exists(spark, path):
-        fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RECORD_SCHEMA.fields)
-        return spark.createDataFrame([], f"log_file string, line_no bigint, {fields}")
-    return spark.read.parquet(path).select(*KEY, *RECORD_COLUMNS)
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema + ", load int").parquet(path).select(*KEY, *RECORD_COLUMNS)
 
 
-def ingest_new_log_files(spark: SparkSession, tables_dir: str, target: str | None = None,
-                         max_runs: int = 3) -> DataFrame:
+def ingest_new_log_files(spark: SparkSession, tables_dir: str,
+                         target: str | None = None) -> DataFrame:
     """Run the incremental load until no ready file is left; return the table."""
     target = target or work_path(spark, "ingested")
     lines = read_access_lines(spark, tables_dir)
     manifest = read_log_files(spark, tables_dir)
-    for _ in range(max_runs):
-        if load_ready_files(lines, manifest, target) == 0:
-            break
+    while load_ready_files(lines, manifest, target):
+        pass
     return read_ingested(spark, target)
 
 
@@ -102,12 +110,13 @@ def merge_in_arrival_batches(lines: DataFrame, target: str, batches: int = 8) ->
     cuts = stamped.approxQuantile("_us", [i / batches for i in range(1, batches)], 0.001)
     edges = [None] + sorted(set(int(c) for c in cuts)) + [None]
     for batch_id, (lo, hi) in enumerate(zip(edges, edges[1:])):
-        cond = F.lit(True)
+        # Plain comparisons with instants, which the Parquet reader can use.
+        batch = lines
         if lo is not None:
-            cond = cond & (F.col("_us") > lo)
+            batch = batch.filter(F.col("received_at") > F.timestamp_micros(F.lit(lo)))
         if hi is not None:
-            cond = cond & (F.col("_us") <= hi)
-        merge_lines(stamped.filter(cond).drop("_us"), target, batch_id)
+            batch = batch.filter(F.col("received_at") <= F.timestamp_micros(F.lit(hi)))
+        merge_lines(batch, target, batch_id)
 
 
 def read_merged(spark: SparkSession, target: str) -> DataFrame:

@@ -1,8 +1,6 @@
 """Jobs over the raw line tables, as functions of ``(spark, tables_dir)``.
 
-Line tables are spread over all task slots before parsing when their scan
-has few partitions (see :func:`logspan.session.spread`).  Jobs that write
-output put it under a fresh folder in the shared checkpoint folder and
+Jobs that write output put it under a fresh folder in the shared checkpoint folder and
 return what they read back.
 """
 
@@ -13,7 +11,7 @@ from pyspark.sql import functions as F
 
 from logspan.operators import delivery, export, parse, report
 from logspan.schema import RECORD_COLUMNS
-from logspan.session import spread, work_path
+from logspan.session import materialize, work_path
 from logspan.sources import sinks
 from logspan.sources.tables import (
     ACCESS_LINES,
@@ -27,7 +25,7 @@ from logspan.sources.tables import (
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(read_access_lines(spark, tables_dir))
+    return read_access_lines(spark, tables_dir)
 
 
 def read_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,7 +54,7 @@ def parse_quality_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decode_latin1_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parse.decode_latin1_lines(spread(read_legacy_lines(spark, tables_dir))).select(
+    return parse.decode_latin1_lines(read_legacy_lines(spark, tables_dir)).select(
         "log_file", "line_no", "value", "valid", *RECORD_COLUMNS)
 
 
@@ -65,8 +63,6 @@ def dedup_redelivered_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_arrivals(spark: SparkSession, tables_dir: str, limit_seconds: int = 3600) -> DataFrame:
-    # Deduplication shuffles the lines by key before the parse, which spreads
-    # them over all task slots already.
     return delivery.late_arrivals(read_access_lines(spark, tables_dir), limit_seconds)
 
 
@@ -85,22 +81,21 @@ def summary_report(spark: SparkSession, tables_dir: str, top_n: int = 10) -> Dat
 
 
 def split_valid_and_quarantine(lines: DataFrame, path: str) -> tuple[str, str]:
-    """Write valid lines and quarantined lines in one pass; return both paths.
+    """Write a record table and a quarantine table; return both paths.
 
-    One table partitioned by ``valid`` is written: the ``valid=true`` folder
-    is the record table (log_file, line_no and the nine record columns) and
-    the ``valid=false`` folder is the quarantine (log_file, line_no,
-    received_at and the untouched text).  Each line is parsed and written
-    once; text is kept only for quarantined lines.
+    The records have log_file, line_no and the nine record columns, the
+    quarantine log_file, line_no, received_at and the untouched text.  Lines
+    are parsed once and saved; both tables are cut from that copy, and either
+    may be empty.
     """
     parsed = parse.parse_access_lines(lines)
-    malformed = ~F.col("valid")
-    (parsed.select(
-        "log_file", "line_no", "received_at",
-        F.when(malformed, F.col("value")).alias("value"),
-        *RECORD_COLUMNS, "valid")
-     .write.mode("overwrite").partitionBy("valid").parquet(path))
-    return f"{path}/valid=true", f"{path}/valid=false"
+    parsed = materialize(parsed.withColumn("value", F.when(~F.col("valid"), F.col("value"))), "parsed")
+    records, quarantine = f"{path}/records", f"{path}/quarantine"
+    (parsed.filter("valid").select("log_file", "line_no", *RECORD_COLUMNS)
+     .write.mode("overwrite").parquet(records))
+    (parsed.filter("NOT valid").select("log_file", "line_no", "received_at", "value")
+     .write.mode("overwrite").parquet(quarantine))
+    return records, quarantine
 
 
 def quarantine_malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,3 +140,8 @@ def validate_access_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clean_access_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of ``access_records`` that break no grammar rule."""
     return export.clean_records(read_access_records(spark, tables_dir))
+
+
+def late_file_report(spark: SparkSession, tables_dir: str, limit_seconds: int = 3600) -> DataFrame:
+    return delivery.late_file_report(
+        read_access_lines(spark, tables_dir), read_log_files(spark, tables_dir), limit_seconds)

@@ -208,3 +208,7 @@ def anomalous_request_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def weekday_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timeseries.weekday_hour_profile(_records(spark, tables_dir))
+
+
+def path_prefix_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traffic.path_prefix_traffic(_records(spark, tables_dir))

@@ -48,23 +48,3 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     path = work_path(spark, name)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a small-partitioned table over all task slots before heavy work.
-
-    Line tables stored as few large row groups scan as one or two tasks, and
-    parsing is CPU-bound.  When the scan yields fewer partitions than the
-    cluster has task slots, rows are dealt round-robin to that many
-    partitions; large inputs already have more partitions and pass through.
-    """
-    try:
-        slots = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without direct access to partitions (remote clients)
-        # keep the input as it is.
-        return df
-    if partitions < slots:
-        return df.repartition(slots)
-    return df

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logspan.schema import RECORD_COLUMNS, SUMMARY_SCHEMA
+from logspan.schema import RECORD_COLUMNS, RECORD_SCHEMA, SUMMARY_SCHEMA
 
 
 def write_records(records: DataFrame, path: str) -> None:
@@ -40,7 +40,7 @@ def write_records_by_date(records: DataFrame, path: str) -> None:
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Read a request table written by either writer, columns in order."""
-    return spark.read.parquet(path).select(*RECORD_COLUMNS)
+    return spark.read.schema(RECORD_SCHEMA).parquet(path).select(*RECORD_COLUMNS)
 
 
 def write_summary_json(summary: DataFrame, path: str) -> None:

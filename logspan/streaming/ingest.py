@@ -35,10 +35,18 @@ from pyspark.sql import functions as F
 
 from logspan.operators.delivery import KEY, dedup_redelivered_lines
 from logspan.operators.parse import with_kind
-from logspan.schema import LINE_SCHEMA, RECORD_COLUMNS
+from logspan.schema import LINE_SCHEMA, RECORD_COLUMNS, RECORD_SCHEMA
 
 LINES, DELTAS = "lines", "deltas"
 
+# Stored lines are partitioned by a hash of their file and by batch: a fixed
+# number of folders for each batch, and a batch looks for copies only in the
+# buckets of its own files.
+BUCKETS = 64
+_RECORD_FIELDS = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RECORD_SCHEMA.fields)
+STORED_SCHEMA = (f"log_file string, line_no bigint, received_at timestamp, kind string, "
+                 f"{_RECORD_FIELDS}, value string, bucket int, batch_id bigint")
+
 # Running aggregates maintained from each batch's newly stored lines:
 # name -> function of the new classified lines giving a small delta table.
 DeltaFn = Callable[[DataFrame], DataFrame]
@@ -84,13 +92,15 @@ class ExactlyOnceWriter:
             first.unpersist()
 
     def _store(self, spark: SparkSession, first: DataFrame, batch_id: int) -> None:
-        files = [r[0] for r in first.select("log_file").distinct().collect()]
-        if not files:
+        bucket = F.pmod(F.xxhash64("log_file"), F.lit(BUCKETS)).cast("int")
+        first = first.withColumn("bucket", bucket)
+        buckets = [r[0] for r in first.select("bucket").distinct().collect()]
+        if not buckets:
             return
         lines_path = self.table(LINES)
         if path_exists(spark, lines_path):
-            seen = (spark.read.parquet(lines_path)
-                    .filter(F.col("log_file").isin(files) & (F.col("batch_id") < batch_id))
+            seen = (spark.read.schema(STORED_SCHEMA).parquet(lines_path)
+                    .filter(F.col("bucket").isin(buckets) & (F.col("batch_id") < batch_id))
                     .select(*KEY))
             first = first.join(seen, KEY, "left_anti")
         kinds = with_kind(first).withColumn("batch_id", F.lit(batch_id)).persist()
@@ -98,14 +108,14 @@ class ExactlyOnceWriter:
             stored = kinds.select(
                 *KEY, "received_at", "kind", *RECORD_COLUMNS,
                 F.when(F.col("kind") == "malformed", F.col("value")).alias("value"),
-                "batch_id")
-            # Range partitioning keeps few files per log file while splitting
-            # a file that holds most of the batch over several tasks.
-            _write_batch(stored.repartitionByRange("log_file", "line_no"), lines_path,
-                         ["log_file", "batch_id"])
+                "bucket", "batch_id")
+            # Range partitioning keeps few files per bucket while splitting a
+            # log file that holds most of the batch over several tasks.
+            _write_batch(stored.repartitionByRange("bucket", "log_file", "line_no"), lines_path,
+                         ["bucket", "batch_id"])
             for name, fn in self.deltas.items():
-                _write_batch(fn(kinds).withColumn("batch_id", F.lit(batch_id)),
-                             os.path.join(self.table(DELTAS), name), ["batch_id"])
+                _write_batch(fn(kinds.drop("bucket")).withColumn("batch_id", F.lit(batch_id)),
+                             os.path.join(self.table(DELTAS), name), ["gid", "batch_id"])
         finally:
             kinds.unpersist()
 
@@ -123,7 +133,10 @@ def start_ingest(lines: DataFrame, output: str, checkpoint: str,
 
 def read_lines_table(spark: SparkSession, output: str) -> DataFrame:
     """Every stored line once: key, received_at, kind, record columns, value."""
-    return spark.read.parquet(os.path.join(output, LINES))
+    path = os.path.join(output, LINES)
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], STORED_SCHEMA)
+    return spark.read.schema(STORED_SCHEMA).parquet(path)
 
 
 def read_records_table(spark: SparkSession, output: str) -> DataFrame:

@@ -8,13 +8,13 @@ import os
 import pytest
 
 from logspan.__main__ import main
-from logspan.session import checkpoint_root, spread, work_path
+from logspan.session import checkpoint_root, work_path
 
 LINES = [
-    '192.0.2.7 - - [15/Aug/1995:11:03:22 -0400] "GET /a HTTP/1.0" 200 512',
+    '192.0.2.7 - - [15/Jul/2027:16:41:07 -0400] "GET /a HTTP/1.0" 200 512',
     "not a log line",
     "",
-    '192.0.2.8 - - [16/Aug/1995:11:03:22 -0400] "GET /b HTTP/1.0" 404 -',
+    '192.0.2.8 - - [16/Jul/2027:16:41:07 -0400] "GET /b HTTP/1.0" 404 -',
 ]
 
 
@@ -48,11 +48,3 @@ def test_work_paths_live_under_the_checkpoint_folder(spark):
     assert root == spark.conf.get("spark.checkpoint.dir")
     first, second = work_path(spark, "x"), work_path(spark, "x")
     assert first != second and first.startswith(root)
-
-
-def test_spread_only_widens_narrow_inputs(spark):
-    slots = spark.sparkContext.defaultParallelism
-    narrow = spark.range(100).coalesce(1)
-    assert spread(narrow).rdd.getNumPartitions() == slots
-    wide = spark.range(0, 100, numPartitions=slots * 2)
-    assert spread(wide).rdd.getNumPartitions() == slots * 2

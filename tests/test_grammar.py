@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from logspan.functions.clf import log_date, log_size, log_status, log_timestamp
 from logspan.operators.parse import parse_access_lines, parse_quality
 
-BASE = '192.0.2.7 - - [15/Aug/1995:11:03:22 -0400] "GET /a HTTP/1.0" 200 512'
+BASE = '192.0.2.7 - - [15/Jul/2027:16:41:07 -0400] "GET /a HTTP/1.0" 200 512'
 
 
-def _line(request='"GET /a HTTP/1.0"', time="15/Aug/1995:11:03:22 -0400",
+def _line(request='"GET /a HTTP/1.0"', time="15/Jul/2027:16:41:07 -0400",
           status="200", size="512"):
     return f"192.0.2.7 - - [{time}] {request} {status} {size}"
 
@@ -31,7 +31,7 @@ def test_base_line_fields(spark):
     assert (r["host"], r["method"], r["path"], r["protocol"]) == (
         "192.0.2.7", "GET", "/a", "HTTP/1.0")
     assert (r["status"], r["size"], r["utc_offset_seconds"]) == (200, 512, -14400)
-    assert r["request_date"] == dt.date(1995, 8, 15)
+    assert r["request_date"] == dt.date(2027, 7, 15)
 
 
 def test_missing_size_is_null(spark):
@@ -48,7 +48,7 @@ def test_prose_is_malformed_and_blanks_are_skipped(spark):
 
 
 LINE_CLASSES = [
-    (_line(time="32/Aug/1995:11:03:22 -0400"), "malformed"),
+    (_line(time="32/Jul/2027:16:41:07 -0400"), "malformed"),
     (_line(status="OK"), "malformed"),
     (_line(size="big"), "malformed"),
     (_line(request='"GET /a"'), "malformed"),
@@ -62,31 +62,31 @@ LINE_CLASSES = [
     (_line(size="1__0"), "malformed"),
     (_line(size='512 "-" "agent"'), "malformed"),
     (_line(size="9223372036854775808"), "malformed"),
-    (_line(time="29/Feb/1995:11:03:22 -0400"), "malformed"),
-    (_line(time="29/Feb/1996:11:03:22 -0400"), "valid"),
-    (_line(time="15/Aug/0000:11:03:22 -0400"), "malformed"),
-    (_line(time="15/Aug/1995:24:00:00 -0400"), "malformed"),
-    (_line(time="15/Aug/1995:11:03:60 -0400"), "malformed"),
-    (_line(time="15/Aug/1995:11:60:22 -0400"), "malformed"),
-    (_line(time="15/August/1995:11:03:22 -0400"), "malformed"),
-    (_line(time="15/Aug/1995:11:03:22"), "malformed"),
-    (_line(time="15/Aug/1995:11:03:22 +2300"), "malformed"),
-    (_line(time="15/Aug/1995:11:03:22 +1801"), "malformed"),
-    (_line(time="15/Aug/1995:11:03:22 +1800"), "valid"),
-    (_line(time="15/Aug/1995:11:03:22 -0460"), "malformed"),
-    (_line(time="15/Aug/1995:11:03:22 z"), "malformed"),
-    (_line(time="15/Aug/1995:11:03:22 -0400 "), "malformed"),
-    (_line(time="  5/Aug/1995:11:03:22 -0400"), "malformed"),
-    (_line(time=" 15/Aug/1995:11:03:22 -0400"), "malformed"),
-    (_line(time="0/Aug/1995:11:03:22 -0400"), "malformed"),
-    (_line(time="15/Aug/95:11:03:22 -0400"), "malformed"),
-    (_line(time="15/Aug/1995:11:03:22 -0400"), "valid"),
+    (_line(time="29/Feb/2027:16:41:07 -0400"), "malformed"),
+    (_line(time="29/Feb/1996:16:41:07 -0400"), "valid"),
+    (_line(time="15/Jul/0000:16:41:07 -0400"), "malformed"),
+    (_line(time="15/Jul/2027:24:00:00 -0400"), "malformed"),
+    (_line(time="15/Jul/2027:11:03:60 -0400"), "malformed"),
+    (_line(time="15/Jul/2027:11:60:22 -0400"), "malformed"),
+    (_line(time="15/July/2027:16:41:07 -0400"), "malformed"),
+    (_line(time="15/Jul/2027:16:41:07"), "malformed"),
+    (_line(time="15/Jul/2027:16:41:07 +2300"), "malformed"),
+    (_line(time="15/Jul/2027:16:41:07 +1801"), "malformed"),
+    (_line(time="15/Jul/2027:16:41:07 +1800"), "valid"),
+    (_line(time="15/Jul/2027:16:41:07 -0460"), "malformed"),
+    (_line(time="15/Jul/2027:16:41:07 z"), "malformed"),
+    (_line(time="15/Jul/2027:16:41:07 -0400 "), "malformed"),
+    (_line(time="  5/Jul/2027:16:41:07 -0400"), "malformed"),
+    (_line(time=" 15/Jul/2027:16:41:07 -0400"), "malformed"),
+    (_line(time="0/Jul/2027:16:41:07 -0400"), "malformed"),
+    (_line(time="15/Jul/95:16:41:07 -0400"), "malformed"),
+    (_line(time="15/Jul/2027:16:41:07 -0400"), "valid"),
     ("\t " + BASE + " \t", "valid"),
     (BASE.replace(" ", "\t"), "valid"),
     (BASE + "\r", "valid"),
     ("\x85" + BASE + "\xa0", "valid"),
     (BASE.replace(" - - ", " -\x1c- "), "valid"),
-    ("192.0.2.7 - [15/Aug/1995:11:03:22 -0400] \"GET /a HTTP/1.0\" 200 512", "malformed"),
+    ("192.0.2.7 - [15/Jul/2027:16:41:07 -0400] \"GET /a HTTP/1.0\" 200 512", "malformed"),
     ("\x1c", "blank"),
     ("\x85\xa0　", "blank"),
     ("", "blank"),
@@ -128,13 +128,13 @@ def test_sizes(spark, size, value):
 
 
 @pytest.mark.parametrize("time,instant,date,offset", [
-    ("15/Aug/1995:23:03:22 -0400", "1995-08-16 03:03:22", dt.date(1995, 8, 15), -14400),
-    ("5/aUG/1995:1:3:2 -0400", "1995-08-05 05:03:02", dt.date(1995, 8, 5), -14400),
-    ("15/Aug/1995:11:03:22 -04:00", "1995-08-15 15:03:22", dt.date(1995, 8, 15), -14400),
-    ("15/Aug/1995:11:03:22 Z", "1995-08-15 11:03:22", dt.date(1995, 8, 15), 0),
-    (" 5/Aug/1995:11:03:22  -0400", "1995-08-05 15:03:22", dt.date(1995, 8, 5), -14400),
+    ("15/Jul/2027:23:41:07 -0400", "2027-07-16 03:41:07", dt.date(2027, 7, 15), -14400),
+    ("5/jUL/2027:1:3:2 -0400", "2027-07-05 05:03:02", dt.date(2027, 7, 5), -14400),
+    ("15/Jul/2027:16:41:07 -04:00", "2027-07-15 20:41:07", dt.date(2027, 7, 15), -14400),
+    ("15/Jul/2027:16:41:07 Z", "2027-07-15 16:41:07", dt.date(2027, 7, 15), 0),
+    (" 5/Jul/2027:16:41:07  -0400", "2027-07-05 20:41:07", dt.date(2027, 7, 5), -14400),
     ("01/Jan/2026:00:30:00 +0530", "2025-12-31 19:00:00", dt.date(2026, 1, 1), 19800),
-    ("15/Aug/1995:11:03:22\t+01:00", "1995-08-15 10:03:22", dt.date(1995, 8, 15), 3600),
+    ("15/Jul/2027:16:41:07\t+01:00", "2027-07-15 15:41:07", dt.date(2027, 7, 15), 3600),
 ])
 def test_times(spark, time, instant, date, offset):
     r = parse(spark, [_line(time=time)])[0]
@@ -149,8 +149,8 @@ def test_times(spark, time, instant, date, offset):
 
 def test_column_functions(spark):
     df = spark.createDataFrame(
-        [("15/Aug/1995:23:03:22 -0400", "200", "1_000"),
-         ("32/Aug/1995:23:03:22 -0400", "20", "x")],
+        [("15/Jul/2027:23:41:07 -0400", "200", "1_000"),
+         ("32/Jul/2027:23:41:07 -0400", "20", "x")],
         "t string, s string, z string")
     rows = df.select(
         F.unix_seconds(log_timestamp(F.col("t"))).alias("ts"),
@@ -159,15 +159,15 @@ def test_column_functions(spark):
         log_size(F.col("z")).alias("z"),
     ).collect()
     assert rows[0]["ts"] == 808542202
-    assert rows[0]["d"] == dt.date(1995, 8, 15)
+    assert rows[0]["d"] == dt.date(2027, 7, 15)
     assert (rows[0]["s"], rows[0]["z"]) == (200, 1000)
     assert (rows[1]["ts"], rows[1]["d"], rows[1]["s"], rows[1]["z"]) == (None, None, None, None)
 
 
 def test_results_do_not_depend_on_session_zone(spark):
-    values = [_line(time="02/Apr/1995:02:30:00 +0000"),
-              _line(time="29/Oct/1995:06:30:00 +0000"),
-              _line(time="15/Aug/1995:23:03:22 -0400")]
+    values = [_line(time="02/Apr/2027:02:30:00 +0000"),
+              _line(time="29/Oct/2027:06:30:00 +0000"),
+              _line(time="15/Jul/2027:23:41:07 -0400")]
     old = spark.conf.get("spark.sql.session.timeZone")
     out = []
     try:

@@ -17,16 +17,18 @@ from logspan.sources.text import read_logs, read_text_lines
 
 
 def _line(host, day, method, path, status, size):
-    return f'{host} - - [{day}/Aug/1995:00:00:00 +0000] "{method} {path} HTTP/1.0" {status} {size}'
+    return f'{host} - - [{day}/Nov/2027:07:15:00 +0000] "{method} {path} HTTP/1.1" {status} {size}'
 
 
+# Made-up traffic of a small shop.
 SUMMARY_LINES = [
-    _line("a", "01", "GET", "/a", 200, 100),
-    _line("b", "01", "GET", "/a", 404, "-"),
-    _line("c", "02", "POST", "/b", 200, 300),
-    "junk line one",
-    "junk line two",
-    "   ",
+    _line("shop-1", "08", "GET", "/cart", 200, 40),
+    _line("shop-2", "08", "GET", "/cart", 503, 7),
+    _line("shop-1", "09", "GET", "/help?q=tea", 200, "-"),
+    _line("shop-3", "09", "GET", "/cart", 200, 1000),
+    _line("shop-3", "09", "PUT", "/cart", 201, 13),
+    "collector restarted",
+    "\t",
 ]
 
 
@@ -36,28 +38,34 @@ def _lines_df(spark, values):
 
 def test_summary_report_fields(spark):
     row = summary_report(_lines_df(spark, SUMMARY_LINES), top_n=5).collect()[0]
-    assert row["total_records"] == 3 and row["malformed_lines"] == 2
-    assert [(p["path"], p["requests"]) for p in row["top_get_paths"]] == [("/a", 2)]
-    assert (row["busiest_day"]["date"], row["busiest_day"]["requests"]) == ("1995-08-01", 2)
-    assert row["status_counts"] == {200: 2, 404: 1}
-    assert (row["successful_responses"], row["non_200_responses"]) == (2, 1)
+    assert row["total_records"] == 5 and row["malformed_lines"] == 1
+    assert [(p["path"], p["requests"]) for p in row["top_get_paths"]] == [
+        ("/cart", 3), ("/help?q=tea", 1)]
+    assert (row["busiest_day"]["date"], row["busiest_day"]["requests"]) == ("2027-11-09", 3)
+    assert row["status_counts"] == {200: 3, 201: 1, 503: 1}
+    assert (row["successful_responses"], row["non_200_responses"]) == (3, 2)
     sizes = row["response_size_bytes"]
-    assert (sizes["minimum"], sizes["maximum"], sizes["average"]) == (100, 300, 200.0)
-
-
-def test_summary_ties_and_empty_input(spark):
-    values = [_line("a", "17", "GET", "/z", 204, 1), _line("b", "12", "GET", "/a", 304, 2)]
-    row = summary_report(_lines_df(spark, values)).collect()[0]
-    assert [p["path"] for p in row["top_get_paths"]] == ["/a", "/z"]
-    assert row["busiest_day"]["date"] == "1995-08-12"
-    assert (row["successful_responses"], row["non_200_responses"]) == (0, 2)
-    empty = summary_report(_lines_df(spark, ["", "not a line"])).collect()
-    assert len(empty) == 1
-    e = empty[0]
-    assert (e["total_records"], e["malformed_lines"]) == (0, 1)
-    assert e["top_get_paths"] == [] and e["status_counts"] == {}
-    assert e["busiest_day"] is None
-    assert e["response_size_bytes"]["average"] is None
+    assert (sizes["minimum"], sizes["maximum"], sizes["average"]) == (7, 1000, 265.0)
+
+
+def test_summary_averages_the_largest_sizes(spark):
+    largest = 2**63 - 1
+    lines = [_line("shop-1", "08", "GET", "/dump", 200, largest)] * 3
+    sizes = summary_report(_lines_df(spark, lines)).collect()[0]["response_size_bytes"]
+    assert (sizes["maximum"], sizes["average"]) == (largest, float(largest))
+
+
+def test_summary_order_of_equals_and_no_records(spark):
+    values = [_line("n", day, "GET", path, 302, 1) for day, path in (
+        ("21", "/tea"), ("20", "/jam"), ("21", "/jam"), ("20", "/tea"), ("22", "/Tea"))]
+    row = summary_report(_lines_df(spark, values), top_n=2).collect()[0]
+    assert [p["path"] for p in row["top_get_paths"]] == ["/jam", "/tea"]
+    assert row["busiest_day"]["date"] == "2027-11-20"
+    assert (row["successful_responses"], row["non_200_responses"]) == (0, 5)
+    [none] = summary_report(_lines_df(spark, ["  ", "?", "!"])).collect()
+    assert (none["total_records"], none["malformed_lines"]) == (0, 2)
+    assert none["top_get_paths"] == [] and none["status_counts"] == {}
+    assert none["busiest_day"] is None and none["response_size_bytes"]["average"] is None
     with pytest.raises(ValueError):
         summary_report(_lines_df(spark, SUMMARY_LINES), top_n=0)
 
@@ -130,10 +138,13 @@ def test_batch_job_counts_and_stores_records(spark, scratch_dir):
         fh.write("\n".join(SUMMARY_LINES) + "\n")
     out = os.path.join(scratch_dir, "out")
     result = analyse_log_files(spark, folder, out, top_n=3)
-    assert (result.valid_lines, result.malformed_lines) == (3, 2)
-    assert result.records.count() == 3
-    assert [r["path"] for r in result.top_get_paths.collect()] == ["/a"]
-    assert [r["status"] for r in result.status_counts.collect()] == [200, 404]
+    assert (result.valid_lines, result.malformed_lines) == (5, 1)
+    assert result.records.count() == 5
+    [stored] = spark.read.parquet(out + "-report").collect()
+    assert (stored["valid_records"], stored["malformed_records"]) == (5, 1)
+    assert [tuple(r) for r in stored["top_get_paths"]] == [("/cart", 3), ("/help?q=tea", 1)]
+    assert [r["path"] for r in result.top_get_paths.collect()] == ["/cart", "/help?q=tea"]
+    assert [tuple(r) for r in result.status_counts.collect()] == [(200, 3), (201, 1), (503, 1)]
     with pytest.raises(ValueError):
         run_log_analysis(_lines_df(spark, SUMMARY_LINES), out, top_n=-1)
 

@@ -68,7 +68,7 @@ def test_decoded_latin1_keeps_every_byte(spark, data_root):
 
 
 def test_paths_differing_in_one_byte_stay_distinct(spark):
-    base = b'192.0.2.7 - - [15/Aug/1995:11:03:22 -0400] "GET /caf%s HTTP/1.0" 200 5'
+    base = b'192.0.2.7 - - [15/Jul/2027:16:41:07 -0400] "GET /caf%s HTTP/1.0" 200 5'
     df = spark.createDataFrame(
         [("f", 1, base % b"\xe9"), ("f", 2, base % b"\xe8"), ("f", 3, b"\xef\xbb\xbf" + base % b"e")],
         "log_file string, line_no long, raw binary")
