@@ -142,7 +142,7 @@ def label_model(votes: np.ndarray, counts: np.ndarray, rounds: int = 200) -> np.
             cast * np.where(votes == 1, np.log(rates[0] / rates[1]), np.log((1 - rates[0]) / (1 - rates[1])))
         ).sum(axis=1)
         bad, before = 1 / (1 + np.exp(-np.clip(odds, -50, 50))), bad
-        if np.abs(bad - before).max() < 1e-6:
+        if np.abs(bad - before).max(initial=0) < 1e-6:
             break
     return bad
 
