@@ -128,9 +128,7 @@ def path_transitions(records: DataFrame, gap_seconds: int = 1800,
     Rows of one host are ordered by (timestamp, path); each consecutive pair
     with different paths at most ``gap_seconds`` apart adds 1 to its edge.
     """
-    if gap_seconds < BUCKET_SECONDS:
-        raise ValueError(f"gap must be at least {BUCKET_SECONDS} seconds")
-    rows = _bucketed(records.filter(F.col("method") == method)).select(
+    rows = _bucketed(records.filter(F.col("method") == method), gap_seconds).select(
         "host", "_bucket", "timestamp", "path")
     in_bucket = Window.partitionBy("host", "_bucket").orderBy("timestamp", "path")
     inner = rows.select(

@@ -158,7 +158,7 @@ def test_column_functions(spark):
         log_status(F.col("s")).alias("s"),
         log_size(F.col("z")).alias("z"),
     ).collect()
-    assert rows[0]["ts"] == 808542202
+    assert rows[0]["ts"] == dt.datetime(2027, 7, 16, 3, 41, 7, tzinfo=dt.timezone.utc).timestamp()
     assert rows[0]["d"] == dt.date(2027, 7, 15)
     assert (rows[0]["s"], rows[0]["z"]) == (200, 1000)
     assert (rows[1]["ts"], rows[1]["d"], rows[1]["s"], rows[1]["z"]) == (None, None, None, None)
