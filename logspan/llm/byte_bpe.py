@@ -37,6 +37,9 @@ _MAYBE_SPACE[[0xC2, 0xE1, 0xE2, 0xE3]] = True
 _MARK = ASCII & ~LETTER & ~SPACE
 _MARK[ord("'")] = False
 
+#: Texts decoded together.
+DECODED_ROWS = 256
+
 _LONG_SPACE = re.compile("[\t-\r \x85\xa0  -     　]{1000,}")
 
 
@@ -104,7 +107,10 @@ def decode(encoded: DataFrame, rank_file: str, key: str = "doc_id") -> DataFrame
     def run(batches):
         encoding = byte_encoding(ranks.value, PATTERN)
         for batch in batches:
-            decoded = [encoding.decode_bytes(np.frombuffer(x or b"", np.uint32).tolist()) for x in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(decoded, pa.binary())], [key, "ids", "decoded"])
+            # Few texts at a time: ids and decoded bytes exist only for these.
+            for first in range(0, batch.num_rows, DECODED_ROWS):
+                part = batch.slice(first, DECODED_ROWS)
+                decoded = [encoding.decode_bytes(np.frombuffer(x.as_buffer(), np.uint32).tolist()) if x.is_valid else b"" for x in part.column(1)]
+                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(decoded, pa.binary())], [key, "ids", "decoded"])
 
     return rows.mapInArrow(run, rows.withColumn("decoded", F.lit(b"")).schema)
