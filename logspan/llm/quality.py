@@ -8,6 +8,10 @@ hashed words then learns these probabilities from a bounded sample and scores
 every document, so words that go with junk or abuse count even where no rule
 fires.
 
+The insult lists are English.  Where some documents have been judged by people,
+a second model learns abuse from them, in whatever language they are written.
+Word stems count as words too, so one judged document teaches about all forms.
+
 Defined results: NULL and empty texts are junk; repeated rows are scored each;
 other columns are ignored; an empty table gives an empty table.
 """
@@ -19,15 +23,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .units import LOWER, SPACE, Texts, piece_hashes, text_slices, words_of
+from .units import LOWER, SPACE, Texts, Words, piece_hashes, text_slices, words_of
 
 #: Documents that the linear model learns from, at most, and the hashed words
 #: that one of them may add.  All other steps use every document.
 SAMPLE_DOCUMENTS = 20_000
 SAMPLE_WORDS = 2_000
+#: Judged documents used, at most.
+JUDGED_DOCUMENTS = 10_000
 
 BUCKETS = 1 << 18
 ABSTAIN = 2
+#: Leading bytes that make up the stem of a longer word.
+STEM_BYTES = 6
+#: Deviations from chance from which a feature takes part in a model.
+ASSOCIATION = 4.0
 
 #: Common insults, in three groups that vote apart.
 INSULTS = (
@@ -63,6 +73,17 @@ RULES = (
 )
 
 
+def _stems(data: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Text and bucket of each stem, with a second bucket for those that occur again."""
+    long = words.ends - words.starts > STEM_BYTES
+    starts = words.starts[long]
+    hashes = piece_hashes(LOWER[data], starts, starts + STEM_BYTES)
+    found, times = np.unique(words.text[long] * BUCKETS + (hashes >> np.uint64(46)).astype(np.int64), return_counts=True)
+    again = found[times > 1]
+    text = np.concatenate([found, again]) // BUCKETS
+    return text, np.concatenate([found % BUCKETS, again % BUCKETS ^ (BUCKETS // 3)])
+
+
 class Signals:
     """Shares that the rules judge, the votes, and the hashed words of a slice."""
 
@@ -84,6 +105,7 @@ class Signals:
         pairs = np.sort(found.text * BUCKETS + bucket)
         pairs = pairs[np.diff(pairs, prepend=-1) > 0]
         self.text, self.bucket = pairs // BUCKETS, pairs % BUCKETS
+        self.stem_text, self.stem_bucket = _stems(data, found)
         visible = np.maximum(count(~SPACE[data]), 1)
         self.shares = np.stack(
             [
@@ -103,13 +125,13 @@ class Signals:
         self.abuse = np.stack([count_words(np.isin(found.hashes, group)) > 0 for group in _INSULTS], axis=1).astype(np.int64)
 
     def features(self) -> tuple[np.ndarray, np.ndarray]:
-        """Text and number of each feature: hashed words, and each share by its level."""
+        """Text and number of each feature: hashed words and stems, and each share by its level."""
         levels = np.searchsorted([0.01, 0.03, 0.1, 0.2, 0.4, 0.6, 0.8, 1.0, 2.0], self.shares)
         n, k = self.shares.shape
         shares = BUCKETS + np.arange(k) * 10 + levels
         size = BUCKETS + 10 * k + np.minimum(np.log2(self.n_words + 1).astype(np.int64), 19)
-        text = np.concatenate([self.text, np.repeat(np.arange(n), k), np.arange(n)])
-        return text, np.concatenate([self.bucket, shares.reshape(-1), size])
+        text = np.concatenate([self.text, self.stem_text, np.repeat(np.arange(n), k), np.arange(n)])
+        return text, np.concatenate([self.bucket, self.stem_bucket, shares.reshape(-1), size])
 
 
 FEATURES = BUCKETS + 10 * len(RULES) + 20
@@ -147,12 +169,27 @@ def label_model(votes: np.ndarray, counts: np.ndarray, rounds: int = 200) -> np.
     return bad
 
 
-def _fit(text: np.ndarray, feature: np.ndarray, target: np.ndarray, epochs: int = 8) -> np.ndarray:
-    """Logistic regression by adaptive gradient steps over small batches; the last weight is the constant."""
+def _associated(text: np.ndarray, feature: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Features whose documents are bad more or less often than chance allows."""
+    share = target.mean() if len(target) else 0.0
+    held = np.bincount(feature, minlength=FEATURES)
+    expected = held * share
+    spread = expected * (1 - share) * np.maximum(1 - held / max(1, len(target)), 0)
+    return np.abs(np.bincount(feature, target[text], FEATURES) - expected) > ASSOCIATION * np.sqrt(spread + 0.5)
+
+
+def _fit(text: np.ndarray, feature: np.ndarray, target: np.ndarray, epochs: int = 20) -> np.ndarray:
+    """Logistic regression by adaptive gradient steps over small batches; the last weight is the constant.
+
+    Only features that go with the target take part: the many words of a long
+    text that say nothing would drown the few that do.
+    """
+    told = _associated(text, feature, target)[feature]
+    text, feature = text[told], feature[told]
     weights, squares = np.zeros(FEATURES + 1), np.full(FEATURES + 1, 1e-3)
     bounds = np.searchsorted(text, np.arange(len(target) + 1))
     order = np.random.default_rng(7)
-    for _ in range(epochs):
+    for _ in range(epochs if len(target) else 0):
         for batch in np.array_split(order.permutation(len(target)), max(1, len(target) // 64)):
             at = np.concatenate([np.arange(bounds[i], bounds[i + 1]) for i in batch]) if len(batch) else batch
             row = np.repeat(np.arange(len(batch)), bounds[batch + 1] - bounds[batch])
@@ -161,9 +198,9 @@ def _fit(text: np.ndarray, feature: np.ndarray, target: np.ndarray, epochs: int
             used, place = np.unique(feature[at], return_inverse=True)
             slope = np.bincount(place, error[row], len(used)) / len(batch) + 1e-5 * weights[used]
             squares[used] += slope**2
-            weights[used] -= 0.1 * slope / np.sqrt(squares[used])
+            weights[used] -= 0.3 * slope / np.sqrt(squares[used])
             squares[-1] += error.mean() ** 2
-            weights[-1] -= 0.1 * error.mean() / np.sqrt(squares[-1])
+            weights[-1] -= 0.3 * error.mean() / np.sqrt(squares[-1])
     return weights
 
 
@@ -179,7 +216,7 @@ def _count_patterns(rows: DataFrame) -> DataFrame:
 
 
 def _sample(rows: DataFrame, share: float) -> DataFrame:
-    """Votes and features of a random part of the documents."""
+    """Votes and features of a random part of the documents, and of all judged ones."""
 
     def run(batches):
         for batch in batches:
@@ -190,38 +227,64 @@ def _sample(rows: DataFrame, share: float) -> DataFrame:
                 parts = np.split(feature[order], np.searchsorted(text[order], np.arange(1, texts.rows())))
                 # The last features of a text are its shares and size.
                 kept = [p if len(p) <= SAMPLE_WORDS else np.concatenate([p[:: -(-len(p) // SAMPLE_WORDS)], p[-len(RULES) - 1 :]]) for p in parts]
+                judged, drawn = (batch.column(i).slice(texts.first, texts.rows()) for i in (2, 3))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(_code(signals.junk)), pa.array(_code(signals.abuse)), pa.array([k.astype(np.int32).tobytes() for k in kept], pa.binary())],
-                    ["junk", "abuse", "features"],
+                    [
+                        pa.array(_code(signals.junk)), pa.array(_code(signals.abuse)),
+                        pa.array([k.astype(np.int32).tobytes() for k in kept], pa.binary()), judged, drawn,
+                    ],
+                    ["junk", "abuse", "features", "judged", "drawn"],
                 )
 
-    chosen = rows.where(F.shiftrightunsigned(F.xxhash64("key", F.lit(7)), 11) < int(share * (1 << 53)))
-    return chosen.mapInArrow(run, "junk long, abuse long, features binary").limit(SAMPLE_DOCUMENTS)
+    drawn = F.shiftrightunsigned(F.xxhash64("key", F.lit(7)), 11) < int(share * (1 << 53))
+    chosen = rows.select("key", "text", "judged", drawn.alias("drawn")).where(F.col("drawn") | F.col("judged").isNotNull())
+    found = chosen.mapInArrow(run, "junk long, abuse long, features binary, judged double, drawn boolean")
+    return found.limit(SAMPLE_DOCUMENTS + JUDGED_DOCUMENTS)
 
 
-def quality_model(docs: DataFrame, key: str = "doc_id", text: str = "text") -> np.ndarray:
-    """Weights against junk and against abuse, as two rows."""
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+def _with_judgements(docs: DataFrame, judged: DataFrame | None, key: str, text: str) -> DataFrame:
+    """``key``, ``text`` and ``judged``: 1 for abuse, 0 for none, NULL for most."""
+    if judged is None:
+        return docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.lit(None).cast("double").alias("judged"))
+    used = judged.where("doc_id IS NOT NULL AND abusive IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id").limit(JUDGED_DOCUMENTS)
+    used = used.groupBy(F.col("doc_id").alias("id")).agg(F.max(F.col("abusive").cast("double")).alias("judged"))
+    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col("doc_id").alias("id"))
+    return rows.join(F.broadcast(used), "id", "left").select("key", "text", "judged")
+
+
+def quality_model(docs: DataFrame, judged: DataFrame | None = None, key: str = "doc_id", text: str = "text") -> np.ndarray:
+    """Weights against junk, against abuse and, if given judgements, against what was judged abuse, as rows."""
+    rows = _with_judgements(docs, judged, key, text)
     # At most one row for each combination of votes, however large the corpus.
-    patterns = np.array([tuple(r) for r in _count_patterns(rows).collect()], np.int64).reshape(-1, 3)
+    patterns = np.array([tuple(r) for r in _count_patterns(rows.select("key", "text")).collect()], np.int64).reshape(-1, 3)
     sample = _sample(rows, min(1.0, SAMPLE_DOCUMENTS / max(1, patterns[:, 2].sum()))).toArrow()
     features = [np.frombuffer(x.as_buffer(), np.int32) for x in sample.column("features")]
-    text_of = np.repeat(np.arange(len(features)), [len(f) for f in features])
-    flat = np.concatenate(features or [np.zeros(0, np.int32)])
-    weights = []
+
+    def fit(chosen: np.ndarray, target: np.ndarray) -> np.ndarray:
+        own = [features[i] for i in np.flatnonzero(chosen)]
+        text_of = np.repeat(np.arange(len(own)), [len(f) for f in own])
+        return _fit(text_of, np.concatenate(own or [np.zeros(0, np.int32)]), target[chosen])
+
+    drawn, weights = sample.column("drawn").to_numpy().astype(bool), []
     for column, name, rules in ((0, "junk", len(RULES)), (1, "abuse", len(INSULTS))):
         codes, place = np.unique(patterns[:, column], return_inverse=True)
         bad = label_model(_votes(codes, rules), np.bincount(place, patterns[:, 2], len(codes)))
-        target = bad[np.searchsorted(codes, sample.column(name).to_numpy())] if len(codes) else np.zeros(0)
-        weights.append(_fit(text_of, flat, target))
+        weights.append(fit(drawn, bad[np.searchsorted(codes, sample.column(name).to_numpy())] if len(codes) else np.zeros(0)))
+    if judged is not None:
+        told = sample.column("judged").to_numpy().astype(float)
+        weights.append(fit(~np.isnan(told), told))
     return np.stack(weights)
 
 
-def score_quality(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def score_quality(docs: DataFrame, judged: DataFrame | None = None, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Score every document: the key, ``junk`` and ``abuse`` (probabilities) and
-    ``kept``, true where both are below one half."""
+    ``kept``, true where both are below one half.
+
+    ``judged`` has ``doc_id`` and ``abusive`` (1 or 0) of documents that people
+    have judged; those without a judgement may be missing or NULL.
+    """
     rows = docs.select(F.col(key), F.col(text).alias("text"))
-    model = docs.sparkSession.sparkContext.broadcast(quality_model(docs, key, text).astype(np.float32))
+    model = docs.sparkSession.sparkContext.broadcast(quality_model(docs, judged, key, text).astype(np.float32))
 
     def run(batches):
         weights = model.value
@@ -229,9 +292,10 @@ def score_quality(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
             for texts in text_slices(batch.column(1)):
                 signals = Signals(texts)
                 at, feature = signals.features()
-                junk, abuse = (
+                junk, *abuse = (
                     1 / (1 + np.exp(-np.clip(np.bincount(at, w[feature], texts.rows()) + w[-1], -50, 50))) for w in weights
                 )
+                abuse = np.max(abuse, axis=0)
                 kept = (junk < 0.5) & (abuse < 0.5) & (signals.n_words > 0)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(texts.first, texts.rows()), pa.array(junk), pa.array(abuse), pa.array(kept)],

@@ -1,7 +1,7 @@
 """Jobs of ``(spark, tables_dir)`` over the corpus tables of a folder.
 
 ``documents`` has doc_id, text, lang, source and n_chars; ``benchmark`` has
-item_id and text.  Vocabulary files are read from ``$TOKENIZER_DIR``.
+item_id and text; ``labels`` has doc_id and toxic for some documents.  Vocabulary files are read from ``$TOKENIZER_DIR``.
 """
 
 from __future__ import annotations
@@ -84,9 +84,14 @@ def token_id_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def judged_abuse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What people said about some of the documents."""
+    return table(spark, tables_dir, "labels").select("doc_id", F.col("toxic").alias("abusive"))
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probability that each document is junk or abusive, and whether it stays."""
-    return quality.score_quality(table(spark, tables_dir, "documents"))
+    return quality.score_quality(table(spark, tables_dir, "documents"), judged_abuse(spark, tables_dir))
 
 
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -229,6 +229,23 @@ def test_quality_agrees_with_held_out_labels(spark, data_root):
     assert np.mean(clean) > 0.99
 
 
+def test_judged_documents_teach_abuse_in_any_language(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
+    labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")
+    held_out = F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0
+    judged = labels.where(~held_out).select("doc_id", F.col("toxic").alias("abusive"))
+    rows = quality.score_quality(docs, judged).join(labels.where(held_out), "doc_id").join(docs.select("doc_id", "lang"), "doc_id")
+    caught = {r["lang"]: r["share"] for r in rows.where("toxic = 1").groupBy("lang").agg(F.avg((F.col("abuse") >= 0.5).cast("int")).alias("share")).collect()}
+    assert len(caught) == 4 and min(caught.values()) > 0.75
+    assert rows.where("toxic = 0 AND quality = 1").agg(F.avg(F.col("kept").cast("int"))).first()[0] > 0.985
+
+
+def test_no_judgements_change_nothing(spark):
+    texts = ["The " + ". The ".join(_prose(random.Random(i), 12) for _ in range(5)) + "." for i in range(8)]
+    none = spark.createDataFrame([], "doc_id long, abusive int")
+    assert all(r["kept"] for r in quality.score_quality(_docs(spark, texts), none).collect())
+
+
 def test_empty_tables_give_empty_tables(spark):
     docs = _docs(spark, ["x"]).limit(0)
     assert repeats.remove_repeats(docs).count() == 0
