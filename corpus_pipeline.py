@@ -21,7 +21,8 @@ from logspan.session import materialize
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier keeps."""
-    return keep_rows(docs, quality.score_quality(number_rows(docs), key="row").where("kept"))
+    scored = quality.score_quality(number_rows(docs), queries.judged_abuse(spark, tables_dir), key="row")
+    return keep_rows(docs, scored.where("kept"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
