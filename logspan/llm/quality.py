@@ -270,8 +270,8 @@ def quality_model(docs: DataFrame, judged: DataFrame | None = None, key: str = "
         codes, place = np.unique(patterns[:, column], return_inverse=True)
         bad = label_model(_votes(codes, rules), np.bincount(place, patterns[:, 2], len(codes)))
         weights.append(fit(drawn, bad[np.searchsorted(codes, sample.column(name).to_numpy())] if len(codes) else np.zeros(0)))
-    if judged is not None:
-        told = sample.column("judged").to_numpy().astype(float)
+    told = np.array(sample.column("judged").to_pylist(), float)
+    if not np.isnan(told).all():
         weights.append(fit(~np.isnan(told), told))
     return np.stack(weights)
 
