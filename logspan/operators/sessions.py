@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 BUCKET_SECONDS = 60
 
 
-def _bucketed(records: DataFrame, gap_seconds: int) -> DataFrame:
+def bucketed(records: DataFrame, gap_seconds: int) -> DataFrame:
     """Add ``_bucket``; no bucket is wider than the gap, so none holds two visits."""
     if gap_seconds < 0:
         raise ValueError("gap must not be negative")
@@ -34,13 +34,12 @@ def _bucketed(records: DataFrame, gap_seconds: int) -> DataFrame:
     return records.withColumn("_bucket", F.floor(F.unix_seconds("timestamp") / width))
 
 
-def session_buckets(records: DataFrame, gap_seconds: int = 1800) -> DataFrame:
-    """One row per (host, active minute) with the visit it belongs to.
+def mark_visits(buckets: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Add ``session_start``, the first instant of the visit a bucket belongs to.
 
-    Output: host, _bucket, session_start (first instant of the visit).
+    ``buckets`` has one row per host and ``_bucket``, with the first and last
+    instant of its requests in ``_first`` and ``_last``.
     """
-    buckets = _bucketed(records, gap_seconds).groupBy("host", "_bucket").agg(
-        F.min("timestamp").alias("_first"), F.max("timestamp").alias("_last"))
     per_host = Window.partitionBy("host").orderBy("_bucket")
     starts = buckets.withColumn("_prev_last", F.lag("_last").over(per_host)).withColumn(
         "_starts",
@@ -50,19 +49,23 @@ def session_buckets(records: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     return starts.withColumn(
         "session_start",
         F.max(F.when(F.col("_starts"), F.col("_first"))).over(running),
-    ).select("host", "_bucket", "session_start")
+    ).drop("_prev_last", "_starts")
 
 
 def host_sessions(records: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """One row per visit: host, session_start, session_end, requests, distinct_paths."""
-    sessions = session_buckets(records, gap_seconds)
-    tagged = _bucketed(records, gap_seconds).select("host", "_bucket", "timestamp", "path").join(
-        sessions, ["host", "_bucket"])
-    return tagged.groupBy("host", "session_start").agg(
-        F.max("timestamp").alias("session_end"),
-        F.count(F.lit(1)).alias("requests"),
-        F.count_distinct("path").alias("distinct_paths"),
-    ).select("host", "session_start", "session_end", "requests", "distinct_paths")
+    paths = bucketed(records, gap_seconds).groupBy("host", "_bucket", "path").agg(
+        F.min("timestamp").alias("_first"), F.max("timestamp").alias("_last"),
+        F.count(F.lit(1)).alias("_requests"))
+    buckets = paths.groupBy("host", "_bucket").agg(
+        F.min("_first").alias("_first"), F.max("_last").alias("_last"))
+    starts = mark_visits(buckets, gap_seconds).select("host", "_bucket", "session_start")
+    # Each path of a visit once, then the visits.
+    per_path = paths.join(starts, ["host", "_bucket"]).groupBy("host", "session_start", "path").agg(
+        F.max("_last").alias("_last"), F.sum("_requests").alias("_requests"))
+    return per_path.groupBy("host", "session_start").agg(
+        F.max("_last").alias("session_end"), F.sum("_requests").alias("requests"),
+        F.count(F.lit(1)).alias("distinct_paths"))
 
 
 HOST_SESSIONS_SQL = """
@@ -86,15 +89,14 @@ def daily_sessions(records: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     A visit belongs to the request_date of its first row (the smallest date
     among rows sharing its first instant).
     """
-    sessions = session_buckets(records, gap_seconds)
-    tagged = _bucketed(records, gap_seconds).select("host", "_bucket", "timestamp", "request_date").join(
-        sessions, ["host", "_bucket"])
-    visits = tagged.groupBy("host", "session_start").agg(
-        F.min(F.struct("timestamp", "request_date")).alias("_first"),
-        F.max("timestamp").alias("session_end"),
-        F.count(F.lit(1)).alias("requests"),
-    )
-    return visits.groupBy(F.col("_first.request_date").alias("request_date")).agg(
+    buckets = bucketed(records, gap_seconds).groupBy("host", "_bucket").agg(
+        F.min("timestamp").alias("_first"), F.max("timestamp").alias("_last"),
+        F.min(F.struct("timestamp", "request_date")).alias("_head"),
+        F.count(F.lit(1)).alias("_requests"))
+    visits = mark_visits(buckets, gap_seconds).groupBy("host", "session_start").agg(
+        F.min("_head").alias("_head"), F.max("_last").alias("session_end"),
+        F.sum("_requests").alias("requests"))
+    return visits.groupBy(F.col("_head.request_date").alias("request_date")).agg(
         F.count(F.lit(1)).alias("sessions"),
         F.avg("requests").alias("avg_requests"),
         F.avg(F.unix_seconds("session_end") - F.unix_seconds("session_start"))
@@ -128,7 +130,7 @@ def path_transitions(records: DataFrame, gap_seconds: int = 1800,
     Rows of one host are ordered by (timestamp, path); each consecutive pair
     with different paths at most ``gap_seconds`` apart adds 1 to its edge.
     """
-    rows = _bucketed(records.filter(F.col("method") == method), gap_seconds).select(
+    rows = bucketed(records.filter(F.col("method") == method), gap_seconds).select(
         "host", "_bucket", "timestamp", "path")
     in_bucket = Window.partitionBy("host", "_bucket").orderBy("timestamp", "path")
     inner = rows.select(

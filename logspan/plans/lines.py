@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logspan.operators import delivery, export, parse, report
+from logspan.operators import delivery, export, gaps, malformed, parse, report
 from logspan.schema import RECORD_COLUMNS
 from logspan.session import materialize, work_path
 from logspan.sources import sinks
@@ -145,3 +145,16 @@ def clean_access_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_file_report(spark: SparkSession, tables_dir: str, limit_seconds: int = 3600) -> DataFrame:
     return delivery.late_file_report(
         read_access_lines(spark, tables_dir), read_log_files(spark, tables_dir), limit_seconds)
+
+
+def missing_file_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return gaps.missing_file_lines(read_access_lines(spark, tables_dir))
+
+
+def server_silences(spark: SparkSession, tables_dir: str, gap_seconds: int = 3600) -> DataFrame:
+    return gaps.server_silences(
+        read_access_lines(spark, tables_dir), read_legacy_lines(spark, tables_dir), gap_seconds)
+
+
+def malformed_line_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return malformed.malformed_line_reasons(read_access_lines(spark, tables_dir))

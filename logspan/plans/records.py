@@ -12,11 +12,13 @@ from logspan.operators import (
     approx,
     behavior,
     graph,
+    hosts,
     ranking,
     sessions,
     sizes,
     timeseries,
     traffic,
+    visits,
 )
 from logspan.sources.tables import read_access_records
 
@@ -212,3 +214,19 @@ def weekday_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def path_prefix_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.path_prefix_traffic(_records(spark, tables_dir))
+
+
+def entry_exit_paths(spark: SparkSession, tables_dir: str, gap_seconds: int = 1800) -> DataFrame:
+    return visits.entry_exit_paths(_records(spark, tables_dir), gap_seconds)
+
+
+def peak_concurrent_visits(spark: SparkSession, tables_dir: str, gap_seconds: int = 1800) -> DataFrame:
+    return visits.peak_concurrent_visits(_records(spark, tables_dir), gap_seconds)
+
+
+def weekly_host_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hosts.weekly_host_retention(_records(spark, tables_dir))
+
+
+def bot_paths(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    return behavior.bot_paths(_records(spark, tables_dir), n)

@@ -114,8 +114,9 @@ class ExactlyOnceWriter:
             _write_batch(stored.repartitionByRange("bucket", "log_file", "line_no"), lines_path,
                          ["bucket", "batch_id"])
             for name, fn in self.deltas.items():
-                _write_batch(fn(kinds.drop("bucket")).withColumn("batch_id", F.lit(batch_id)),
-                             os.path.join(self.table(DELTAS), name), ["gid", "batch_id"])
+                delta = fn(kinds.drop("bucket")).withColumn("batch_id", F.lit(batch_id))
+                _write_batch(delta, os.path.join(self.table(DELTAS), name),
+                             [c for c in ("gid", "batch_id") if c in delta.columns])
         finally:
             kinds.unpersist()
 

@@ -21,12 +21,16 @@ request instant: a visit is emitted once no line can extend it any more.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logspan.operators.ranking import check_positive, top_n
 from logspan.streaming.ingest import (
+    DELTAS,
     DeltaFn,
+    path_exists,
     read_delta_table,
     read_lines_table,
     read_quarantine_table,
@@ -54,7 +58,9 @@ FIGURE_SETS = {
     "minute_counts": "minute_start",
     "five_minute_counts": "five_start",
 }
-FIGURES = "figures"
+FIGURES, MALFORMED = "figures", "malformed"
+MALFORMED_SCHEMA = ("log_file string, malformed_lines bigint, "
+                    "first struct<line_no: bigint, value: string>, batch_id bigint")
 
 
 def _grouping_id(key: str) -> int:
@@ -105,9 +111,14 @@ def batch_figures(lateness_seconds: int = 600) -> DeltaFn:
     return delta
 
 
+def _malformed_by_file(kinds: DataFrame) -> DataFrame:
+    return kinds.filter("kind = 'malformed'").groupBy("log_file").agg(
+        F.count(F.lit(1)).alias("malformed_lines"), F.min(F.struct("line_no", "value")).alias("first"))
+
+
 def standard_deltas(lateness_seconds: int = 600) -> dict[str, DeltaFn]:
-    """The delta tables the stream jobs keep: one table of all figures."""
-    return {FIGURES: batch_figures(lateness_seconds)}
+    """The delta tables the stream jobs keep: all figures, and malformed lines by file."""
+    return {FIGURES: batch_figures(lateness_seconds), MALFORMED: _malformed_by_file}
 
 
 def _figure(spark: SparkSession, output: str, name: str, out_key: str | None = None,
@@ -159,6 +170,17 @@ def parse_quality_by_file(spark: SparkSession, output: str) -> DataFrame:
                    sums=("lines", "blank_lines", "valid_lines", "malformed_lines"))
 
 
+def quarantine_by_file(spark: SparkSession, output: str) -> DataFrame:
+    """Malformed lines of each file so far, with the first of them by number."""
+    path = os.path.join(output, DELTAS, MALFORMED)
+    deltas = (spark.read.schema(MALFORMED_SCHEMA).parquet(path) if path_exists(spark, path)
+              else spark.createDataFrame([], MALFORMED_SCHEMA))
+    return deltas.groupBy("log_file").agg(
+        F.sum("malformed_lines").alias("malformed_lines"), F.min("first").alias("first")
+    ).select("log_file", "malformed_lines", F.col("first.line_no").alias("first_line_no"),
+             F.col("first.value").alias("first_value"))
+
+
 def new_hosts(spark: SparkSession, output: str) -> DataFrame:
     return _figure(spark, output, "new_hosts", mins=("first_received_at", "first_request"))
 
@@ -266,6 +288,12 @@ SELECT log_file, count(*)::BIGINT AS lines,
 FROM p GROUP BY log_file
 """
 
+STREAM_QUARANTINE_BY_FILE_SQL = _first_parsed_sql() + """
+SELECT log_file, count(*)::BIGINT AS malformed_lines, min(line_no)::BIGINT AS first_line_no,
+       arg_min(value, line_no) AS first_value
+FROM p WHERE kind = 'malformed' GROUP BY log_file
+"""
+
 STREAM_NEW_HOSTS_SQL = _first_parsed_sql() + """
 SELECT host, min(received_at) AS first_received_at, min("timestamp") AS first_request
 FROM p WHERE kind = 'valid' GROUP BY host

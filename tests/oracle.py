@@ -24,6 +24,8 @@ def duck_rows(tables_dir: str, sql: str):
 
 
 def _norm(v):
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -36,8 +38,6 @@ def _norm(v):
         return ("map", tuple(sorted((_norm(k), _norm(x)) for k, x in v.items())))
     if isinstance(v, (list, tuple)):
         return ("seq", tuple(_norm(x) for x in v))
-    if hasattr(v, "asDict"):
-        return ("seq", tuple(_norm(x) for x in v))
     if v is None:
         return ("null",)
     return ("v", v)

@@ -98,6 +98,16 @@ def test_stream_restart_gives_same_tables(spark, scratch_dir):
     assert sum(minutes.values()) == 30
 
 
+def test_quarantine_counts_follow_the_stream(spark, scratch_dir):
+    rows = _arrivals()
+    landing, out = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "out")
+    rows.append(("s1/a.log", 7, T0 + dt.timedelta(minutes=40), "earlier number, later arrival"))
+    _stage(spark, rows[:6] + rows[7:], landing, 3)
+    jobs.run_ingest(line_stream(spark, landing), out, os.path.join(scratch_dir, "ck"))
+    assert _collect(jobs.quarantine_by_file(spark, out)) == [("s1/a.log", 2, 7, "earlier number, later arrival")]
+    assert jobs.quarantine_by_file(spark, os.path.join(scratch_dir, "none")).count() == 0
+
+
 def test_replayed_batch_changes_nothing(spark, scratch_dir):
     rows = _arrivals()
     df = spark.createDataFrame(rows, "log_file string, line_no long, received_at timestamp,"
