@@ -12,6 +12,13 @@ The insult lists are English.  Where some documents have been judged by people,
 a second model learns abuse from them, in whatever language they are written.
 Word stems count as words too, so one judged document teaches about all forms.
 
+The models learn from and score passages of at most ``PASSAGE_WORDS`` words, so
+a text's length does not add to its score.  All passages of a text take part in
+its verdict: it is as much junk as its passages are on average, and abusive if
+they are on average or if one of them stands out.  Among n clean passages the
+worst looks bad by chance n times as often as a single one, so its odds are
+divided by n.
+
 Defined results: NULL and empty texts are junk; repeated rows are scored each;
 other columns are ignored; an empty table gives an empty table.
 """
@@ -25,10 +32,12 @@ from pyspark.sql import functions as F
 
 from .units import LOWER, SPACE, Texts, Words, piece_hashes, text_slices, words_of
 
-#: Documents that the linear model learns from, at most, and the hashed words
-#: that one of them may add.  All other steps use every document.
+#: Words of a passage, at most; most documents are a single one.
+PASSAGE_WORDS = 500
+#: Documents that the linear model learns from, at most, and the passages that
+#: one of them may add.  All other steps use every passage of every document.
 SAMPLE_DOCUMENTS = 20_000
-SAMPLE_WORDS = 2_000
+SAMPLE_PASSAGES = 2
 #: Judged documents used, at most.
 JUDGED_DOCUMENTS = 10_000
 
@@ -73,8 +82,20 @@ RULES = (
 )
 
 
+def _passages(texts: Texts, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Offsets of consecutive passages that make up each text, their text and their place in it."""
+    held = np.bincount(words.text, minlength=texts.rows())
+    parts = np.maximum(-(-held // PASSAGE_WORDS), 1)
+    of = np.repeat(np.arange(texts.rows()), parts)
+    place = np.arange(len(of)) - (np.cumsum(parts) - parts)[of]
+    first_word = (np.cumsum(held) - held)[of] + place * held[of] // parts[of]
+    starts = texts.offsets[of]
+    starts[place > 0] = words.starts[first_word[place > 0]]
+    return np.append(starts, texts.offsets[-1]), of, place
+
+
 def _stems(data: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Text and bucket of each stem, with a second bucket for those that occur again."""
+    """Passage and bucket of each stem, with a second bucket for those that occur again."""
     long = words.ends - words.starts > STEM_BYTES
     starts = words.starts[long]
     hashes = piece_hashes(LOWER[data], starts, starts + STEM_BYTES)
@@ -85,11 +106,15 @@ def _stems(data: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Signals:
-    """Shares that the rules judge, the votes, and the hashed words of a slice."""
+    """Shares that the rules judge, the votes, and the hashed words of each passage of a slice.
+
+    ``of`` has the text of each passage and ``place`` its number in that text.
+    """
 
     def __init__(self, texts: Texts):
-        found, n = words_of(texts), texts.rows()
-        data, offsets = texts.data, texts.offsets
+        found, data = words_of(texts), texts.data
+        offsets, self.of, self.place = _passages(texts, found)
+        found, n = found._replace(text=np.searchsorted(offsets, found.starts, "right") - 1), len(self.of)
         self.n_words = np.bincount(found.text, minlength=n)
         words = np.maximum(self.n_words, 1)
 
@@ -125,7 +150,7 @@ class Signals:
         self.abuse = np.stack([count_words(np.isin(found.hashes, group)) > 0 for group in _INSULTS], axis=1).astype(np.int64)
 
     def features(self) -> tuple[np.ndarray, np.ndarray]:
-        """Text and number of each feature: hashed words and stems, and each share by its level."""
+        """Passage and number of each feature: hashed words and stems, and each share by its level."""
         levels = np.searchsorted([0.01, 0.03, 0.1, 0.2, 0.4, 0.6, 0.8, 1.0, 2.0], self.shares)
         n, k = self.shares.shape
         shares = BUCKETS + np.arange(k) * 10 + levels
@@ -146,9 +171,9 @@ def _votes(codes: np.ndarray, rules: int) -> np.ndarray:
 
 
 def label_model(votes: np.ndarray, counts: np.ndarray, rounds: int = 200) -> np.ndarray:
-    """Probability that documents with each pattern of votes are bad.
+    """Probability that passages with each pattern of votes are bad.
 
-    ``votes`` has a row for each pattern: 1 against the document, 0 for it, 2
+    ``votes`` has a row for each pattern: 1 against the passage, 0 for it, 2
     for none.  Rules are taken to err independently.  Weak prior counts keep
     the two classes in their roles when a class is empty.
     """
@@ -170,7 +195,7 @@ def label_model(votes: np.ndarray, counts: np.ndarray, rounds: int = 200) -> np.
 
 
 def _associated(text: np.ndarray, feature: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """Features whose documents are bad more or less often than chance allows."""
+    """Features whose passages are bad more or less often than chance allows."""
     share = target.mean() if len(target) else 0.0
     held = np.bincount(feature, minlength=FEATURES)
     expected = held * share
@@ -181,8 +206,8 @@ def _associated(text: np.ndarray, feature: np.ndarray, target: np.ndarray) -> np
 def _fit(text: np.ndarray, feature: np.ndarray, target: np.ndarray, epochs: int = 20) -> np.ndarray:
     """Logistic regression by adaptive gradient steps over small batches; the last weight is the constant.
 
-    Only features that go with the target take part: the many words of a long
-    text that say nothing would drown the few that do.
+    Only features that go with the target take part: the many words that say
+    nothing would drown the few that do.
     """
     told = _associated(text, feature, target)[feature]
     text, feature = text[told], feature[told]
@@ -216,22 +241,22 @@ def _count_patterns(rows: DataFrame) -> DataFrame:
 
 
 def _sample(rows: DataFrame, share: float) -> DataFrame:
-    """Votes and features of a random part of the documents, and of all judged ones."""
+    """Votes and features of passages of a random part of the documents, and of all judged ones."""
 
     def run(batches):
         for batch in batches:
             for texts in text_slices(batch.column(1)):
                 signals = Signals(texts)
-                text, feature = signals.features()
-                order = np.argsort(text, kind="stable")
-                parts = np.split(feature[order], np.searchsorted(text[order], np.arange(1, texts.rows())))
-                # The last features of a text are its shares and size.
-                kept = [p if len(p) <= SAMPLE_WORDS else np.concatenate([p[:: -(-len(p) // SAMPLE_WORDS)], p[-len(RULES) - 1 :]]) for p in parts]
-                judged, drawn = (batch.column(i).slice(texts.first, texts.rows()) for i in (2, 3))
+                at, feature = signals.features()
+                order = np.argsort(at, kind="stable")
+                parts = np.split(feature[order], np.searchsorted(at[order], np.arange(1, len(signals.of))))
+                # Passages at even distances stand for a long text.
+                chosen = np.flatnonzero(signals.place % -(-np.bincount(signals.of) // SAMPLE_PASSAGES)[signals.of] == 0)
+                judged, drawn = (batch.column(i).take(pa.array(texts.first + signals.of[chosen])) for i in (2, 3))
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(_code(signals.junk)), pa.array(_code(signals.abuse)),
-                        pa.array([k.astype(np.int32).tobytes() for k in kept], pa.binary()), judged, drawn,
+                        pa.array(_code(signals.junk[chosen])), pa.array(_code(signals.abuse[chosen])),
+                        pa.array([parts[i].astype(np.int32).tobytes() for i in chosen], pa.binary()), judged, drawn,
                     ],
                     ["junk", "abuse", "features", "judged", "drawn"],
                 )
@@ -239,7 +264,7 @@ def _sample(rows: DataFrame, share: float) -> DataFrame:
     drawn = F.shiftrightunsigned(F.xxhash64("key", F.lit(7)), 11) < int(share * (1 << 53))
     chosen = rows.select("key", "text", "judged", drawn.alias("drawn")).where(F.col("drawn") | F.col("judged").isNotNull())
     found = chosen.mapInArrow(run, "junk long, abuse long, features binary, judged double, drawn boolean")
-    return found.limit(SAMPLE_DOCUMENTS + JUDGED_DOCUMENTS)
+    return found.limit((SAMPLE_DOCUMENTS + JUDGED_DOCUMENTS) * SAMPLE_PASSAGES)
 
 
 def _with_judgements(docs: DataFrame, judged: DataFrame | None, key: str, text: str) -> DataFrame:
@@ -257,7 +282,7 @@ def quality_model(docs: DataFrame, judged: DataFrame | None = None, key: str = "
     rows = _with_judgements(docs, judged, key, text)
     # At most one row for each combination of votes, however large the corpus.
     patterns = np.array([tuple(r) for r in _count_patterns(rows.select("key", "text")).collect()], np.int64).reshape(-1, 3)
-    sample = _sample(rows, min(1.0, SAMPLE_DOCUMENTS / max(1, patterns[:, 2].sum()))).toArrow()
+    sample = _sample(rows, min(1.0, SAMPLE_DOCUMENTS / max(1, docs.count()))).toArrow()
     features = [np.frombuffer(x.as_buffer(), np.int32) for x in sample.column("features")]
 
     def fit(chosen: np.ndarray, target: np.ndarray) -> np.ndarray:
@@ -276,6 +301,18 @@ def quality_model(docs: DataFrame, judged: DataFrame | None = None, key: str = "
     return np.stack(weights)
 
 
+def _probability(margin: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(margin, -50, 50)))
+
+
+def _verdicts(of: np.ndarray, margins: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Probability of junk and of abuse of each text, from the log odds of all its passages."""
+    junk, *abuse = margins
+    n = np.bincount(of)
+    worst = [np.maximum(np.bincount(of, m) / n, np.maximum.reduceat(m, np.cumsum(n) - n) - np.log(n)) for m in abuse]
+    return np.bincount(of, _probability(junk)) / n, _probability(np.max(worst, axis=0))
+
+
 def score_quality(docs: DataFrame, judged: DataFrame | None = None, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Score every document: the key, ``junk`` and ``abuse`` (probabilities) and
     ``kept``, true where both are below one half.
@@ -292,11 +329,8 @@ def score_quality(docs: DataFrame, judged: DataFrame | None = None, key: str = "
             for texts in text_slices(batch.column(1)):
                 signals = Signals(texts)
                 at, feature = signals.features()
-                junk, *abuse = (
-                    1 / (1 + np.exp(-np.clip(np.bincount(at, w[feature], texts.rows()) + w[-1], -50, 50))) for w in weights
-                )
-                abuse = np.max(abuse, axis=0)
-                kept = (junk < 0.5) & (abuse < 0.5) & (signals.n_words > 0)
+                junk, abuse = _verdicts(signals.of, [np.bincount(at, w[feature], len(signals.of)) + w[-1] for w in weights])
+                kept = (junk < 0.5) & (abuse < 0.5) & (np.bincount(signals.of, signals.n_words) > 0)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(texts.first, texts.rows()), pa.array(junk), pa.array(abuse), pa.array(kept)],
                     [key, "junk", "abuse", "kept"],

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import hashlib
+import itertools
 import os
 import random
 import zlib
@@ -240,6 +241,36 @@ def test_judged_documents_teach_abuse_in_any_language(spark, data_root):
     assert rows.where("toxic = 0 AND quality = 1").agg(F.avg(F.col("kept").cast("int"))).first()[0] > 0.985
 
 
+def test_length_does_not_decide_about_quality(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet").select("doc_id", "text", "lang")
+    labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")
+    judged = labels.select("doc_id", F.col("toxic").alias("abusive"))
+    texts = collections.defaultdict(list)
+    for r in docs.join(labels, "doc_id").where("text IS NOT NULL").orderBy("doc_id").collect():
+        texts[r["lang"], r["quality"], r["toxic"]].append(r["text"])
+
+    def joined(parts, words):
+        """A made-up long text from short ones."""
+        out, n = [], 0
+        for part in itertools.cycle(parts):
+            if n >= words:
+                return "\n".join(out)
+            out.append(part)
+            n += len(part.split())
+
+    rng, long = random.Random(5), []
+    for lang in ("en", "de", "fr", "es"):
+        clean, toxic = texts[lang, 1, 0], texts[lang, 1, 1]
+        for words in (20_000, 20_000, 150_000):
+            long.append((joined(rng.sample(clean, len(clean)), words), lang, True))
+        long.append((joined(toxic, 20_000), lang, False))
+    # One abusive part in a long clean text counts too.
+    long.append((joined(texts["en", 1, 0], 20_000) + "\n" + joined(texts["en", 1, 1], 1000), "en", False))
+    added = spark.createDataFrame([(-1 - i, text, lang) for i, (text, lang, _) in enumerate(long)], docs.schema)
+    rows = _by_id(quality.score_quality(docs.union(added), judged).where("doc_id < 0"))
+    assert [rows[-1 - i]["kept"] for i in range(len(long))] == [kept for _, _, kept in long]
+
+
 def test_no_judgements_change_nothing(spark):
     texts = ["The " + ". The ".join(_prose(random.Random(i), 12) for _ in range(5)) + "." for i in range(8)]
     none = spark.createDataFrame([], "doc_id long, abusive int")
