@@ -5,8 +5,8 @@ folder of the other tables, and decides about whole documents; the last one
 encodes what is left.  ``run`` saves every stage's result in the shared work
 folder before the next one reads it, so a stage never repeats earlier work.
 
-Rows are followed by their place in the stored input, not by ``doc_id``, so
-missing or repeated keys are no special case.  Extra columns pass through all
+Rows are followed by numbers that each stage saves with its input, not by
+``doc_id``, so missing or repeated keys are no special case.  Extra columns pass through all
 stages but the last.
 """
 
@@ -15,28 +15,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logspan.llm import byte_bpe, decontaminate, exact_dedup, quality, queries, simhash
-from logspan.llm.rows import drop_rows, keep_rows, number_rows
+from logspan.llm.rows import drop_rows, keep_rows, number_rows, store_numbered
 from logspan.session import materialize
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier keeps."""
+    docs = store_numbered(docs)
     scored = quality.score_quality(number_rows(docs), queries.judged_abuse(spark, tables_dir), key="row")
     return keep_rows(docs, scored.where("kept"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group with equal texts."""
+    docs = store_numbered(docs)
     return keep_rows(docs, exact_dedup.exact_groups(docs).where("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near copies."""
+    docs = store_numbered(docs)
     return keep_rows(docs, simhash.near_duplicates(docs, words=3, distance=3).where("kept"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
+    docs = store_numbered(docs)
     return drop_rows(docs, decontaminate.find_leaks(number_rows(docs), queries.benchmark_items(spark, tables_dir), key="row"))
 
 

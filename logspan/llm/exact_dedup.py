@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .rows import number_rows
+from .rows import number_rows, store_numbered
 
 
 def normalised(text: Column) -> Column:
@@ -26,7 +26,7 @@ def normalised(text: Column) -> Column:
 def exact_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The group of every row: ``row``, the key, ``keep_id``, ``group_size``,
     ``kept`` and ``text_sha256``."""
-    texts = number_rows(docs).select("row", F.col(key).alias("key"), normalised(F.col(text)).alias("text"))
+    texts = number_rows(store_numbered(docs)).select("row", F.col(key).alias("key"), normalised(F.col(text)).alias("text"))
     texts = texts.select("row", "key", "text", F.unhex(F.md5("text")).alias("hash"))
     first = F.min(F.struct(F.col("key").isNull(), "key", "row"))
     groups = texts.groupBy("hash", "text").agg(first.alias("first"), F.count("*").alias("group_size"))

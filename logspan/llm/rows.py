@@ -5,30 +5,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_MARK = "_row_number_"
+from logspan.session import materialize
+
+_NUMBER = "_row_number_"
+
+
+def store_numbered(docs: DataFrame) -> DataFrame:
+    """Save ``docs`` with a number for each row, unless it has such numbers.
+
+    Keys may be missing or repeated; the numbers are neither.  They are saved
+    because Spark would number the same files differently when executors have
+    come or gone in between.
+    """
+    if _NUMBER in docs.columns:
+        return docs
+    return materialize(docs.withColumn(_NUMBER, F.monotonically_increasing_id()), "numbered-rows")
 
 
 def number_rows(docs: DataFrame) -> DataFrame:
-    """Add ``row``, a number for each row in the order in which Spark reads them.
+    """Add ``row``, the saved number of each row.  A column of the same name is replaced.
 
-    Keys may be missing or repeated; the place of a row in its files is
-    neither.  The numbers repeat when the same files are read again, so two
-    branches of one query agree on them; ``docs`` must therefore be a stored
-    table, not the result of a shuffle.  A column of the same name is replaced.
+    Rows without saved numbers get new ones, in the order in which Spark reads
+    them; these hold for a single read only.
     """
-    return docs.withColumn("row", F.monotonically_increasing_id())
+    return docs.withColumn("row", F.col(_NUMBER) if _NUMBER in docs.columns else F.monotonically_increasing_id())
 
 
 def _beside(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
-    numbered = docs.withColumn(_MARK, F.monotonically_increasing_id())
-    return numbered.join(rows.select(F.col("row").alias(_MARK)), _MARK, how).select(*docs.columns)
+    return docs.join(rows.select(F.col("row").alias(_NUMBER)), _NUMBER, how).drop(_NUMBER)
 
 
 def keep_rows(docs: DataFrame, rows: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose number is in ``rows``, with their own columns only."""
+    """The rows of ``docs``, from ``store_numbered``, whose number is in ``rows``, without the numbers."""
     return _beside(docs, rows, "left_semi")
 
 
 def drop_rows(docs: DataFrame, rows: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose number is not in ``rows``."""
+    """The rows of ``docs``, from ``store_numbered``, whose number is not in ``rows``, without the numbers."""
     return _beside(docs, rows, "left_anti")

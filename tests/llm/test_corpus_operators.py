@@ -288,6 +288,24 @@ def test_empty_tables_give_empty_tables(spark):
     assert token_counts.count_tokens(docs, vocab.tokenizer_path("piece_bpe_32k.model")).count() == 0
 
 
+def test_decisions_stay_with_their_rows_when_files_are_split_anew(spark, data_root, scratch_dir):
+    import corpus_pipeline
+
+    rng = random.Random(12)
+    texts = [_prose(rng, 200) for _ in range(12)]
+    path = os.path.join(scratch_dir, "docs")
+    spark.createDataFrame([(i, texts[i % 12]) for i in range(24)], "doc_id long, text string").repartition(8).write.parquet(path)
+    docs = spark.read.parquet(path)
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    kept = corpus_pipeline.drop_near_copies(spark, docs, f"{data_root}/sf0.001")
+    try:
+        spark.conf.set(setting, "600")
+        assert sorted(r["doc_id"] for r in kept.collect()) == list(range(12))
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_pipeline_stages_keep_clean_rows_and_their_columns(spark, data_root, scratch_dir):
     import corpus_pipeline
 
