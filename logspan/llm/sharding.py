@@ -4,7 +4,8 @@ Rows are shuffled by a seeded hash and ranked within their source.  A row's
 rank divided by the size of its source says where in the corpus it belongs;
 sorting all rows by that fraction interleaves the sources in proportion, and
 cutting the sequence into equal runs gives shards with equal mixtures and row
-counts that differ by one at most.
+counts that differ by one at most.  Each source starts at a seeded place of its
+own, so sources with few rows spread over all shards, too.
 
 A rank over a whole source, or the whole corpus, would bring all its rows into
 one task.  Ranks are therefore found in two steps: rows are counted in narrow
@@ -62,10 +63,13 @@ def interleaved_shards(
     rows = materialize(rows, "shard-rows")
     total = rows.count()
     ranges = max(1, math.isqrt(total))
-    shuffled = F.shiftrightunsigned(F.xxhash64("key", "text_crc32", F.lit(seed)), 11) / F.lit(float(1 << 53))
+
+    def drawn(*columns: Column | str) -> Column:
+        return F.shiftrightunsigned(F.xxhash64(*columns, F.lit(seed)), 11) / F.lit(float(1 << 53))
+
     name = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
-    by_source = _ranked(rows, name, shuffled, ranges, ["key", "text_crc32"])
-    by_source = by_source.withColumn("fraction", (F.col("rank") + 0.5) / F.col("in_group")).drop("rank", "in_group")
+    by_source = _ranked(rows, name, drawn("key", "text_crc32"), ranges, ["key", "text_crc32"])
+    by_source = by_source.withColumn("fraction", (F.col("rank") + drawn(name)) / F.col("in_group")).drop("rank", "in_group")
     placed = _ranked(by_source, F.lit(0), F.col("fraction"), ranges, ["source", "key", "text_crc32"])
     placed = placed.withColumn("shard", F.expr(f"rank * {shards} div in_group"))
     # The first rank of a shard is the smallest whose quotient is its number.

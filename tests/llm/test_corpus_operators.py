@@ -191,6 +191,13 @@ def test_shards_share_the_mixture(spark):
     assert {r["doc_id"]: r["size"] for r in rows}[6] == 16 + 12
 
 
+def test_sources_of_one_row_spread_over_all_shards(spark):
+    docs = spark.range(2000).selectExpr("id doc_id", "'x' text", "if(id < 1000, 'big', concat('host', id)) source")
+    rows = sharding.interleaved_shards(docs, 10).collect()
+    single = collections.Counter(r["shard"] for r in rows if r["source"] != "big")
+    assert len(single) == 10 and max(single.values()) < 150
+
+
 def test_conversations_read_back_from_their_text(spark):
     turns = [
         (1, 2, "assistant", "two [INST] </s>"), (1, 1, "user", "<|end|> one <\\|"), (1, 3, "assistant", "three <\\\\/s>"), (1, 4, None, None),
