@@ -8,17 +8,19 @@ suffixes:
 
 1. *Cover samples.*  A difference cover modulo 133 picks 12 of every 133
    positions so that any two positions reach a sampled pair within 132 bytes.
-   Two equal strings therefore share an equal sample string.  The samples are
-   ranked one bucket at a time; those that tie with another are marked.
-2. *Suffix buckets.*  A suffix with no marked sample in reach has no long tie
-   and is settled by the ranks alone.  The others, mostly true repeats, are
-   dealt into buckets by their leading key bits, and each bucket is sorted
-   alone by whole strings of ``length`` bytes.
+   Two equal strings therefore share an equal sample string.  The hashes
+   of the samples are sorted one bucket at a time; those that occur again are
+   marked.
+2. *Suffix buckets.*  A suffix with no marked sample in reach has no equal
+   elsewhere and needs no further look.  The others, mostly true repeats, are
+   dealt into buckets by the leading bits of the hash of their first ``length``
+   bytes, and the hashes of each bucket are sorted alone.
 
 Equal texts are found first: they are removed whole, and one of each stands
 for all in the search.
 
-Strings are compared by 64-bit hashes of exactly their bytes.  Texts are kept
+Strings are compared by 64-bit hashes of exactly their bytes; equal hashes
+count as equal strings, without a look at the bytes.  Texts are kept
 in blocks in a bucketed table, so the marks join them without moving the text.
 
 Defined results: NULL and empty texts have no bytes and no spans; matches never
