@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from logspan.session import work_path
 
-from . import byte_bpe, decontaminate, exact_dedup, quality, repeats, sharding, simhash, token_counts, token_files
+from . import byte_bpe, decontaminate, exact_dedup, quality, repeats, sharding, simhash, token_counts, token_files, warc
 from .vocab import tokenizer_path
 
 
@@ -97,3 +97,12 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash fingerprint of each document and the group of near copies it belongs to."""
     return simhash.near_duplicates(table(spark, tables_dir, "documents")).drop("row")
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages as web archives and list the captures read back from them, by URL and time."""
+    path = work_path(spark, "web-archive")
+    warc.write_archive(table(spark, tables_dir, "pages"), path)
+    return warc.capture_history(warc.read_archive(spark, path)).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at", "intact"
+    )
