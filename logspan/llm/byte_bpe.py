@@ -80,37 +80,48 @@ def _pieces(ranks: bytes) -> PieceIds:
     return PieceIds(lambda pieces: [array("I", _encode_piece(encoding, p)).tobytes() for p in pieces])
 
 
+def _encoded(batches, ranks: bytes, key: str):
+    ids_of = _pieces(ranks)
+    for batch in batches:
+        for texts in text_slices(batch.column(1)):
+            starts = safe_starts(texts)
+            ids, offsets = ids_of(texts.data, starts)
+            ends = offsets[np.searchsorted(starts, texts.offsets)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).slice(texts.first, texts.rows()), binary_column(ids, ends * 4)], [key, "ids"]
+            )
+
+
+def _decoded(batches, ranks: bytes, key: str):
+    encoding = byte_encoding(ranks, PATTERN)
+    for batch in batches:
+        # Few texts at a time: ids and decoded bytes exist only for these.
+        for first in range(0, batch.num_rows, DECODED_ROWS):
+            part = batch.slice(first, DECODED_ROWS)
+            decoded = [encoding.decode_bytes(np.frombuffer(x.as_buffer(), np.uint32).tolist()) if x.is_valid else b"" for x in part.column(1)]
+            yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(decoded, pa.binary())], [key, "ids", "decoded"])
+
+
 def encode(docs: DataFrame, rank_file: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Encode every text: the key, and ``ids`` as 32-bit little-endian binary."""
     rows = docs.select(F.col(key), F.col(text).alias("text"))
     ranks: Broadcast = share_file(docs.sparkSession, rank_file)
-
-    def run(batches):
-        ids_of = _pieces(ranks.value)
-        for batch in batches:
-            for texts in text_slices(batch.column(1)):
-                starts = safe_starts(texts)
-                ids, offsets = ids_of(texts.data, starts)
-                ends = offsets[np.searchsorted(starts, texts.offsets)]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(texts.first, texts.rows()), binary_column(ids, ends * 4)], [key, "ids"]
-                )
-
-    return rows.mapInArrow(run, rows.select(key, F.lit(b"").alias("ids")).schema)
+    return rows.mapInArrow(lambda batches: _encoded(batches, ranks.value, key), rows.select(key, F.lit(b"").alias("ids")).schema)
 
 
 def decode(encoded: DataFrame, rank_file: str, key: str = "doc_id") -> DataFrame:
     """Add ``decoded``: the bytes of the ids, which need not be valid UTF-8 for parts of a text."""
     rows = encoded.select(key, "ids")
     ranks = share_file(encoded.sparkSession, rank_file)
+    return rows.mapInArrow(lambda batches: _decoded(batches, ranks.value, key), rows.withColumn("decoded", F.lit(b"")).schema)
+
 
-    def run(batches):
-        encoding = byte_encoding(ranks.value, PATTERN)
-        for batch in batches:
-            # Few texts at a time: ids and decoded bytes exist only for these.
-            for first in range(0, batch.num_rows, DECODED_ROWS):
-                part = batch.slice(first, DECODED_ROWS)
-                decoded = [encoding.decode_bytes(np.frombuffer(x.as_buffer(), np.uint32).tolist()) if x.is_valid else b"" for x in part.column(1)]
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(decoded, pa.binary())], [key, "ids", "decoded"])
+def encode_and_decode(docs: DataFrame, rank_file: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Encode every text and decode its ids: the key, ``ids`` and ``decoded``.
 
-    return rows.mapInArrow(run, rows.withColumn("decoded", F.lit(b"")).schema)
+    Both steps share a Python process and its vocabulary.
+    """
+    rows = docs.select(F.col(key), F.col(text).alias("text"))
+    ranks = share_file(docs.sparkSession, rank_file)
+    schema = rows.select(key, F.lit(b"").alias("ids"), F.lit(b"").alias("decoded")).schema
+    return rows.mapInArrow(lambda batches: _decoded(_encoded(batches, ranks.value, key), ranks.value, key), schema)

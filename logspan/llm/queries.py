@@ -57,8 +57,7 @@ def byte_bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def round_trip_digests(docs: DataFrame) -> DataFrame:
     ranks = tokenizer_path("byte_bpe_multi_50k.tiktoken")
-    decoded = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks)
-    return decoded.select(
+    return byte_bpe.encode_and_decode(docs, ranks).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

@@ -19,6 +19,8 @@ import pyarrow.compute as pc
 
 #: Bytes of text handled at once; a longer document forms a slice of its own.
 SLICE_BYTES = 4 << 20
+#: Memory that a remembered piece takes besides its bytes and ids.
+ENTRY_BYTES = 170
 #: Bytes covered by one table of powers; longer pieces are hashed one by one.
 SPAN = 1 << 19
 
@@ -124,6 +126,24 @@ def distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return classes, order[fresh]
 
 
+def alike(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, examples: np.ndarray) -> bool:
+    """Whether each piece has the same bytes as the piece whose number ``examples`` gives."""
+    lengths, i, n = ends - starts, 0, len(starts)
+    if not np.array_equal(lengths, lengths[examples]):
+        return False
+    while i < n:
+        j = max(i + 1, int(np.searchsorted(ends, starts[i] + SPAN, "right")))
+        first, last, twin = starts[i], ends[j - 1], starts[examples[i:j]]
+        if j == i + 1:
+            other = data[twin[0] : twin[0] + lengths[i]]
+        else:
+            other = data[np.arange(first, last) + np.repeat(twin - starts[i:j], lengths[i:j])]
+        if not np.array_equal(data[first:last], other):
+            return False
+        i = j
+    return True
+
+
 def gather(flat: np.ndarray, offsets: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Concatenate the runs ``flat[offsets[k]:offsets[k+1]]`` for k in ``which``.
 
@@ -147,12 +167,12 @@ class PieceIds:
     """Token ids of pieces, encoded once for each distinct piece.
 
     ``encode`` turns new pieces (UTF-8 bytes) into little-endian unsigned
-    32-bit id strings.  Pieces used since the memory last held ``limit``
-    entries stay known; older ones are forgotten, which bounds the memory.
+    32-bit id strings.  Pieces used since the memory last held ``limit`` bytes
+    stay known; older ones are forgotten, which bounds the memory.
     """
 
-    def __init__(self, encode, limit: int = 250_000):
-        self._encode, self._limit = encode, limit
+    def __init__(self, encode, limit: int = 32 << 20):
+        self._encode, self._limit, self._bytes = encode, limit, 0
         self._known: dict[bytes, bytes] = {}
         self._older: dict[bytes, bytes] = {}
 
@@ -161,14 +181,21 @@ class PieceIds:
         ends = np.append(starts[1:], len(data))
         classes, examples = distinct(piece_hashes(data, starts, ends))
         raw = data.tobytes()
-        pieces = [raw[a:b] for a, b in zip(starts[examples].tolist(), ends[examples].tolist())]
-        if len(self._known) > self._limit:
-            self._known, self._older = {}, self._known
+        if alike(data, starts, ends, examples[classes]):
+            pieces = [raw[a:b] for a, b in zip(starts[examples].tolist(), ends[examples].tolist())]
+        else:
+            # Different pieces share a hash; tell them apart by their bytes.
+            numbers: dict[bytes, int] = {}
+            classes = np.array([numbers.setdefault(raw[a:b], len(numbers)) for a, b in zip(starts.tolist(), ends.tolist())])
+            pieces = list(numbers)
+        if self._bytes > self._limit:
+            self._known, self._older, self._bytes = {}, self._known, 0
         known, older = self._known, self._older
         fresh = [p for p in pieces if p not in known]
         known.update((p, older[p]) for p in fresh if p in older)
-        if fresh := [p for p in fresh if p not in older]:
-            known.update(zip(fresh, self._encode(fresh)))
+        if new := [p for p in fresh if p not in older]:
+            known.update(zip(new, self._encode(new)))
+        self._bytes += sum(len(p) + len(known[p]) + ENTRY_BYTES for p in fresh)
         ids = [known[p] for p in pieces]
         offsets = np.concatenate([[0], np.cumsum([len(x) >> 2 for x in ids])]).astype(np.int64)
         return gather(np.frombuffer(b"".join(ids), np.uint32), offsets, classes)
