@@ -46,8 +46,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def encode_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """``doc_id``, ``ids`` and ``decoded``: byte-level BPE ids and the text they stand for."""
-    ranks = queries.tokenizer_path("byte_bpe_multi_50k.tiktoken")
-    return byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks)
+    return byte_bpe.encode_and_decode(docs, queries.tokenizer_path("byte_bpe_multi_50k.tiktoken"))
 
 
 STAGES = [
