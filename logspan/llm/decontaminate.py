@@ -18,6 +18,7 @@ or benchmark gives an empty table.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -59,6 +60,29 @@ class Item(NamedTuple):
     answer_words: int
 
 
+class Benchmark(NamedTuple):
+    """What is known of all items together, however many indexes they fill:
+    their number, the mean and the greatest number of words, and in how many
+    items each word of one index occurs (words in ascending order)."""
+
+    items: int
+    mean_words: float
+    longest: int
+    words: np.ndarray
+    spread: np.ndarray
+
+
+def word_hashes(texts: pa.Array) -> list[np.ndarray]:
+    """The words of each text, in order."""
+    hashes = [np.zeros(0, np.uint64)] * len(texts)
+    for part in text_slices(texts):
+        found = words_of(part)
+        bounds = np.searchsorted(found.text, np.arange(part.rows() + 1))
+        for i, (a, b) in enumerate(zip(bounds, bounds[1:])):
+            hashes[part.first + i] = found.hashes[a:b]
+    return hashes
+
+
 class Index:
     """BM25 weights of the items' words, each divided by the item's threshold.
 
@@ -66,21 +90,15 @@ class Index:
     passage add up to 1.
     """
 
-    def __init__(self, rows: list[tuple[int, str, str]], share: float, words: int):
-        texts = [t for _, question, answer in rows for t in (question, answer)]
-        hashes = [np.zeros(0, np.uint64)] * len(texts)
-        for part in text_slices(pa.array(texts, pa.string())):
-            found = words_of(part)
-            bounds = np.searchsorted(found.text, np.arange(part.rows() + 1))
-            for i, (a, b) in enumerate(zip(bounds, bounds[1:])):
-                hashes[part.first + i] = found.hashes[a:b]
+    def __init__(self, rows: list[tuple[int, str, str]], whole_benchmark: Benchmark, share: float, words: int):
+        hashes = word_hashes(pa.array([t for _, question, answer in rows for t in (question, answer)], pa.string()))
         self.items = [
             Item(key, np.unique(shingles(q, words)), min(words, len(q)), np.unique(shingles(a, words)), min(words, len(a)))
             for (key, _, _), q, a in zip(rows, hashes[::2], hashes[1::2])
         ]
         whole = [np.concatenate([q, a]) for q, a in zip(hashes[::2], hashes[1::2])]
         lengths = np.array([len(w) for w in whole])
-        self.longest = int(max(1, lengths.max(initial=1)))
+        self.longest = max(1, whole_benchmark.longest)
         counted = [np.unique(w, return_counts=True) for w in whole]
         terms = np.concatenate([t for t, _ in counted] or [np.zeros(0, np.uint64)])
         times = np.concatenate([c for _, c in counted] or [np.zeros(0)])
@@ -88,8 +106,9 @@ class Index:
         order = np.lexsort((items, terms))
         terms, times, items = terms[order], times[order], items[order]
         self.terms, first, spread = np.unique(terms, return_index=True, return_counts=True)
-        rarity = np.log1p((len(rows) - spread + 0.5) / (spread + 0.5))
-        damping = K1 * (1 - B + B * lengths / max(1, lengths.mean() if len(rows) else 1))
+        everywhere = whole_benchmark.spread[np.searchsorted(whole_benchmark.words, self.terms)]
+        rarity = np.log1p((whole_benchmark.items - everywhere + 0.5) / (everywhere + 0.5))
+        damping = K1 * (1 - B + B * lengths / max(1, whole_benchmark.mean_words))
         weights = np.repeat(rarity, spread) * times * (K1 + 1) / (times + damping[items])
         weights /= share * np.maximum(np.bincount(items, weights, len(rows)), 1e-9)[items]
         self.postings, self.item, self.weight = np.append(first, len(terms)), items, weights
@@ -144,16 +163,39 @@ def find_leaks(
     ).schema
     items = items.select(F.col("item_id").cast("long"), F.coalesce("question", F.lit("")).alias("question"), F.coalesce("answer", F.lit("")).alias("answer"))
     size = items.agg(F.sum(F.octet_length("question") + F.octet_length("answer"))).first()[0] or 0
-    parts = max(1, math.ceil(size / INDEX_TEXT_BYTES))
     found = None
-    for part in range(parts):
-        own = items.where(F.pmod(F.xxhash64("item_id", "question"), F.lit(parts)) == part).collect()
-        index = docs.sparkSession.sparkContext.broadcast(Index([tuple(r) for r in own], share, words))
-        one = rows.mapInArrow(lambda batches, index=index: _search(batches, index.value, overlap, share, schema.names), schema)
+    for index in _indexes(items, max(1, math.ceil(size / INDEX_TEXT_BYTES)), share, words):
+        sent = docs.sparkSession.sparkContext.broadcast(index)
+        one = rows.mapInArrow(lambda batches, sent=sent: _search(batches, sent.value, overlap, share, schema.names), schema)
         found = one if found is None else found.union(one)
     return found
 
 
+def _indexes(items: DataFrame, parts: int, share: float, words: int) -> Iterator[Index]:
+    """The items in ``parts`` indexes that weigh words as a single one would."""
+    items = items.withColumn("part", F.pmod(F.xxhash64("item_id", "question"), F.lit(parts)).cast("int"))
+    counted = items.select("part", "question", "answer").mapInArrow(_count_words, "part int, n_words long, words array<long>")
+    n, mean, longest = counted.agg(F.count("*"), F.avg("n_words"), F.max("n_words")).first()
+    spread = counted.select("part", F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n"), F.collect_set("part").alias("parts"))
+    for part in range(parts):
+        # No more words than the part's own items hold.
+        own = spread.where(F.array_contains("parts", part)).select("word", "n").toArrow()
+        known = own.column("word").to_numpy().astype(np.int64).view(np.uint64)
+        order = np.argsort(known)
+        whole = Benchmark(n, mean or 0, longest or 0, known[order], own.column("n").to_numpy()[order])
+        yield Index([tuple(r) for r in items.where(F.col("part") == part).drop("part").collect()], whole, share, words)
+
+
+def _count_words(batches):
+    for batch in batches:
+        hashes = [word_hashes(batch.column(i)) for i in (1, 2)]
+        whole = [np.concatenate(parts) for parts in zip(*hashes)]
+        found = [np.unique(w).view(np.int64) for w in whole]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.array([len(w) for w in whole], pa.int64()), pa.array(found, pa.list_(pa.int64()))], ["part", "n_words", "words"]
+        )
+
+
 def _search(batches, index: Index, overlap: float, share: float, names: list[str]):
     for batch in batches:
         leaks: dict[tuple[int, int], tuple[float, float, float]] = {}

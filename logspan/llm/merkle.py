@@ -28,9 +28,6 @@ from logspan.session import materialize
 
 #: Nodes below one node.
 FAN = 8
-#: Levels that a block of leaves derives alone, and the leaves it holds.
-BLOCK_LEVELS = 4
-BLOCK = FAN**BLOCK_LEVELS
 
 _STEP = "struct<before: string, after: string>"
 _STEPS = pa.list_(pa.struct([("before", pa.string()), ("after", pa.string())]))
@@ -46,16 +43,17 @@ def leaf_digest(*fields: Column) -> Column:
     return F.sha2(F.concat(*(framed(f) for f in fields)), 256)
 
 
-def prove(rows: DataFrame, group: str = "lang", key: str = "doc_id", leaf: str = "leaf") -> DataFrame:
+def prove(rows: DataFrame, group: str = "lang", key: str = "doc_id", leaf: str = "leaf", block_levels: int = 4) -> DataFrame:
     """Add ``subroot``, ``root`` and ``path`` to every row.
 
     ``path`` leads from the leaf to the root: for every level the digests
-    ``before`` and ``after`` the row's own node, as text.
+    ``before`` and ``after`` the row's own node, as text.  A block has
+    8 ** ``block_levels`` leaves and is held by one task.
     """
     # Groups by name; NULL sorts before all names.
     named = rows.withColumn("_tree", F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit("")))
-    proofs, subroots = _prove_trees(named, [key, leaf], leaf)
-    tops, roots = _prove_trees(subroots.select("_tree", F.col("_node").alias("_subroot")), ["_name"], "_subroot", one_tree=True)
+    proofs, subroots = _prove_trees(named, [key, leaf], leaf, block_levels)
+    tops, roots = _prove_trees(subroots.select("_tree", F.col("_node").alias("_subroot")), ["_name"], "_subroot", block_levels, one_tree=True)
     tops = tops.select(F.col("_name").alias("_tree"), F.col("_subroot").alias("subroot"), F.col("_path").alias("_upper"))
     root = roots.select("_node").scalar()
     return proofs.join(tops, "_tree").select(
@@ -81,12 +79,12 @@ def verify(proofs: DataFrame, received: str) -> DataFrame:
     )
 
 
-def _prove_trees(rows: DataFrame, order: list[str], leaf: str, one_tree: bool = False) -> tuple[DataFrame, DataFrame]:
+def _prove_trees(rows: DataFrame, order: list[str], leaf: str, levels: int, one_tree: bool = False) -> tuple[DataFrame, DataFrame]:
     """Every row with its ``_path`` inside its tree, and the root ``_node`` of every tree."""
     if one_tree:
         rows = rows.select(F.lit("").alias("_tree"), F.col("_tree").alias("_name"), leaf)
-    placed = _place(rows, order)
-    nodes = _nodes_above_blocks(placed, leaf)
+    placed = _place(rows, order).withColumn("_block", F.floor(F.col("_at") / FAN**levels))
+    nodes = _nodes_above_blocks(placed, leaf, levels)
     roots = nodes.where(F.col("_level") == _height(F.col("_size"))).select("_tree", "_node")
     blocks = placed.groupBy("_tree", "_size", "_block").agg(F.min("_at").alias("first"), F.max("_at").alias("last"))
     wanted = blocks.mapInArrow(_wanted, "_tree string, _block long, _level int, _at long")
@@ -101,7 +99,7 @@ def _prove_trees(rows: DataFrame, order: list[str], leaf: str, one_tree: bool =
 
 
 def _place(rows: DataFrame, order: list[str]) -> DataFrame:
-    """Save the rows with their place ``_at`` in their tree, its ``_size`` and their ``_block``.
+    """Save the rows with their place ``_at`` in their tree and its ``_size``.
 
     Rows are sorted over many tasks; a small table of how many rows of each
     tree every task holds turns places within a task into places in the tree.
@@ -116,7 +114,7 @@ def _place(rows: DataFrame, order: list[str]) -> DataFrame:
     before = F.sum("_n").over(tree.orderBy("_part")) - F.col("_n")
     held = held.select("_tree", "_part", (before - F.col("_first")).alias("_shift"), F.sum("_n").over(tree).alias("_size"))
     rows = rows.join(held, ["_tree", "_part"]).withColumn("_at", F.col("_row") + F.col("_shift"))
-    return rows.withColumn("_block", F.floor(F.col("_at") / BLOCK)).drop("_row", "_part", "_shift")
+    return rows.drop("_row", "_part", "_shift")
 
 
 def _height(size: Column) -> Column:
@@ -124,18 +122,18 @@ def _height(size: Column) -> Column:
     return sum(((size > FAN**level).cast("int") for level in range(20)), F.lit(0))
 
 
-def _nodes_above_blocks(placed: DataFrame, leaf: str) -> DataFrame:
+def _nodes_above_blocks(placed: DataFrame, leaf: str, levels: int) -> DataFrame:
     """The root of every block of leaves and all nodes above: ``_tree``, ``_size``,
     ``_level``, ``_at`` and ``_node``.  Each pass shrinks the tree by the size of a block."""
     schema = "_tree string, _size long, _level int, _at long, _node string"
     lowest = placed.select("_tree", "_size", F.lit(0).alias("_level"), "_at", F.col(leaf).alias("_node"), "_block")
-    found = materialize(lowest.groupBy("_tree", "_block").applyInArrow(lambda t: _raise(t, only_top=True), schema), "block-roots")
-    largest, level = placed.agg(F.max("_size")).first()[0] or 0, BLOCK_LEVELS
+    found = materialize(lowest.groupBy("_tree", "_block").applyInArrow(lambda t: _raise(t, levels, only_top=True), schema), "block-roots")
+    largest, level = placed.agg(F.max("_size")).first()[0] or 0, levels
     top = found
     while FAN**level < largest:
-        top = top.where((F.col("_level") == level) & (_height(F.col("_size")) > level)).withColumn("_block", F.floor(F.col("_at") / BLOCK))
-        top = materialize(top.groupBy("_tree", "_block").applyInArrow(lambda t: _raise(t, only_top=False), schema), "upper-nodes")
-        found, level = found.union(top), level + BLOCK_LEVELS
+        top = top.where((F.col("_level") == level) & (_height(F.col("_size")) > level)).withColumn("_block", F.floor(F.col("_at") / FAN**levels))
+        top = materialize(top.groupBy("_tree", "_block").applyInArrow(lambda t: _raise(t, levels, only_top=False), schema), "upper-nodes")
+        found, level = found.union(top), level + levels
     return found
 
 
@@ -143,7 +141,7 @@ def _parents(nodes: list[str]) -> list[str]:
     return [hashlib.sha256("".join(nodes[i : i + FAN]).encode()).hexdigest() for i in range(0, len(nodes), FAN)]
 
 
-def _raise(block: pa.Table, only_top: bool) -> pa.Table:
+def _raise(block: pa.Table, levels: int, only_top: bool) -> pa.Table:
     """The nodes above a block of consecutive nodes, as far as they cover nothing else."""
     block = block.sort_by("_at")
     tree, size, level, at = (block.column(c)[0].as_py() for c in ("_tree", "_size", "_level", "_at"))
@@ -151,16 +149,16 @@ def _raise(block: pa.Table, only_top: bool) -> pa.Table:
     width = -(-size // FAN**level)
     if only_top and width == 1:
         rows.append((level, at, nodes[0]))
-    for up in range(1, BLOCK_LEVELS + 1):
+    for up in range(1, levels + 1):
         if width == 1:
             break
         nodes, width, at = _parents(nodes), -(-width // FAN), at // FAN
-        if not only_top or up == BLOCK_LEVELS or width == 1:
+        if not only_top or up == levels or width == 1:
             rows += [(level + up, at + i, node) for i, node in enumerate(nodes)]
-    levels, places, found = zip(*rows)
+    heights, places, found = zip(*rows)
     return pa.table(
         {
-            "_tree": pa.array([tree] * len(rows)), "_size": pa.array([size] * len(rows)), "_level": pa.array(levels, pa.int32()),
+            "_tree": pa.array([tree] * len(rows)), "_size": pa.array([size] * len(rows)), "_level": pa.array(heights, pa.int32()),
             "_at": pa.array(places, pa.int64()), "_node": pa.array(found),
         }
     )
