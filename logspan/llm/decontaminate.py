@@ -161,18 +161,31 @@ def find_leaks(
     schema = rows.select(
         key, *(F.lit(0).cast(t).alias(c) for c, t in (("item_id", "long"), ("score", "double"), ("question_overlap", "double"), ("answer_overlap", "double")))
     ).schema
-    items = items.select(F.col("item_id").cast("long"), F.coalesce("question", F.lit("")).alias("question"), F.coalesce("answer", F.lit("")).alias("answer"))
-    size = items.agg(F.sum(F.octet_length("question") + F.octet_length("answer"))).first()[0] or 0
     found = None
-    for index in _indexes(items, max(1, math.ceil(size / INDEX_TEXT_BYTES)), share, words):
+    for index in _indexes(items, share, words):
         sent = docs.sparkSession.sparkContext.broadcast(index)
         one = rows.mapInArrow(lambda batches, sent=sent: _search(batches, sent.value, overlap, share, schema.names), schema)
         found = one if found is None else found.union(one)
     return found
 
 
-def _indexes(items: DataFrame, parts: int, share: float, words: int) -> Iterator[Index]:
-    """The items in ``parts`` indexes that weigh words as a single one would."""
+def drop_leaks(docs: DataFrame, items: DataFrame, overlap: float = 0.8, share: float = 0.7, words: int = 5, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` in which ``find_leaks`` finds nothing, with all their columns.
+
+    Each text is judged where it is read, so no row is moved or stored.
+    """
+    column = docs.columns.index(text)
+    for index in _indexes(items, share, words):
+        sent = docs.sparkSession.sparkContext.broadcast(index)
+        docs = docs.mapInArrow(lambda batches, sent=sent: _without_leaks(batches, sent.value, overlap, column), docs.schema)
+    return docs
+
+
+def _indexes(items: DataFrame, share: float, words: int) -> Iterator[Index]:
+    """The items in as many indexes as their size asks for, which weigh words as a single one would."""
+    items = items.select(F.col("item_id").cast("long"), F.coalesce("question", F.lit("")).alias("question"), F.coalesce("answer", F.lit("")).alias("answer"))
+    size = items.agg(F.sum(F.octet_length("question") + F.octet_length("answer"))).first()[0] or 0
+    parts = max(1, math.ceil(size / INDEX_TEXT_BYTES))
     items = items.withColumn("part", F.pmod(F.xxhash64("item_id", "question"), F.lit(parts)).cast("int"))
     counted = items.select("part", "question", "answer").mapInArrow(_count_words, "part int, n_words long, words array<long>")
     n, mean, longest = counted.agg(F.count("*"), F.avg("n_words"), F.max("n_words")).first()
@@ -210,6 +223,15 @@ def _search(batches, index: Index, overlap: float, share: float, names: list[str
         )
 
 
+def _without_leaks(batches, index: Index, overlap: float, column: int):
+    for batch in batches:
+        clean = np.ones(batch.num_rows, bool)
+        for texts in text_slices(batch.column(column)) if len(index.terms) else ():
+            for text, _, _ in _leaks(texts, index, overlap):
+                clean[texts.first + text] = False
+        yield batch.filter(pa.array(clean))
+
+
 def _leaks(texts, index: Index, overlap: float):
     found = words_of(texts)
     first_word = np.searchsorted(found.text, np.arange(texts.rows() + 1))

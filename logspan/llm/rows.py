@@ -31,15 +31,6 @@ def number_rows(docs: DataFrame) -> DataFrame:
     return docs.withColumn("row", F.col(_NUMBER) if _NUMBER in docs.columns else F.monotonically_increasing_id())
 
 
-def _beside(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
-    return docs.join(rows.select(F.col("row").alias(_NUMBER)), _NUMBER, how).drop(_NUMBER)
-
-
 def keep_rows(docs: DataFrame, rows: DataFrame) -> DataFrame:
     """The rows of ``docs``, from ``store_numbered``, whose number is in ``rows``, without the numbers."""
-    return _beside(docs, rows, "left_semi")
-
-
-def drop_rows(docs: DataFrame, rows: DataFrame) -> DataFrame:
-    """The rows of ``docs``, from ``store_numbered``, whose number is not in ``rows``, without the numbers."""
-    return _beside(docs, rows, "left_anti")
+    return docs.join(rows.select(F.col("row").alias(_NUMBER)), _NUMBER, "left_semi").drop(_NUMBER)

@@ -67,13 +67,14 @@ def url_key(url: Column) -> Column:
 
 def write_archive(
     pages: DataFrame, path: str, captured_at: Column | None = None, key: str = "page_id", url: str = "url", payload: str = "html",
-    least_bytes: int = 0,
+    least_bytes: int = 0, compression: str = "gzip",
 ) -> None:
     """Write every row as a WARC record into files below ``path``.
 
     Of rows with equal payloads of ``least_bytes`` or more, the one with the
     smallest key holds the payload and the others refer to it.
-    ``captured_at`` is by default the time of writing.
+    ``captured_at`` is by default the time of writing.  Each file is compressed
+    as a whole; with ``compression="none"`` many tasks can read one file.
     """
     text = F.coalesce(F.col(payload), F.lit(""))
     rows = pages.select(
@@ -112,7 +113,7 @@ def write_archive(
         F.lit(_END),
         block,
     )
-    rows.select(record.alias("value")).write.option("lineSep", _END).text(path)
+    rows.select(record.alias("value")).write.text(path, compression=compression, lineSep=_END)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:

@@ -50,6 +50,17 @@ def _prose(rng, words, vocabulary=5000):
     return " ".join(f"w{rng.randrange(vocabulary)}" for _ in range(words))
 
 
+def test_words_with_equal_hashes_stay_apart(spark):
+    # Made-up words: the Thue-Morse sequence and its complement collide in any polynomial hash modulo 2**64.
+    bits = [i.bit_count() & 1 for i in range(2048)]
+    texts = ["".join(letters[b] for b in bits) for letters in ("ab", "ba")]
+    path = vocab.tokenizer_path("byte_bpe_multi_50k.tiktoken")
+    rows = _by_id(byte_bpe.encode_and_decode(_docs(spark, texts), path).coalesce(1))
+    assert [bytes(rows[i]["decoded"]) for i in range(2)] == [t.encode() for t in texts]
+    encode = vocab.byte_encoding(open(path, "rb").read(), byte_bpe.PATTERN).encode_ordinary
+    assert [np.frombuffer(rows[i]["ids"], np.uint32).tolist() for i in range(2)] == [encode(t) for t in texts]
+
+
 def test_byte_bpe_equals_the_library_and_decodes_to_the_text(spark):
     path = vocab.tokenizer_path("byte_bpe_multi_50k.tiktoken")
     encoding = vocab.byte_encoding(open(path, "rb").read(), byte_bpe.PATTERN)
@@ -226,6 +237,9 @@ def test_leaks_are_found_and_near_misses_are_not(spark):
     found = decontaminate.find_leaks(_docs(spark, texts), benchmark).collect()
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(0, 3), (6, 99)}
     assert decontaminate.find_leaks(_docs(spark, texts), benchmark.limit(0)).count() == 0
+    left = {r["doc_id"] for r in decontaminate.drop_leaks(_docs(spark, texts), benchmark).collect()}
+    assert left == set(range(len(texts))) - {r["doc_id"] for r in found}
+    assert decontaminate.drop_leaks(_docs(spark, texts), benchmark.limit(0)).count() == len(texts)
 
 
 def test_quality_agrees_with_held_out_labels(spark, data_root):
