@@ -5,9 +5,11 @@ folder of the other tables, and decides about whole documents; the last one
 encodes what is left.  ``run`` saves every stage's result in the shared work
 folder before the next one reads it, so a stage never repeats earlier work.
 
-Rows are followed by numbers that each stage saves with its input, not by
-``doc_id``, so missing or repeated keys are no special case.  Extra columns pass through all
-stages but the last.
+Stages that compare documents follow rows by numbers that they save with their
+input, not by ``doc_id``, so missing or repeated keys are no special case.
+Extra columns pass through all stages but the last.  NULL and empty texts are
+judged like any other text, very long ones are read whole, and an empty table
+gives an empty table.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logspan.llm import byte_bpe, decontaminate, exact_dedup, quality, queries, simhash
-from logspan.llm.rows import drop_rows, keep_rows, number_rows, store_numbered
+from logspan.llm.rows import keep_rows, number_rows, store_numbered
 from logspan.session import materialize
 
 
@@ -40,8 +42,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    docs = store_numbered(docs)
-    return drop_rows(docs, decontaminate.find_leaks(number_rows(docs), queries.benchmark_items(spark, tables_dir), key="row"))
+    return decontaminate.drop_leaks(docs, queries.benchmark_items(spark, tables_dir))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
