@@ -4,11 +4,11 @@ Sizes are the ``size`` column; NULL means the log said ``-`` (unknown) and
 such rows never take part in a size statistic.  Zero and negative sizes are
 known sizes.
 
-Exact quantiles use Spark's ``percentile`` aggregate, which interpolates
-linearly at position ``(n - 1) * p`` of the ascending values, the same rule
-as pandas' ``describe`` and ``quantile``.  It keeps one counter per distinct
-size, so its memory grows with the number of distinct sizes, not with rows;
-:mod:`logspan.operators.approx` has the bounded-memory sketch version.
+Exact quantiles interpolate linearly at position ``(n - 1) * p`` of the
+ascending values, the same rule as Spark's ``percentile`` and pandas'
+``quantile``.  Those keep a counter for each distinct size in one place;
+:func:`exact_quantiles` spreads the counters over tasks by ranges of sizes.
+:mod:`logspan.operators.approx` has the sketch version, which needs one pass.
 One-row aggregates (the cap, the histogram bounds) are attached to rows
 as scalar subqueries: Spark computes them once, before the main stage, and
 reads them as constants, so no join is planned.
@@ -16,10 +16,11 @@ reads them as constants, so no join is planned.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logspan.schema import RECORD_COLUMNS
+from logspan.session import materialize
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -52,21 +53,44 @@ FROM access_records
 """
 
 
+def exact_quantiles(rows: DataFrame, column: str, quantiles: tuple[float, ...]) -> DataFrame:
+    """One row: ``quantiles`` of a whole-number column, as an array of doubles.
+
+    Values are counted, and the counts saved in ranges of values.  How many rows
+    each range holds tells in which one a position lies; running totals within
+    it find the value.  The array holds NULLs if the column has no value.
+    """
+    counts = rows.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    counts = materialize(counts.repartitionByRange("value").withColumn("part", F.spark_partition_id()), "value-counts")
+    # One row for each range.
+    parts = counts.groupBy("part").agg(F.sum("n").alias("held"))
+    before = parts.select("part", (F.sum("held").over(Window.orderBy("part")) - F.col("held")).alias("before"))
+    last = parts.agg(F.sum("held") - 1).scalar()
+    placed = counts.join(before, "part").select(
+        "value", "n", (F.sum("n").over(Window.partitionBy("part").orderBy("value")) + F.col("before")).alias("upto"))
+
+    def value_at(position: Column) -> Column:
+        here = (F.col("upto") > position) & (F.col("upto") - F.col("n") <= position)
+        return F.max(F.when(here, F.col("value"))).cast("double")
+
+    found = []
+    for q in quantiles:
+        at = last * F.lit(float(q))
+        low, high = F.floor(at), F.ceil(at)
+        found.append(F.when(low == high, value_at(low)).otherwise((high - at) * value_at(low) + (at - low) * value_at(high)))
+    return placed.agg(F.array(*found).alias("quantiles"))
+
+
 def size_profile(records: DataFrame) -> DataFrame:
     """One row: count, mean, sample stddev, min, quartiles and max of sizes."""
-    q = F.percentile(F.col("size"), F.array(*[F.lit(p) for p in QUARTILES]))
+    quartiles = exact_quantiles(records, "size", QUARTILES).scalar()
     return records.agg(
         F.count("size").alias("count"),
         F.avg("size").alias("mean"),
         F.stddev_samp("size").alias("stddev"),
         F.min("size").alias("min"),
-        q.alias("_q"),
         F.max("size").alias("max"),
-    ).select(
-        "count", "mean", "stddev", "min",
-        F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"),
-        F.col("_q")[2].alias("q75"), "max",
-    )
+    ).select("count", "mean", "stddev", "min", *(quartiles[i].alias(name) for i, name in enumerate(("q25", "q50", "q75"))), "max")
 
 
 SIZE_PROFILE_SQL = """
@@ -82,10 +106,8 @@ def size_bounds(records: DataFrame, quantile: float = 0.99) -> DataFrame:
     """One row: ``lo`` (smallest known size) and ``cap`` (exact quantile)."""
     if not 0.0 <= quantile <= 1.0:
         raise ValueError(f"quantile must lie in [0, 1], got {quantile!r}")
-    return records.agg(
-        F.min("size").cast("double").alias("lo"),
-        F.percentile(F.col("size"), F.lit(quantile)).alias("cap"),
-    )
+    cap = exact_quantiles(records, "size", (quantile,)).scalar()
+    return records.agg(F.min("size").cast("double").alias("lo")).select("lo", cap[0].alias("cap"))
 
 
 def capped_sizes(records: DataFrame, quantile: float = 0.99) -> DataFrame:

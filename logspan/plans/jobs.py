@@ -17,8 +17,9 @@ from logspan.operators import export, parse, ranking, report, sizes, traffic
 from logspan.schema import RECORD_COLUMNS
 from logspan.session import materialize, work_path
 from logspan.sources import sinks
+from logspan.sources.snapshots import current_path, replace_table
 from logspan.sources.tables import read_access_lines, read_legacy_lines
-from logspan.sources.text import read_log_text
+from logspan.sources.text import read_log_text, read_logs
 
 
 @dataclass
@@ -64,8 +65,8 @@ def run_log_analysis(lines: DataFrame, output_path: str, top_n: int = 10) -> Log
     valid, malformed = int(counts.get("valid", 0)), int(counts.get("malformed", 0))
     report_path = output_path.rstrip("/") + "-report"
     rows = batch_report(records, valid, malformed, top_n)
-    rows.write.mode("overwrite").parquet(report_path)
-    stored = spark.read.schema(rows.schema).parquet(report_path)
+    replace_table(rows, report_path)
+    stored = spark.read.schema(rows.schema).parquet(current_path(spark, report_path))
 
     def section(name: str) -> DataFrame:
         return stored.select(F.posexplode(name).alias("_at", "_row")).orderBy("_at").select("_row.*")
@@ -106,6 +107,29 @@ def analyse_log_files(spark: SparkSession, input_path: str, output_path: str,
     return run_log_analysis(read_log_text(spark, input_path, encoding), output_path, top_n)
 
 
+@dataclass
+class LoadedFiles:
+    """Outcome of :func:`load_log_files`: the stored records with their file and
+    line number, and how many lines were malformed."""
+
+    records: DataFrame
+    malformed_lines: int
+
+
+def load_log_files(spark: SparkSession, input_path: str, output_path: str, encoding: str = "latin-1") -> LoadedFiles:
+    """Store the valid lines of log files of any bytes with their place in the file.
+
+    Unlike :func:`analyse_log_files` this keeps ``log_file`` and ``line_no``, so
+    each record can be traced to its line.  Fails if a file is missing.
+    """
+    quality = Observation("malformed_lines")
+    parsed = read_logs(spark, input_path, encoding).observe(quality, F.count_if(~F.col("valid")).alias("malformed"))
+    records = parsed.where("valid").select("log_file", "line_no", *RECORD_COLUMNS)
+    replace_table(records, output_path)
+    stored = spark.read.schema(records.schema).parquet(current_path(spark, output_path))
+    return LoadedFiles(stored, int(quality.get.get("malformed") or 0))
+
+
 def spark_log_analysis(spark: SparkSession, tables_dir: str, top_n: int = 10) -> DataFrame:
     """The batch analysis over the ``access_lines`` table; returns the records."""
     out = work_path(spark, "parsed-logs")

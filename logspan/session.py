@@ -31,6 +31,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in any storage that Spark reads."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh folder path under the checkpoint root for one job's tables."""
     return os.path.join(checkpoint_root(spark), "logspan", f"{name}-{uuid.uuid4().hex}")

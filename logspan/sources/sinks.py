@@ -1,8 +1,8 @@
 """Writing request tables and the summary report.
 
 Every writer replaces earlier output at its path in full and lets a failed
-write raise.  Writes go through Spark's commit protocol, so a job that
-fails leaves no half-committed result behind.
+write raise.  Output is versioned (:mod:`logspan.sources.snapshots`): the
+readers below return the last version that was written completely.
 """
 
 from __future__ import annotations
@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logspan.schema import RECORD_COLUMNS, RECORD_SCHEMA, SUMMARY_SCHEMA
+from logspan.sources.snapshots import current_path, replace_table
 
 
 def write_records(records: DataFrame, path: str) -> None:
     """Write the request table as unpartitioned Parquet, replacing ``path``."""
-    records.select(*RECORD_COLUMNS).write.mode("overwrite").parquet(path)
+    replace_table(records.select(*RECORD_COLUMNS), path)
 
 
 def write_records_by_date(records: DataFrame, path: str) -> None:
@@ -24,23 +25,19 @@ def write_records_by_date(records: DataFrame, path: str) -> None:
 
     Each date is its own folder, so readers that filter on dates skip the
     others.  The whole table is replaced, including dates that no longer
-    occur (static overwrite, whatever the session's default).  Rows are
+    occur.  Rows are
     range-partitioned by (request_date, timestamp) first: each task writes
     few files, files are sorted by time (tight min/max statistics), and a
     day holding a large share of the rows is split over several tasks
     instead of landing in one.
     """
-    (records.select(*RECORD_COLUMNS)
-     .repartitionByRange("request_date", "timestamp")
-     .write.mode("overwrite")
-     .option("partitionOverwriteMode", "static")
-     .partitionBy("request_date")
-     .parquet(path))
+    rows = records.select(*RECORD_COLUMNS).repartitionByRange("request_date", "timestamp")
+    replace_table(rows, path, partition_by=("request_date",))
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Read a request table written by either writer, columns in order."""
-    return spark.read.schema(RECORD_SCHEMA).parquet(path).select(*RECORD_COLUMNS)
+    return spark.read.schema(RECORD_SCHEMA).parquet(current_path(spark, path)).select(*RECORD_COLUMNS)
 
 
 def write_summary_json(summary: DataFrame, path: str) -> None:
@@ -52,10 +49,7 @@ def write_summary_json(summary: DataFrame, path: str) -> None:
     rows = summary.select("total_records").collect()
     if not rows or not rows[0]["total_records"]:
         raise ValueError("no valid log records; summary not written")
-    (summary.coalesce(1).write.mode("overwrite")
-     .option("ignoreNullFields", "false")
-     .option("encoding", "UTF-8")
-     .json(path))
+    replace_table(summary.coalesce(1), path, file_format="json", ignoreNullFields="false", encoding="UTF-8")
 
 
 write_summary = write_summary_json
@@ -69,7 +63,7 @@ def read_summary_json(spark: SparkSession, path: str) -> DataFrame:
     """
     fields = [T.StructField(f.name, T.MapType(T.StringType(), T.LongType()))
               if f.name == "status_counts" else f for f in SUMMARY_SCHEMA.fields]
-    raw = spark.read.schema(T.StructType(fields)).json(path)
+    raw = spark.read.schema(T.StructType(fields)).json(current_path(spark, path))
     return raw.withColumn(
         "status_counts",
         F.transform_keys("status_counts", lambda k, v: k.cast("int")))

@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 from logspan.operators.delivery import KEY, dedup_redelivered_lines
 from logspan.operators.parse import with_kind
 from logspan.schema import LINE_SCHEMA, RECORD_COLUMNS, RECORD_SCHEMA
+from logspan.session import path_exists
 
 LINES, DELTAS = "lines", "deltas"
 
@@ -59,13 +60,6 @@ def line_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -
             .parquet(landing))
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def _write_batch(df: DataFrame, path: str, partitions: list[str]) -> None:
     (df.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
