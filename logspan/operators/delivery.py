@@ -106,17 +106,6 @@ WHERE c.log_file IS NULL OR m.log_file IS NULL
 """
 
 
-def parse_quality_by_file_once(lines: DataFrame) -> DataFrame:
-    """Per log file line classes, counting each (log_file, line_no) once."""
-    kinds = with_kind(dedup_redelivered_lines(lines).select("log_file", "value"))
-    return kinds.groupBy("log_file").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(F.col("kind") == "blank").alias("blank_lines"),
-        F.count_if(F.col("kind") == "valid").alias("valid_lines"),
-        F.count_if(F.col("kind") == "malformed").alias("malformed_lines"),
-    )
-
-
 LATE_ARRIVALS_SQL = f"""
 WITH first AS ({DEDUP_REDELIVERED_LINES_SQL}),
 p AS (SELECT * FROM ({parsed_lines_sql('first')}) WHERE kind = 'valid'),
@@ -134,15 +123,6 @@ WHERE p.kind = 'valid'
 GROUP BY m.server, p.request_date
 """
 
-PARSE_QUALITY_BY_FILE_ONCE_SQL = f"""
-WITH first AS ({DEDUP_REDELIVERED_LINES_SQL})
-SELECT log_file, count(*)::BIGINT AS lines,
-       count(*) FILTER (WHERE kind = 'blank')::BIGINT AS blank_lines,
-       count(*) FILTER (WHERE kind = 'valid')::BIGINT AS valid_lines,
-       count(*) FILTER (WHERE kind = 'malformed')::BIGINT AS malformed_lines
-FROM ({parsed_lines_sql('first')}) GROUP BY log_file
-"""
-
 
 def late_file_report(lines: DataFrame, manifest: DataFrame, limit_seconds: int = 3600) -> DataFrame:
     """Per closed file with lines: how long after its closing they arrived.

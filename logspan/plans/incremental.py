@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 from logspan.operators.delivery import KEY, dedup_redelivered_lines
 from logspan.operators.parse import parse_access_lines
 from logspan.schema import RECORD_COLUMNS, RECORD_SCHEMA
-from logspan.session import materialize, work_path
+from logspan.session import materialize, path_exists, work_path
 from logspan.sources.tables import read_access_lines, read_log_files
-from logspan.streaming.ingest import ExactlyOnceWriter, path_exists, read_lines_table
+from logspan.streaming.ingest import ExactlyOnceWriter, read_lines_table
 
 LOADED = "_loaded_files"
 DATA = "records"

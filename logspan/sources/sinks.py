@@ -1,8 +1,8 @@
 """Writing request tables and the summary report.
 
 Every writer replaces earlier output at its path in full and lets a failed
-write raise.  Output is versioned (:mod:`logspan.sources.snapshots`): the
-readers below return the last version that was written completely.
+write raise.  Earlier output stays in place until the new one is complete
+(:mod:`logspan.sources.snapshots`).
 """
 
 from __future__ import annotations

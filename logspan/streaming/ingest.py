@@ -7,8 +7,8 @@ in the query checkpoint.  Every micro-batch goes through one
 
 * the batch is deduplicated on (log_file, line_no), keeping the earliest
   delivery, and parsed once;
-* keys already stored by *earlier* batches are removed with an anti-join
-  that reads only the partitions of the log files present in the batch;
+* keys already stored by *earlier* batches are removed; which they are is
+  kept as ranges of line numbers for each file, so no earlier line is read;
 * the batch's rows land in their own ``batch_id`` partitions, written with
   dynamic partition overwrite, so a batch replayed after a crash replaces
   exactly its own earlier output and nothing else.
@@ -30,7 +30,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logspan.operators.delivery import KEY, dedup_redelivered_lines
@@ -38,7 +38,7 @@ from logspan.operators.parse import with_kind
 from logspan.schema import LINE_SCHEMA, RECORD_COLUMNS, RECORD_SCHEMA
 from logspan.session import path_exists
 
-LINES, DELTAS = "lines", "deltas"
+LINES, DELTAS, RANGES = "lines", "deltas", "ranges"
 
 # Stored lines are partitioned by a hash of their file and by batch: a fixed
 # number of folders for each batch, and a batch looks for copies only in the
@@ -48,10 +48,18 @@ _RECORD_FIELDS = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RECO
 STORED_SCHEMA = (f"log_file string, line_no bigint, received_at timestamp, kind string, "
                  f"{_RECORD_FIELDS}, value string, bucket int, batch_id bigint")
 
+# Ranges of stored line numbers end at multiples of this, so that a lookup meets
+# few ranges however patchy a file is.
+RANGE_LINES = 10_000
+RANGE_SCHEMA = "log_file string, block bigint, first_line bigint, last_line bigint, bucket int, batch_id bigint"
+
 # Running aggregates maintained from each batch's newly stored lines:
 # name -> function of the new classified lines giving a small delta table.
 DeltaFn = Callable[[DataFrame], DataFrame]
 
+# Called with each batch's newly stored lines, the output folder and the batch id.
+BatchFn = Callable[[DataFrame, str, int], None]
+
 
 def line_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
     """Stream of raw lines (log_file, line_no, received_at, value)."""
@@ -67,12 +75,34 @@ def _write_batch(df: DataFrame, path: str, partitions: list[str]) -> None:
      .parquet(path))
 
 
+def _line_block() -> Column:
+    return F.floor((F.col("line_no") - 1) / RANGE_LINES)
+
+
+def line_ranges(lines: DataFrame) -> DataFrame:
+    """The line numbers of each file as ranges: bucket, log_file, block, first_line, last_line."""
+    in_block = Window.partitionBy("bucket", "log_file", "block").orderBy("line_no")
+    rows = lines.select("bucket", "log_file", _line_block().alias("block"), "line_no")
+    rows = rows.withColumn("run", F.col("line_no") - F.row_number().over(in_block))
+    return rows.groupBy("bucket", "log_file", "block", "run").agg(
+        F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line")).drop("run")
+
+
+def without_stored(lines: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The lines whose numbers lie in no range of their file."""
+    lines, ranges = lines.withColumn("_block", _line_block()).alias("l"), ranges.alias("r")
+    held = ((F.col("l.log_file") == F.col("r.log_file")) & (F.col("l._block") == F.col("r.block"))
+            & F.col("l.line_no").between(F.col("r.first_line"), F.col("r.last_line")))
+    return lines.join(ranges, held, "left_anti").drop("_block")
+
+
 class ExactlyOnceWriter:
     """The ``foreachBatch`` function of the ingest query (see module doc)."""
 
-    def __init__(self, output: str, deltas: dict[str, DeltaFn] | None = None):
+    def __init__(self, output: str, deltas: dict[str, DeltaFn] | None = None, then: BatchFn | None = None):
         self.output = output
         self.deltas = deltas or {}
+        self.then = then
 
     def table(self, name: str) -> str:
         return os.path.join(self.output, name)
@@ -89,14 +119,10 @@ class ExactlyOnceWriter:
         bucket = F.pmod(F.xxhash64("log_file"), F.lit(BUCKETS)).cast("int")
         first = first.withColumn("bucket", bucket)
         buckets = [r[0] for r in first.select("bucket").distinct().collect()]
-        if not buckets:
-            return
-        lines_path = self.table(LINES)
-        if path_exists(spark, lines_path):
-            seen = (spark.read.schema(STORED_SCHEMA).parquet(lines_path)
-                    .filter(F.col("bucket").isin(buckets) & (F.col("batch_id") < batch_id))
-                    .select(*KEY))
-            first = first.join(seen, KEY, "left_anti")
+        lines_path, ranges_path = self.table(LINES), self.table(RANGES)
+        if path_exists(spark, ranges_path):
+            first = without_stored(first, spark.read.schema(RANGE_SCHEMA).parquet(ranges_path)
+                                   .filter(F.col("bucket").isin(buckets) & (F.col("batch_id") < batch_id)))
         kinds = with_kind(first).withColumn("batch_id", F.lit(batch_id)).persist()
         try:
             stored = kinds.select(
@@ -107,18 +133,22 @@ class ExactlyOnceWriter:
             # log file that holds most of the batch over several tasks.
             _write_batch(stored.repartitionByRange("bucket", "log_file", "line_no"), lines_path,
                          ["bucket", "batch_id"])
+            _write_batch(line_ranges(kinds).withColumn("batch_id", F.lit(batch_id)), ranges_path, ["bucket", "batch_id"])
             for name, fn in self.deltas.items():
                 delta = fn(kinds.drop("bucket")).withColumn("batch_id", F.lit(batch_id))
                 _write_batch(delta, os.path.join(self.table(DELTAS), name),
                              [c for c in ("gid", "batch_id") if c in delta.columns])
+            if self.then:
+                self.then(kinds, self.output, batch_id)
         finally:
             kinds.unpersist()
 
 
 def start_ingest(lines: DataFrame, output: str, checkpoint: str,
-                 deltas: dict[str, DeltaFn] | None = None, available_now: bool = True):
+                 deltas: dict[str, DeltaFn] | None = None, then: BatchFn | None = None,
+                 available_now: bool = True):
     """Start the ingest query; returns the StreamingQuery."""
-    writer = ExactlyOnceWriter(output, deltas)
+    writer = ExactlyOnceWriter(output, deltas, then)
     stream = (lines.writeStream.foreachBatch(writer)
               .option("checkpointLocation", checkpoint))
     stream = stream.trigger(availableNow=True) if available_now else stream.trigger(

@@ -8,15 +8,8 @@ figure is the combination of the deltas (sums, or minimums for first
 sightings).  Because deltas are written per batch with overwrite,
 restarts never change a figure, however late or often a line arrives.
 
-Event-time windows follow the lateness rule line by line: a line counts
-for the window holding its request instant only if it reached the
-collector no later than the window's end plus the allowed lateness, so
-lines that come later appear nowhere.  A window is closed once the newest
-arrival seen has passed its end plus the lateness; :func:`closed_windows`
-lists exactly those, and a closed window's figures never change again.
-
-Host visits use Spark's native ``session_window`` with a watermark on the
-request instant: a visit is emitted once no line can extend it any more.
+Windows and visits are reported once, when no line can change them any more
+(:mod:`logspan.streaming.closing`).
 """
 
 from __future__ import annotations
@@ -27,12 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logspan.operators.ranking import check_positive, top_n
+from logspan.session import path_exists
+from logspan.streaming import closing
 from logspan.streaming.ingest import (
     DELTAS,
     DeltaFn,
-    path_exists,
     read_delta_table,
-    read_lines_table,
     read_quarantine_table,
     read_records_table,
     start_ingest,
@@ -42,21 +35,15 @@ def _is_valid():
     return F.col("kind") == "valid"
 
 
-def _valid(kinds: DataFrame) -> DataFrame:
-    return kinds.filter(_is_valid())
-
-
 # Grouping sets of the per-batch figures, over the key columns
-# (request_date, status, get_path, log_file, host, minute_start, five_start).
-KEYS = ("request_date", "status", "get_path", "log_file", "host", "minute_start", "five_start")
+# (request_date, status, get_path, log_file, host).
+KEYS = ("request_date", "status", "get_path", "log_file", "host")
 FIGURE_SETS = {
     "daily_requests": "request_date",
     "status_counts": "status",
     "get_path_counts": "get_path",
     "file_quality": "log_file",
     "new_hosts": "host",
-    "minute_counts": "minute_start",
-    "five_minute_counts": "five_start",
 }
 FIGURES, MALFORMED = "figures", "malformed"
 MALFORMED_SCHEMA = ("log_file string, malformed_lines bigint, "
@@ -68,47 +55,26 @@ def _grouping_id(key: str) -> int:
     return sum(1 << (len(KEYS) - 1 - i) for i, k in enumerate(KEYS) if k != key)
 
 
-def batch_figures(lateness_seconds: int = 600) -> DeltaFn:
-    """All running figures of one batch from a single grouping-sets aggregate.
-
-    Window figures follow the lateness rule: a valid line counts for the
-    one- or five-minute window holding its request instant only if it
-    arrived at most ``lateness_seconds`` after the window's end.
-    """
-    def delta(kinds: DataFrame) -> DataFrame:
-        valid = _is_valid()
-        secs = F.unix_seconds("timestamp")
-        arrived_us = F.unix_micros("received_at")
-
-        def window_start(width: int):
-            return F.floor(secs / width) * width
-
-        def in_time(width: int):
-            return valid & (arrived_us <= (window_start(width) + width + lateness_seconds)
-                            * 1_000_000)
-
-        keyed = kinds.select(
-            F.when(valid, F.col("request_date")).alias("request_date"),
-            F.when(valid, F.col("status")).alias("status"),
-            F.when(valid & (F.col("method") == "GET"), F.col("path")).alias("get_path"),
-            "log_file",
-            F.when(valid, F.col("host")).alias("host"),
-            F.when(in_time(60), F.timestamp_seconds(window_start(60))).alias("minute_start"),
-            F.when(in_time(300), F.timestamp_seconds(window_start(300))).alias("five_start"),
-            "kind", "received_at", "timestamp",
-            F.col("status").between(500, 599).alias("_server_error"),
-        )
-        return keyed.groupingSets([[k] for k in KEYS], *KEYS).agg(
-            F.grouping_id().alias("gid"),
-            F.count(F.lit(1)).alias("lines"),
-            F.count_if(F.col("kind") == "blank").alias("blank_lines"),
-            F.count_if(F.col("kind") == "valid").alias("valid_lines"),
-            F.count_if(F.col("kind") == "malformed").alias("malformed_lines"),
-            F.count_if((F.col("kind") == "valid") & F.col("_server_error")).alias("server_errors"),
-            F.min(F.when(F.col("kind") == "valid", F.col("received_at"))).alias("first_received_at"),
-            F.min(F.when(F.col("kind") == "valid", F.col("timestamp"))).alias("first_request"),
-        )
-    return delta
+def batch_figures(kinds: DataFrame) -> DataFrame:
+    """All running figures of one batch from a single grouping-sets aggregate."""
+    valid = _is_valid()
+    keyed = kinds.select(
+        F.when(valid, F.col("request_date")).alias("request_date"),
+        F.when(valid, F.col("status")).alias("status"),
+        F.when(valid & (F.col("method") == "GET"), F.col("path")).alias("get_path"),
+        "log_file",
+        F.when(valid, F.col("host")).alias("host"),
+        "kind", "received_at", "timestamp",
+    )
+    return keyed.groupingSets([[k] for k in KEYS], *KEYS).agg(
+        F.grouping_id().alias("gid"),
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("kind") == "blank").alias("blank_lines"),
+        F.count_if(F.col("kind") == "valid").alias("valid_lines"),
+        F.count_if(F.col("kind") == "malformed").alias("malformed_lines"),
+        F.min(F.when(F.col("kind") == "valid", F.col("received_at"))).alias("first_received_at"),
+        F.min(F.when(F.col("kind") == "valid", F.col("timestamp"))).alias("first_request"),
+    )
 
 
 def _malformed_by_file(kinds: DataFrame) -> DataFrame:
@@ -116,9 +82,8 @@ def _malformed_by_file(kinds: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("malformed_lines"), F.min(F.struct("line_no", "value")).alias("first"))
 
 
-def standard_deltas(lateness_seconds: int = 600) -> dict[str, DeltaFn]:
-    """The delta tables the stream jobs keep: all figures, and malformed lines by file."""
-    return {FIGURES: batch_figures(lateness_seconds), MALFORMED: _malformed_by_file}
+#: The tables each batch adds to: all figures, and malformed lines by file.
+DELTA_TABLES: dict[str, DeltaFn] = {FIGURES: batch_figures, MALFORMED: _malformed_by_file}
 
 
 def _figure(spark: SparkSession, output: str, name: str, out_key: str | None = None,
@@ -134,7 +99,11 @@ def _figure(spark: SparkSession, output: str, name: str, out_key: str | None = N
 def run_ingest(lines: DataFrame, output: str, checkpoint: str,
                lateness_seconds: int = 600, timeout_seconds: float | None = None) -> None:
     """Run the ingest query over all available lines and wait for it."""
-    query = start_ingest(lines, output, checkpoint, standard_deltas(lateness_seconds))
+    def close(kinds: DataFrame, output: str, batch_id: int) -> None:
+        closing.close_windows(kinds, output, batch_id, lateness_seconds)
+        closing.report_new_hosts(kinds, output, batch_id)
+
+    query = start_ingest(lines, output, checkpoint, DELTA_TABLES, close)
     query.awaitTermination(timeout_seconds)
     if query.exception() is not None:
         raise query.exception()
@@ -182,70 +151,27 @@ def quarantine_by_file(spark: SparkSession, output: str) -> DataFrame:
 
 
 def new_hosts(spark: SparkSession, output: str) -> DataFrame:
-    return _figure(spark, output, "new_hosts", mins=("first_received_at", "first_request"))
+    """Each host as reported when first seen, with the earliest request known by now."""
+    earliest = _figure(spark, output, "new_hosts", mins=("first_request",))
+    return closing.new_hosts(spark, output).drop("batch_id").join(earliest, "host")
 
 
-def minute_counts(spark: SparkSession, output: str) -> DataFrame:
-    return _figure(spark, output, "minute_counts", "window_start", sums=("valid_lines",)) \
-        .withColumnRenamed("valid_lines", "requests")
+def minute_counts(spark: SparkSession, output: str, open_too: bool = True) -> DataFrame:
+    """Requests per minute.  ``open_too`` adds the minutes still open, as they stand."""
+    return closing.windows(spark, output, closing.MINUTE, open_too).select("window_start", "requests")
 
 
 def error_alerts(spark: SparkSession, output: str, share: float = 0.05,
-                 minimum: int = 20) -> DataFrame:
+                 minimum: int = 20, open_too: bool = True) -> DataFrame:
     """Five-minute windows whose server-error share exceeds ``share``."""
-    totals = _figure(spark, output, "five_minute_counts", "window_start",
-                     sums=("valid_lines", "server_errors")) \
-        .withColumnRenamed("valid_lines", "requests")
-    return totals.filter(
-        (F.col("requests") >= minimum)
-        & (F.col("server_errors") / F.col("requests") > share)
-    ).select("window_start", "requests", "server_errors",
-             (F.col("server_errors") / F.col("requests")).alias("error_share"))
-
-
-def closed_windows(spark: SparkSession, output: str, window_seconds: int = 60,
-                   lateness_seconds: int = 600) -> DataFrame:
-    """Windows whose end plus the lateness lies before the newest arrival."""
-    totals = (minute_counts(spark, output) if window_seconds == 60 else
-              _figure(spark, output, "five_minute_counts", "window_start",
-                      sums=("valid_lines",)).withColumnRenamed("valid_lines", "requests"))
-    newest = read_lines_table(spark, output).agg(F.max("received_at")).scalar()
-    closes = F.unix_micros("window_start") + (window_seconds + lateness_seconds) * 1_000_000
-    return totals.filter(closes < F.unix_micros(newest))
-
-
-def host_session_stream(lines: DataFrame, gap: str = "30 minutes",
-                        lateness: str = "10 minutes") -> DataFrame:
-    """Streaming visits: host, session_start, session_end, requests.
-
-    Spark's ``session_window`` over the request instant groups each host's
-    valid lines into visits; the watermark on the request instant bounds
-    how late a line may arrive and still extend a visit, and closes visits
-    so that append mode emits each one once.
-    """
-    from logspan.operators.parse import with_kind
-
-    kinds = with_kind(lines)
-    valid = (kinds.filter(_is_valid()).select("log_file", "line_no", "host", "timestamp")
-             .withWatermark("timestamp", lateness)
-             .dropDuplicatesWithinWatermark(["log_file", "line_no"]))
-    return (valid
-            .groupBy("host", F.session_window("timestamp", gap).alias("visit"))
-            .agg(F.count(F.lit(1)).alias("requests"),
-                 F.max("timestamp").alias("session_end"))
-            .select("host", F.col("visit.start").alias("session_start"),
-                    "session_end", "requests"))
-
-
-def run_host_sessions(lines: DataFrame, output: str, checkpoint: str,
-                      timeout_seconds: float | None = None) -> None:
-    query = (host_session_stream(lines).writeStream.outputMode("append")
-             .format("parquet").option("path", output)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination(timeout_seconds)
-    if query.exception() is not None:
-        raise query.exception()
+    errors = F.col("server_errors") / F.col("requests")
+    return closing.windows(spark, output, closing.FIVE_MINUTES, open_too).filter(
+        (F.col("requests") >= minimum) & (errors > share)).withColumn("error_share", errors)
+
+
+def host_visits(spark: SparkSession, output: str, open_too: bool = True) -> DataFrame:
+    """Each host's visits: host, session_start, session_end, requests."""
+    return closing.visits(spark, output, open_too)
 
 
 # DuckDB statements of the final stream results over the stored line table:
