@@ -35,6 +35,25 @@ def approx_unique_hosts_daily(records: DataFrame, lg_k: int = HLL_LG_K) -> DataF
         F.hll_sketch_estimate(F.hll_sketch_agg(_named("host"), lg_k)).alias("hosts_estimate"))
 
 
+def daily_host_sketches(records: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+    """One summary per local date from which distinct hosts of any range follow: request_date, hosts."""
+    return records.groupBy("request_date").agg(F.hll_sketch_agg(_named("host"), lg_k).alias("hosts"))
+
+
+def unique_hosts_by_range(sketches: DataFrame, lengths: tuple[int, ...] = (7, 28)) -> DataFrame:
+    """Estimated distinct hosts of the ranges that end on each date: last_date, days, hosts_estimate.
+
+    ``sketches`` are stored ones of :func:`daily_host_sketches`; requests are
+    not read.  Each date's summary goes to the ranges that hold the date.
+    """
+    lengths = tuple(check_positive(n, "length") for n in lengths)
+    ends = F.explode(F.sequence("request_date", F.date_add("request_date", F.col("days") - 1)))
+    held = sketches.withColumn("days", F.explode(F.array(*map(F.lit, lengths)))).select("days", "hosts", ends.alias("last_date"))
+    dates = sketches.select(F.col("request_date").alias("last_date"))
+    return held.join(dates, "last_date", "left_semi").groupBy("last_date", "days").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("hosts")).alias("hosts_estimate"))
+
+
 def approx_unique_paths(records: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """One row: estimated number of distinct paths (0 for an empty table)."""
     return records.agg(F.coalesce(

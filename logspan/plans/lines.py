@@ -156,5 +156,9 @@ def server_silences(spark: SparkSession, tables_dir: str, gap_seconds: int = 360
         read_access_lines(spark, tables_dir), read_legacy_lines(spark, tables_dir), gap_seconds)
 
 
+def outage_interrupted_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return gaps.outage_interrupted_visits(read_access_lines(spark, tables_dir), read_legacy_lines(spark, tables_dir))
+
+
 def malformed_line_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     return malformed.malformed_line_reasons(read_access_lines(spark, tables_dir))

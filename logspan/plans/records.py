@@ -13,6 +13,7 @@ from logspan.operators import (
     behavior,
     graph,
     hosts,
+    levels,
     ranking,
     sessions,
     sizes,
@@ -20,6 +21,8 @@ from logspan.operators import (
     traffic,
     visits,
 )
+from logspan.session import work_path
+from logspan.sources.snapshots import current_path, replace_table
 from logspan.sources.tables import read_access_records
 
 
@@ -230,3 +233,14 @@ def weekly_host_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bot_paths(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     return behavior.bot_paths(_records(spark, tables_dir), n)
+
+
+def traffic_level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return levels.traffic_level_shifts(_records(spark, tables_dir))
+
+
+def unique_hosts_by_range(spark: SparkSession, tables_dir: str, lengths: tuple[int, ...] = (7, 28)) -> DataFrame:
+    """Store one summary of hosts per date, and answer the ranges from the stored summaries."""
+    path = work_path(spark, "daily-hosts")
+    replace_table(approx.daily_host_sketches(_records(spark, tables_dir)), path)
+    return approx.unique_hosts_by_range(spark.read.parquet(current_path(spark, path)), lengths)
