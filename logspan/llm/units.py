@@ -171,7 +171,7 @@ class PieceIds:
     stay known; older ones are forgotten, which bounds the memory.
     """
 
-    def __init__(self, encode, limit: int = 32 << 20):
+    def __init__(self, encode, limit: int = 64 << 20):
         self._encode, self._limit, self._bytes = encode, limit, 0
         self._known: dict[bytes, bytes] = {}
         self._older: dict[bytes, bytes] = {}
