@@ -195,7 +195,7 @@ class PieceIds:
         known.update((p, older[p]) for p in fresh if p in older)
         if new := [p for p in fresh if p not in older]:
             known.update(zip(new, self._encode(new)))
-        self._bytes += sum(len(p) + len(known[p]) + ENTRY_BYTES for p in fresh)
+        self._bytes += sum(map(len, fresh)) + sum(map(len, map(known.__getitem__, fresh))) + ENTRY_BYTES * len(fresh)
         ids = [known[p] for p in pieces]
         offsets = np.concatenate([[0], np.cumsum([len(x) >> 2 for x in ids])]).astype(np.int64)
         return gather(np.frombuffer(b"".join(ids), np.uint32), offsets, classes)
