@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logspan.operators import delivery, export, gaps, malformed, parse, report
+from logspan.operators import delivery, export, gaps, malformed, parse, report, templates
 from logspan.schema import RECORD_COLUMNS
 from logspan.session import materialize, work_path
 from logspan.sources import sinks
@@ -162,3 +162,7 @@ def outage_interrupted_visits(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def malformed_line_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     return malformed.malformed_line_reasons(read_access_lines(spark, tables_dir))
+
+
+def malformed_line_templates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return templates.malformed_line_templates(read_access_lines(spark, tables_dir))

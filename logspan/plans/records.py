@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from logspan.operators import (
     approx,
     behavior,
+    caching,
     graph,
     hosts,
     levels,
     ranking,
+    routes,
     sessions,
     sizes,
     timeseries,
@@ -244,3 +246,13 @@ def unique_hosts_by_range(spark: SparkSession, tables_dir: str, lengths: tuple[i
     path = work_path(spark, "daily-hosts")
     replace_table(approx.daily_host_sketches(_records(spark, tables_dir)), path)
     return approx.unique_hosts_by_range(spark.read.parquet(current_path(spark, path)), lengths)
+
+
+def frequent_visit_routes(spark: SparkSession, tables_dir: str, min_visits: int = 3) -> DataFrame:
+    """Paths requested one after another in many visits."""
+    return routes.frequent_routes(routes.visit_steps(_records(spark, tables_dir)), min_visits)
+
+
+def cache_hit_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hits of a cache in front of the site, for each cache size."""
+    return caching.cache_hit_curve(_records(spark, tables_dir))

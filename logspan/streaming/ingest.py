@@ -79,12 +79,15 @@ def _line_block() -> Column:
     return F.floor((F.col("line_no") - 1) / RANGE_LINES)
 
 
-def line_ranges(lines: DataFrame) -> DataFrame:
-    """The line numbers of each file as ranges: bucket, log_file, block, first_line, last_line."""
-    in_block = Window.partitionBy("bucket", "log_file", "block").orderBy("line_no")
-    rows = lines.select("bucket", "log_file", _line_block().alias("block"), "line_no")
+def line_ranges(lines: DataFrame, *file_columns: str) -> DataFrame:
+    """The line numbers of each file as ranges: log_file, block, first_line, last_line.
+
+    ``file_columns`` are the same for all lines of a file and are kept.
+    """
+    in_block = Window.partitionBy(*file_columns, "log_file", "block").orderBy("line_no")
+    rows = lines.select(*file_columns, "log_file", _line_block().alias("block"), "line_no")
     rows = rows.withColumn("run", F.col("line_no") - F.row_number().over(in_block))
-    return rows.groupBy("bucket", "log_file", "block", "run").agg(
+    return rows.groupBy(*file_columns, "log_file", "block", "run").agg(
         F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line")).drop("run")
 
 
@@ -133,7 +136,7 @@ class ExactlyOnceWriter:
             # log file that holds most of the batch over several tasks.
             _write_batch(stored.repartitionByRange("bucket", "log_file", "line_no"), lines_path,
                          ["bucket", "batch_id"])
-            _write_batch(line_ranges(kinds).withColumn("batch_id", F.lit(batch_id)), ranges_path, ["bucket", "batch_id"])
+            _write_batch(line_ranges(kinds, "bucket").withColumn("batch_id", F.lit(batch_id)), ranges_path, ["bucket", "batch_id"])
             for name, fn in self.deltas.items():
                 delta = fn(kinds.drop("bucket")).withColumn("batch_id", F.lit(batch_id))
                 _write_batch(delta, os.path.join(self.table(DELTAS), name),
