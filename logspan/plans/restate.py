@@ -20,7 +20,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logspan.operators.delivery import KEY
@@ -48,16 +48,28 @@ def read_state(spark: SparkSession, target: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
+def valid_lines(lines: DataFrame) -> DataFrame:
+    """What the figures need of each valid line."""
+    return parse_access_lines(lines).where("valid").select(*KEY, "received_at", "request_date", "host")
+
+
+def _midnight(date: dt.date) -> Column:
+    """The instant at which a UTC date begins."""
+    return F.timestamp_seconds(F.lit((date - EPOCH).days * DAY_SECONDS))
+
+
 def _received(lines: DataFrame, run_date: dt.date) -> DataFrame:
     """Lines received on a UTC date, by comparisons with instants that the Parquet reader can use."""
-    start = (run_date - EPOCH).days * DAY_SECONDS
-    first, end = (F.timestamp_seconds(F.lit(s)) for s in (start, start + DAY_SECONDS))
-    return lines.where((F.col("received_at") >= first) & (F.col("received_at") < end))
+    return lines.where((F.col("received_at") >= _midnight(run_date))
+                       & (F.col("received_at") < _midnight(run_date + dt.timedelta(days=1))))
 
 
-def restate_day(lines: DataFrame, target: str, run_date: dt.date) -> None:
-    """Take in the lines received on ``run_date``; runs go by ascending date."""
-    spark = lines.sparkSession
+def restate_day(valid: DataFrame, target: str, run_date: dt.date) -> None:
+    """Take in the lines received on ``run_date``; runs go by ascending date.
+
+    ``valid`` is as :func:`valid_lines` returns it.
+    """
+    spark = valid.sparkSession
 
     def earlier(name: str) -> DataFrame:
         return read_state(spark, target, name).where(F.col("run_date") < F.lit(run_date))
@@ -65,8 +77,7 @@ def restate_day(lines: DataFrame, target: str, run_date: dt.date) -> None:
     def store(rows: DataFrame, name: str) -> None:
         rows.write.mode("overwrite").parquet(os.path.join(target, name, f"run_date={run_date}"))
 
-    valid = parse_access_lines(_received(lines, run_date)).where("valid")
-    first = valid.groupBy(*KEY).agg(F.min(F.struct("received_at", "request_date", "host")).alias("_first"))
+    first = _received(valid, run_date).groupBy(*KEY).agg(F.min(F.struct("received_at", "request_date", "host")).alias("_first"))
     new = without_stored(first.select(*KEY, "_first.request_date", "_first.host"), earlier(RANGES))
     new = materialize(new, "new-lines")
     store(line_ranges(new), RANGES)
@@ -103,14 +114,17 @@ def _publish(spark: SparkSession, target: str, run_date: dt.date) -> None:
 def restate_received_days(lines: DataFrame, target: str) -> None:
     """Run every date on which lines were received, from the last one that changed figures on.
 
-    That one runs again, since it may have been stopped before its end.
+    That one runs again, since it may have been stopped before its end.  Lines are
+    parsed once for all dates and saved by time of arrival, so that each run reads
+    its own part.
     """
-    day = F.floor(F.unix_seconds("received_at") / DAY_SECONDS)
     last = read_state(lines.sparkSession, target, HISTORY).agg(F.max("run_date")).first()[0]
-    for row in lines.select(day.alias("day")).distinct().orderBy("day").collect():
-        run_date = EPOCH + dt.timedelta(days=row["day"])
-        if last is None or run_date >= last:
-            restate_day(lines, target, run_date)
+    if last is not None:
+        lines = lines.where(F.col("received_at") >= _midnight(last))
+    valid = materialize(valid_lines(lines).repartitionByRange("received_at"), "valid-lines")
+    day = F.floor(F.unix_seconds("received_at") / DAY_SECONDS)
+    for row in valid.select(day.alias("day")).distinct().orderBy("day").collect():
+        restate_day(valid, target, EPOCH + dt.timedelta(days=row["day"]))
 
 
 def restate_daily_report(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:

@@ -143,7 +143,7 @@ def test_restated_figures_survive_a_stop_and_repeated_runs(spark, sf_dir, scratc
         restate.restate_received_days(lines, target)
     restate.restate_received_days(lines, target)
     assert_same(history(), scratch_dir, restate.RESTATE_DAILY_REPORT_SQL)
-    restate.restate_day(lines, target, dt.date(2026, 3, 2))
+    restate.restate_day(restate.valid_lines(lines), target, dt.date(2026, 3, 2))
     assert_same(history(), scratch_dir, restate.RESTATE_DAILY_REPORT_SQL)
 
     current = restate.read_state(spark, target, restate.REPORT).select("request_date", "requests", "hosts")
