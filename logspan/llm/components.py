@@ -5,6 +5,10 @@ node on the smallest one it knows, then its smaller neighbours too.  After a
 number of rounds that grows with the logarithm of the longest chain, each
 component is a star around its smallest node.  Each round is saved in the
 shared work folder, so a lost executor repeats one round at most.
+
+A star may hold a large part of all links.  The few nodes with the most links
+are therefore sent to the links, which stay where they are; only the links of
+all other nodes move to meet their node.
 """
 
 from __future__ import annotations
@@ -15,15 +19,30 @@ from pyspark.sql import functions as F
 from logspan.session import materialize
 
 
+#: So many nodes are sent to all tasks; any other node has less than a share
+#: of 1 / ``CENTRES`` of all links.
+CENTRES = 1000
+#: Nodes with fewer links are never sent.
+CENTRE_FROM = 1000
+
+
+def _beside_lowest(links: DataFrame, low: DataFrame) -> DataFrame:
+    """Each link ``a``, ``b`` with ``low`` of its node ``a``; ``n`` counts the links of a node."""
+    centres = low.where(F.col("n") >= CENTRE_FROM).orderBy(F.desc("n"), "a").limit(CENTRES).select("a", "low")
+    centres = F.broadcast(centres)
+    others = links.join(centres.select("a"), "a", "left_anti").join(low.select("a", "low"), "a")
+    return links.join(centres, "a").unionByName(others)
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     both = links.select("a", "b").union(links.select("b", "a"))
-    low = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-    return both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+    low = both.groupBy("a").agg(F.min("b").alias("low"), F.count("*").alias("n")).select("a", F.least("a", "low").alias("low"), "n")
+    return _beside_lowest(both.where("b > a"), low).select(F.col("b").alias("a"), F.col("low").alias("b"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
-    low = links.groupBy("a").agg(F.min("b").alias("low"))
-    hung = links.join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).where("a != b")
+    low = links.groupBy("a").agg(F.min("b").alias("low"), F.count("*").alias("n"))
+    hung = _beside_lowest(links, low).select(F.col("b").alias("a"), F.col("low").alias("b")).where("a != b")
     return hung.union(low.select("a", F.col("low").alias("b"))).distinct()
 
 

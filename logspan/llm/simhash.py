@@ -11,6 +11,11 @@ variants meet in a shuffle, and the whole fingerprints are compared there.
 Only distinct fingerprints take part, so copies cost nothing, and fingerprints
 that meet send on a spanning tree of their links, not all pairs.
 
+Templates and boilerplate can give very many fingerprints one segment.  Around
+such a crowded value the remaining bits are cut and varied in the same way, so
+what meets in one place is bounded by the bits that are left, not by the size
+of the corpus.
+
 Defined results: NULL counts as empty; texts without words have fingerprint
 zero and are linked like any other; of a group the row with the smallest key
 stays (a NULL key comes last, among repeated rows the first one read stays).
@@ -37,6 +42,11 @@ _PART = 1 << 20
 #: Beyond this size a set of equal variants is searched by flipping bits,
 #: whose cost grows with the set and not with its square.
 FLIP_FROM = 12_000
+#: A segment value that so many fingerprints share is split by the other bits.
+#: Of these values the most frequent ``CROWDED`` are split, so that their list
+#: stays small; any other one holds less than a share of 1 / ``CROWDED``.
+SPLIT_FROM = 100_000
+CROWDED = 2000
 
 
 def shingle_hashes(text: bytes, words: int):
@@ -79,22 +89,69 @@ def fingerprints(docs: DataFrame, words: int = 3, key: str = "doc_id", text: str
     return rows.mapInArrow(run, rows.select("row", "key", F.lit(0).cast("long").alias("fingerprint")).schema)
 
 
-def _segments(distance: int) -> list[tuple[int, int]]:
+def _segments(distance: int, bits: int = 64) -> list[tuple[int, int]]:
     """First bit and width of the fewest segments of which one differs by one bit at most."""
     n = distance // 2 + 1
-    edges = [64 * i // n for i in range(n + 1)]
+    edges = [bits * i // n for i in range(n + 1)]
     return [(a, b - a) for a, b in zip(edges, edges[1:])]
 
 
-def variants(found: np.ndarray, distance: int) -> np.ndarray:
-    """For each fingerprint (rows) its segments without one bit (columns), with the place of that bit on top."""
+def _segment(found: np.ndarray, first: int, width: int) -> np.ndarray:
+    return (found >> np.uint64(first)) & np.uint64((1 << width) - 1)
+
+
+def variants(found: np.ndarray, distance: int, bits: int = 64) -> np.ndarray:
+    """For each fingerprint (rows) its segments without one bit (columns, one for each bit), with the place of that bit on top."""
     columns = []
-    for first, width in _segments(distance):
-        segment = (found >> np.uint64(first)) & np.uint64((1 << width) - 1)
+    for first, width in _segments(distance, bits):
+        segment = _segment(found, first, width)
         columns += [segment & np.uint64(~(1 << bit) & (1 << 32) - 1) | np.uint64(first + bit << 32) for bit in range(width)]
     return np.stack(columns, axis=1)
 
 
+def meeting_keys(found: np.ndarray, distance: int, crowded: dict[int, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Keys under which fingerprints meet, and the fingerprint of each key.
+
+    Any two within ``distance`` bits share a key.  ``crowded`` has the sorted
+    crowded values of the segment that begins at a bit.  All fingerprints whose
+    segment is such a value or one bit away from it meet around that value,
+    under the variants of their other bits.
+    """
+    keys = variants(found, distance)
+    open_keys, parts = np.ones(keys.shape, bool), []
+    for first, width in _segments(distance):
+        if first not in crowded:
+            continue
+        flips = np.array([0] + [1 << bit for bit in range(width)], np.uint64)
+        near = _segment(found, first, width)[:, None] ^ flips
+        around = np.isin(near, crowded[first])
+        # A variant stands for two values; it is left out if either is crowded.
+        open_keys[:, first : first + width] = ~(around[:, 1:] | around[:, :1])
+        row, flip = np.nonzero(around)
+        low = np.uint64((1 << first) - 1)
+        others = found[row] & low | (found[row] >> np.uint64(width)) & ~low if first + width < 64 else found[row] & low
+        fine = variants(others, distance, 64 - width)
+        # From the top: a mark, the segment, its crowded value, the place of the missing bit, the other bits' piece.
+        fine = (fine >> np.uint64(32)) << np.uint64(16) | fine & np.uint64(0xFFFF)
+        centre = np.uint64(1 << 62 | first << 54) | near[row, flip] << np.uint64(22)
+        parts.append(((centre[:, None] | fine).reshape(-1), np.repeat(found[row], fine.shape[1])))
+    parts.append((keys[open_keys], found[np.nonzero(open_keys)[0]]))
+    return np.concatenate([k for k, _ in parts]), np.concatenate([f for _, f in parts])
+
+
+def _crowded(distinct: DataFrame, distance: int) -> dict[int, np.ndarray]:
+    """The most frequent segment values that at least ``SPLIT_FROM`` fingerprints share, by first bit."""
+    cut = [
+        F.struct(F.lit(first).alias("first"), F.shiftrightunsigned("fingerprint", first).bitwiseAND(F.lit((1 << width) - 1)).alias("value"))
+        for first, width in _segments(distance)
+    ]
+    counts = distinct.select(F.explode(F.array(*cut)).alias("segment")).groupBy("segment").count().where(F.col("count") >= SPLIT_FROM)
+    found: dict[int, list[int]] = {}
+    for row in counts.orderBy(F.desc("count"), "segment").limit(CROWDED).collect():
+        found.setdefault(row["segment"]["first"], []).append(row["segment"]["value"])
+    return {first: np.sort(np.array(values, np.uint64)) for first, values in found.items()}
+
+
 def trees(found: np.ndarray, distance: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """Links that connect those of a few fingerprints which differ by few bits, directly or through others."""
     links, left = [], found
@@ -133,13 +190,14 @@ def flipped_trees(found: np.ndarray, distance: int) -> list[tuple[np.ndarray, np
 
 
 def _links(distinct: DataFrame, distance: int) -> DataFrame:
+    crowded = _crowded(distinct, distance)
+
     def spread(batches):
         for batch in batches:
             found = batch.column(0).to_numpy().view(np.uint64)
             for part in np.split(found, range(2000, len(found), 2000)):
-                keys = variants(part, distance)
-                repeated = np.repeat(part, keys.shape[1])
-                yield pa.RecordBatch.from_arrays([pa.array(keys.reshape(-1).view(np.int64)), pa.array(repeated.view(np.int64))], ["variant", "fingerprint"])
+                keys, whose = meeting_keys(part, distance, crowded)
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(whose.view(np.int64))], ["variant", "fingerprint"])
 
     def meet(batches):
         rest_v, rest_f = np.zeros(0, np.int64), np.zeros(0, np.uint64)
@@ -174,7 +232,7 @@ def near_duplicates(docs: DataFrame, words: int = 3, distance: int = 3, key: str
         raise ValueError("distance must be 2 to 7")
     found = materialize(fingerprints(docs, words, key, text), "fingerprints")
     first = F.min(F.struct(F.col("key").isNull(), "key", "row")).alias("first")
-    distinct = found.groupBy("fingerprint").agg(first)
+    distinct = materialize(found.groupBy("fingerprint").agg(first), "distinct-fingerprints")
     roots = components(_links(distinct.select("fingerprint"), distance))
     placed = distinct.join(roots, distinct.fingerprint == roots.node, "left").select(
         "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")

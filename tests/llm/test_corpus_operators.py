@@ -184,6 +184,45 @@ def test_both_searches_connect_the_same_fingerprints():
     assert groups(simhash.trees(found, 2)) == groups(simhash.flipped_trees(found, 2))
 
 
+@pytest.mark.parametrize("distance", [2, 3, 5, 7])
+def test_fingerprints_around_crowded_segments_still_meet(distance):
+    rng = np.random.default_rng(distance)
+    one = np.uint64(1)
+    found = rng.integers(0, 1 << 63, 40).astype(np.uint64)
+    for _ in range(distance):
+        found = np.concatenate([found, found[-120:] ^ one << rng.integers(0, 64, len(found[-120:])).astype(np.uint64)])
+    found = np.unique(found)
+    # Every third value of every segment is crowded, and so are some values next to it.
+    crowded = {}
+    for first, width in simhash._segments(distance):
+        values = (found[::3] >> np.uint64(first)) & np.uint64((1 << width) - 1)
+        crowded[first] = np.unique(np.concatenate([values, values[::2] ^ one]))
+    keys, whose = simhash.meeting_keys(found, distance, crowded)
+    held = collections.defaultdict(set)
+    for key, value in zip(keys.tolist(), whose.tolist()):
+        assert key not in held[value]
+        held[value].add(key)
+    near = [(a, b) for a in found.tolist() for b in found.tolist() if a < b and (a ^ b).bit_count() <= distance]
+    assert len(near) > 100 and all(held[a] & held[b] for a, b in near)
+
+
+def test_groups_stay_the_same_when_segments_and_stars_are_split(spark, monkeypatch):
+    rng = random.Random(8)
+    texts = []
+    for _ in range(6):
+        words = _prose(rng, 400).split()
+        for _ in range(15):
+            texts.append(" ".join(words))
+            words[rng.randrange(400)] = "changed"
+    docs = _docs(spark, texts)
+    whole = {r["doc_id"]: (r["component_id"], r["kept"]) for r in simhash.near_duplicates(docs).collect()}
+    monkeypatch.setattr(simhash, "SPLIT_FROM", 2)
+    monkeypatch.setattr(components, "CENTRE_FROM", 2)
+    monkeypatch.setattr(components, "CENTRES", 3)
+    split = {r["doc_id"]: (r["component_id"], r["kept"]) for r in simhash.near_duplicates(docs).collect()}
+    assert split == whole and len({c for c, _ in whole.values()}) < len(texts)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(1, 60).selectExpr("id a", "id - 1 b").union(spark.range(1).selectExpr("99L a", "98L b"))
     assert {r["node"]: r["root"] for r in components.components(links).collect()} == {**{i: 0 for i in range(1, 60)}, 99: 98}
