@@ -13,7 +13,7 @@ all other nodes move to meet their node.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from logspan.session import materialize
@@ -22,38 +22,49 @@ from logspan.session import materialize
 #: So many nodes are sent to all tasks; any other node has less than a share
 #: of 1 / ``CENTRES`` of all links.
 CENTRES = 1000
-#: Nodes with fewer links are never sent.
+#: Nodes with fewer links are not sent.
 CENTRE_FROM = 1000
 
 
-def _beside_lowest(links: DataFrame, low: DataFrame) -> DataFrame:
+def _beside_lowest(links: DataFrame, low: DataFrame, centred: bool) -> DataFrame:
     """Each link ``a``, ``b`` with ``low`` of its node ``a``; ``n`` counts the links of a node."""
+    if not centred:
+        return links.join(low.select("a", "low"), "a")
     centres = low.where(F.col("n") >= CENTRE_FROM).orderBy(F.desc("n"), "a").limit(CENTRES).select("a", "low")
     centres = F.broadcast(centres)
     others = links.join(centres.select("a"), "a", "left_anti").join(low.select("a", "low"), "a")
     return links.join(centres, "a").unionByName(others)
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, centred: bool) -> DataFrame:
     both = links.select("a", "b").union(links.select("b", "a"))
     low = both.groupBy("a").agg(F.min("b").alias("low"), F.count("*").alias("n")).select("a", F.least("a", "low").alias("low"), "n")
-    return _beside_lowest(both.where("b > a"), low).select(F.col("b").alias("a"), F.col("low").alias("b"))
+    return _beside_lowest(both.where("b > a"), low, centred).select(F.col("b").alias("a"), F.col("low").alias("b"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, centred: bool) -> DataFrame:
     low = links.groupBy("a").agg(F.min("b").alias("low"), F.count("*").alias("n"))
-    hung = _beside_lowest(links, low).select(F.col("b").alias("a"), F.col("low").alias("b")).where("a != b")
+    hung = _beside_lowest(links, low, centred).select(F.col("b").alias("a"), F.col("low").alias("b")).where("a != b")
     return hung.union(low.select("a", F.col("low").alias("b"))).distinct()
 
 
+def _state(links: DataFrame) -> Row:
+    """The number of link ends, a checksum of the links and the most links of a node."""
+    ends = links.select(F.explode(F.array("a", "b")).alias("node"), F.hash("a", "b").cast("long").alias("mark"))
+    nodes = ends.groupBy("node").agg(F.count("*").alias("n"), F.sum("mark").alias("mark"))
+    return nodes.agg(F.sum("n"), F.sum(F.col("mark").cast("decimal(38,0)")), F.max("n").alias("most")).first()
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node of its component, for every node
     but the roots.  ``links`` has two long columns ``a`` and ``b``."""
     links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()
-    state = None
+    links = materialize(links, "links")
+    state = _state(links)
     while True:
-        links = materialize(_small_star(_large_star(links)), "components")
-        seen = links.agg(F.count("*"), F.sum(F.hash("a", "b").cast("decimal(38,0)"))).first()
-        if seen == state:
+        # Within a round a node never meets more links than it has now.
+        centred = (state["most"] or 0) >= CENTRE_FROM
+        links = materialize(_small_star(_large_star(links, centred), centred), "components")
+        before, state = state, _state(links)
+        if state == before:
             return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        state = seen
