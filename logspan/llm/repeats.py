@@ -20,7 +20,11 @@ Equal texts are found first: they are removed whole, and one of each stands
 for all in the search.
 
 Strings are compared by 64-bit hashes of exactly their bytes; equal hashes
-count as equal strings, without a look at the bytes.  Texts are kept
+count as equal strings, without a look at the bytes.  Ranks of the samples
+could settle ties between suffixes without hashes, but which of its 12 samples
+a suffix needs depends on the suffix it meets.  In one memory that is a look-up;
+between machines every suffix would have to bring all 12 ranks along instead of
+one hash.  Texts are kept
 in blocks in a bucketed table, so the marks join them without moving the text.
 
 Defined results: NULL and empty texts have no bytes and no spans; matches never
