@@ -7,7 +7,7 @@ window closes when the clock passes its end plus the lateness, and a visit when
 the clock passes its last request plus the gap plus the lateness.
 
 Each micro-batch reads what the batch before left open, adds its own lines, and
-writes two small tables: what closed now, and what is still open.  Both belong
+writes what closed now and what is still open, as two parts of one table.  Both belong
 to the batch and are overwritten when it is replayed, so a restart reports
 nothing twice and loses nothing.  The work of a batch depends on its own lines
 and on what is open, not on the history.
@@ -27,15 +27,15 @@ MINUTE, FIVE_MINUTES = 60, 300
 #: ``width`` of a visit and of the row that keeps the clock.
 VISIT, CLOCK = 0, -1
 
-OPEN, CLOSED, SIGHTINGS = "open", "closed", "new-hosts"
+WINDOWS, SIGHTINGS = "windows", "new-hosts"
 _COLUMNS = "width int, host string, first timestamp, last timestamp, requests bigint, server_errors bigint"
-_SCHEMA = f"{_COLUMNS}, batch_id bigint"
+_SCHEMA = f"{_COLUMNS}, closed boolean, batch_id bigint"
 _SIGHTING_SCHEMA = "host string, first_received_at timestamp, batch_id bigint"
 
 
-def _write(rows: DataFrame, path: str, batch_id: int) -> None:
+def _write(rows: DataFrame, path: str, batch_id: int, *parts: str) -> None:
     (rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts, "batch_id").parquet(path))
 
 
 def _windows(valid: DataFrame, lateness_seconds: int) -> DataFrame:
@@ -72,7 +72,7 @@ def _joined_visits(parts: DataFrame, gap_seconds: int) -> DataFrame:
 def close_windows(kinds: DataFrame, output: str, batch_id: int, lateness_seconds: int = 600, gap_seconds: int = 1800) -> None:
     """Take in one batch of new classified lines; write what it closes and what stays open."""
     spark = kinds.sparkSession
-    before = f"{os.path.join(output, OPEN)}/batch_id={batch_id - 1}"
+    before = f"{os.path.join(output, WINDOWS)}/closed=false/batch_id={batch_id - 1}"
     left = _read(spark, before, _COLUMNS)
     arrived = kinds.agg(F.max("received_at").alias("at")).union(left.where(F.col("width") == CLOCK).select("first"))
     clock = F.lit(arrived.agg(F.unix_micros(F.max("at"))).first()[0]).cast("bigint")
@@ -83,15 +83,13 @@ def close_windows(kinds: DataFrame, output: str, batch_id: int, lateness_seconds
     visits = _joined_visits(left.where(F.col("width") == VISIT).unionByName(_visits(valid, lateness_seconds, gap_seconds)), gap_seconds)
     after = F.when(F.col("width") == VISIT, gap_seconds).otherwise(F.col("width")).cast("bigint") + lateness_seconds
     ends = F.unix_micros("last") + after * 1_000_000
-    rows = windows.unionByName(visits).withColumn("closes", F.coalesce(ends < clock, F.lit(False))).persist()
-    try:
-        _write(rows.where("closes").drop("closes"), os.path.join(output, CLOSED), batch_id)
-        newest = spark.range(1, numPartitions=1).select(
-            F.lit(CLOCK).alias("width"), F.lit(None).cast("string").alias("host"), F.timestamp_micros(clock).alias("first"),
-            F.lit(None).cast("timestamp").alias("last"), F.lit(0).cast("bigint").alias("requests"), F.lit(0).cast("bigint").alias("server_errors"))
-        _write(rows.where("NOT closes").drop("closes").unionByName(newest), os.path.join(output, OPEN), batch_id)
-    finally:
-        rows.unpersist()
+    rows = windows.unionByName(visits).withColumn("closed", F.coalesce(ends < clock, F.lit(False)))
+    newest = spark.range(1, numPartitions=1).select(
+        F.lit(CLOCK).alias("width"), F.lit(None).cast("string").alias("host"), F.timestamp_micros(clock).alias("first"),
+        F.lit(None).cast("timestamp").alias("last"), F.lit(0).cast("bigint").alias("requests"), F.lit(0).cast("bigint").alias("server_errors"),
+        F.lit(False).alias("closed"))
+    # Few rows: gathered into few files.
+    _write(rows.unionByName(newest).hint("rebalance"), os.path.join(output, WINDOWS), batch_id, "closed")
 
 
 def report_new_hosts(kinds: DataFrame, output: str, batch_id: int) -> None:
@@ -112,11 +110,12 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def _reported(spark: SparkSession, output: str, width: int, open_too: bool) -> DataFrame:
-    rows = _read(spark, os.path.join(output, CLOSED), _SCHEMA)
+    rows = _read(spark, os.path.join(output, WINDOWS), _SCHEMA)
+    shown = F.col("closed")
     if open_too:
-        still = _read(spark, os.path.join(output, OPEN), _SCHEMA)
-        rows = rows.unionByName(still.where(F.col("batch_id") == still.agg(F.max("batch_id")).scalar()))
-    return rows.where(F.col("width") == width)
+        still = rows.where("NOT closed")
+        shown = shown | (F.col("batch_id") == still.agg(F.max("batch_id")).scalar())
+    return rows.where(shown & (F.col("width") == width))
 
 
 def windows(spark: SparkSession, output: str, width: int, open_too: bool = True) -> DataFrame:

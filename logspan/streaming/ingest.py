@@ -6,9 +6,12 @@ in the query checkpoint.  Every micro-batch goes through one
 ``foreachBatch`` writer that makes its output idempotent:
 
 * the batch is deduplicated on (log_file, line_no), keeping the earliest
-  delivery, and parsed once;
+  delivery;
 * keys already stored by *earlier* batches are removed; which they are is
   kept as ranges of line numbers for each file, so no earlier line is read;
+* what is left is parsed and stored in one pass; everything else that the
+  batch adds is computed from the stored columns, so no line is parsed twice
+  and none is held in memory;
 * the batch's rows land in their own ``batch_id`` partitions, written with
   dynamic partition overwrite, so a batch replayed after a crash replaces
   exactly its own earlier output and nothing else.
@@ -17,8 +20,7 @@ Hence a stop at any point followed by a restart yields the same tables: no
 row is lost (the source replays the uncommitted batch) and none is doubled
 (the replay overwrites its own folder and skips keys of earlier batches).
 
-One table under the output folder, ``lines``, partitioned by (log_file,
-batch_id), holds every stored line once: its key, arrival instant, class
+One table under the output folder, ``lines``, partitioned by batch_id, holds every stored line once: its key, arrival instant, class
 (blank, valid, malformed), the nine record columns (valid lines) and the
 untouched text (malformed lines).  The record table and the quarantine are
 its valid and malformed rows.  Per-batch count deltas for the running
@@ -40,21 +42,17 @@ from logspan.session import path_exists
 
 LINES, DELTAS, RANGES = "lines", "deltas", "ranges"
 
-# Stored lines are partitioned by a hash of their file and by batch: a fixed
-# number of folders for each batch, and a batch looks for copies only in the
-# buckets of its own files.
-BUCKETS = 64
 _RECORD_FIELDS = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RECORD_SCHEMA.fields)
 STORED_SCHEMA = (f"log_file string, line_no bigint, received_at timestamp, kind string, "
-                 f"{_RECORD_FIELDS}, value string, bucket int, batch_id bigint")
+                 f"{_RECORD_FIELDS}, value string, batch_id bigint")
 
 # Ranges of stored line numbers end at multiples of this, so that a lookup meets
 # few ranges however patchy a file is.
 RANGE_LINES = 10_000
-RANGE_SCHEMA = "log_file string, block bigint, first_line bigint, last_line bigint, bucket int, batch_id bigint"
+RANGE_SCHEMA = "log_file string, block bigint, first_line bigint, last_line bigint, batch_id bigint"
 
 # Running aggregates maintained from each batch's newly stored lines:
-# name -> function of the new classified lines giving a small delta table.
+# name -> function of those lines, as stored, giving a small delta table.
 DeltaFn = Callable[[DataFrame], DataFrame]
 
 # Called with each batch's newly stored lines, the output folder and the batch id.
@@ -68,10 +66,11 @@ def line_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -
             .parquet(landing))
 
 
-def _write_batch(df: DataFrame, path: str, partitions: list[str]) -> None:
-    (df.write.mode("overwrite")
+def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+     .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partitions)
+     .partitionBy("batch_id")
      .parquet(path))
 
 
@@ -79,15 +78,12 @@ def _line_block() -> Column:
     return F.floor((F.col("line_no") - 1) / RANGE_LINES)
 
 
-def line_ranges(lines: DataFrame, *file_columns: str) -> DataFrame:
-    """The line numbers of each file as ranges: log_file, block, first_line, last_line.
-
-    ``file_columns`` are the same for all lines of a file and are kept.
-    """
-    in_block = Window.partitionBy(*file_columns, "log_file", "block").orderBy("line_no")
-    rows = lines.select(*file_columns, "log_file", _line_block().alias("block"), "line_no")
+def line_ranges(lines: DataFrame) -> DataFrame:
+    """The line numbers of each file as ranges: log_file, block, first_line, last_line."""
+    in_block = Window.partitionBy("log_file", "block").orderBy("line_no")
+    rows = lines.select("log_file", _line_block().alias("block"), "line_no")
     rows = rows.withColumn("run", F.col("line_no") - F.row_number().over(in_block))
-    return rows.groupBy(*file_columns, "log_file", "block", "run").agg(
+    return rows.groupBy("log_file", "block", "run").agg(
         F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line")).drop("run")
 
 
@@ -112,39 +108,22 @@ class ExactlyOnceWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        first = dedup_redelivered_lines(batch).persist()
-        try:
-            self._store(spark, first, batch_id)
-        finally:
-            first.unpersist()
-
-    def _store(self, spark: SparkSession, first: DataFrame, batch_id: int) -> None:
-        bucket = F.pmod(F.xxhash64("log_file"), F.lit(BUCKETS)).cast("int")
-        first = first.withColumn("bucket", bucket)
-        buckets = [r[0] for r in first.select("bucket").distinct().collect()]
         lines_path, ranges_path = self.table(LINES), self.table(RANGES)
+        # Dealt out by key beforehand, copies meet with one shuffle and one sort.
+        first = dedup_redelivered_lines(batch.repartition(*KEY))
         if path_exists(spark, ranges_path):
             first = without_stored(first, spark.read.schema(RANGE_SCHEMA).parquet(ranges_path)
-                                   .filter(F.col("bucket").isin(buckets) & (F.col("batch_id") < batch_id)))
-        kinds = with_kind(first).withColumn("batch_id", F.lit(batch_id)).persist()
-        try:
-            stored = kinds.select(
-                *KEY, "received_at", "kind", *RECORD_COLUMNS,
-                F.when(F.col("kind") == "malformed", F.col("value")).alias("value"),
-                "bucket", "batch_id")
-            # Range partitioning keeps few files per bucket while splitting a
-            # log file that holds most of the batch over several tasks.
-            _write_batch(stored.repartitionByRange("bucket", "log_file", "line_no"), lines_path,
-                         ["bucket", "batch_id"])
-            _write_batch(line_ranges(kinds, "bucket").withColumn("batch_id", F.lit(batch_id)), ranges_path, ["bucket", "batch_id"])
-            for name, fn in self.deltas.items():
-                delta = fn(kinds.drop("bucket")).withColumn("batch_id", F.lit(batch_id))
-                _write_batch(delta, os.path.join(self.table(DELTAS), name),
-                             [c for c in ("gid", "batch_id") if c in delta.columns])
-            if self.then:
-                self.then(kinds, self.output, batch_id)
-        finally:
-            kinds.unpersist()
+                                   .filter(F.col("batch_id") < batch_id))
+        _write_batch(with_kind(first).select(
+            *KEY, "received_at", "kind", *RECORD_COLUMNS,
+            F.when(F.col("kind") == "malformed", F.col("value")).alias("value")), lines_path, batch_id)
+
+        stored = read_lines_table(spark, self.output).filter(F.col("batch_id") == batch_id).drop("batch_id")
+        _write_batch(line_ranges(stored), ranges_path, batch_id)
+        for name, fn in self.deltas.items():
+            _write_batch(fn(stored), os.path.join(self.table(DELTAS), name), batch_id)
+        if self.then:
+            self.then(stored, self.output, batch_id)
 
 
 def start_ingest(lines: DataFrame, output: str, checkpoint: str,

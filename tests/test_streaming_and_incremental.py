@@ -9,7 +9,7 @@ import time
 from pyspark.sql import functions as F
 
 from logspan.plans import incremental
-from logspan.streaming import jobs
+from logspan.streaming import closing, jobs
 from logspan.streaming.ingest import ExactlyOnceWriter, line_stream, read_records_table
 
 T0 = dt.datetime(2026, 3, 1, 10, 0, 0)
@@ -123,6 +123,17 @@ def test_replayed_batch_changes_nothing(spark, scratch_dir):
     assert len(first) == 31
 
 
+def test_a_batch_of_many_log_files_writes_few_files(spark, scratch_dir):
+    rows = [(f"s{i}/a.log", 1, T0, _line(f"h{i}", i % 60)) for i in range(200)]
+    df = spark.createDataFrame(rows, "log_file string, line_no long, received_at timestamp, value string")
+    out = os.path.join(scratch_dir, "out")
+    ExactlyOnceWriter(out, jobs.DELTA_TABLES, closing.close_windows)(df, 0)
+    assert read_records_table(spark, out).count() == 200
+    assert spark.read.parquet(os.path.join(out, "lines")).where("batch_id = 0").count() == 200
+    written = [f for _, _, names in os.walk(out) for f in names if f.endswith(".parquet")]
+    assert len(written) <= 40
+
+
 def test_incremental_load_resumes_without_loss_or_duplicates(spark, data_root, scratch_dir):
     tables = f"{data_root}/sf0.01"
     lines = spark.read.parquet(f"{tables}/access_lines.parquet")
