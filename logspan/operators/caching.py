@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 
 from logspan.session import materialize
 
-#: Requests compared in one group.  The cells number half the square of the blocks.
-BLOCK = 1 << 21
+#: Requests compared in one group, which a Python worker holds in memory with about
+#: twenty numbers for each.  The cells number half the square of the blocks.
+BLOCK = 1 << 18
 
 
 def smaller_before(values: np.ndarray) -> np.ndarray:

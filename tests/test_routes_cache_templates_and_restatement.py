@@ -7,6 +7,7 @@ import datetime as dt
 import itertools
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -150,3 +151,13 @@ def test_restated_figures_survive_a_stop_and_repeated_runs(spark, sf_dir, scratc
     assert_same(current, scratch_dir, f"""
         SELECT request_date, max(requests) AS requests, max(hosts) AS hosts
         FROM ({restate.RESTATE_DAILY_REPORT_SQL}) GROUP BY request_date""")
+
+
+def test_a_block_of_requests_needs_little_memory():
+    previous = np.random.default_rng(5).permutation(caching.BLOCK)
+    tracemalloc.start()
+    try:
+        caching.smaller_before(previous)
+        assert tracemalloc.get_traced_memory()[1] < 40 * 2**20
+    finally:
+        tracemalloc.stop()
