@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from logspan.functions.clf import log_date, log_size, log_status, log_timestamp
-from logspan.operators.parse import parse_access_lines, parse_quality
+from logspan.operators.parse import parse_access_lines, parse_quality, with_kind
 
 BASE = '192.0.2.7 - - [15/Jul/2027:16:41:07 -0400] "GET /a HTTP/1.0" 200 512'
 
@@ -179,3 +180,20 @@ def test_results_do_not_depend_on_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert out[0] == out[1] == out[2]
+
+
+def test_line_breaks_inside_a_line(spark):
+    # Made-up lines: a request and a size may hold line breaks, many of them may not pass for fields.
+    rows = parse(spark, [_line('"GET /a HTTP\n1\n0"'), "\n".join("abcdefghijk"), "\n".join("abcdefghijk") + '"\n200\n5',
+                         _line() + "\n", _line(status="\n200", size="\n5")])
+    assert [rows[i]["valid"] for i in range(5)] == [True, False, False, True, True]
+    assert (rows[0]["path"], rows[0]["protocol"], rows[4]["size"]) == ("/a", "HTTP\n1\n0", 5)
+
+
+def test_generated_parse_code_is_small_enough_to_be_compiled(spark, scratch_dir, capsys):
+    # The JVM only interprets methods of more than 8,000 bytes.
+    path = f"{scratch_dir}/lines"
+    spark.createDataFrame([("f", 1, BASE)], "log_file string, line_no long, value string").write.parquet(path)
+    with_kind(spark.read.parquet(path)).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
