@@ -75,7 +75,7 @@ def close_windows(kinds: DataFrame, output: str, batch_id: int, lateness_seconds
     before = f"{os.path.join(output, WINDOWS)}/closed=false/batch_id={batch_id - 1}"
     left = _read(spark, before, _COLUMNS)
     arrived = kinds.agg(F.max("received_at").alias("at")).union(left.where(F.col("width") == CLOCK).select("first"))
-    clock = F.lit(arrived.agg(F.unix_micros(F.max("at"))).first()[0]).cast("bigint")
+    arrived = arrived.agg(F.max("at").alias("at"))
 
     valid = kinds.where("kind = 'valid'").select("host", "timestamp", "received_at", "status")
     windows = left.where("width > 0").unionByName(_windows(valid, lateness_seconds)).groupBy("width", "host", "first", "last").agg(
@@ -83,9 +83,9 @@ def close_windows(kinds: DataFrame, output: str, batch_id: int, lateness_seconds
     visits = _joined_visits(left.where(F.col("width") == VISIT).unionByName(_visits(valid, lateness_seconds, gap_seconds)), gap_seconds)
     after = F.when(F.col("width") == VISIT, gap_seconds).otherwise(F.col("width")).cast("bigint") + lateness_seconds
     ends = F.unix_micros("last") + after * 1_000_000
-    rows = windows.unionByName(visits).withColumn("closed", F.coalesce(ends < clock, F.lit(False)))
-    newest = spark.range(1, numPartitions=1).select(
-        F.lit(CLOCK).alias("width"), F.lit(None).cast("string").alias("host"), F.timestamp_micros(clock).alias("first"),
+    rows = windows.unionByName(visits).withColumn("closed", F.coalesce(ends < F.unix_micros(arrived.scalar()), F.lit(False)))
+    newest = arrived.select(
+        F.lit(CLOCK).alias("width"), F.lit(None).cast("string").alias("host"), F.col("at").alias("first"),
         F.lit(None).cast("timestamp").alias("last"), F.lit(0).cast("bigint").alias("requests"), F.lit(0).cast("bigint").alias("server_errors"),
         F.lit(False).alias("closed"))
     # Few rows: gathered into few files.

@@ -12,9 +12,9 @@ in the query checkpoint.  Every micro-batch goes through one
 * what is left is parsed and stored in one pass; everything else that the
   batch adds is computed from the stored columns, so no line is parsed twice
   and none is held in memory;
-* the batch's rows land in their own ``batch_id`` partitions, written with
-  dynamic partition overwrite, so a batch replayed after a crash replaces
-  exactly its own earlier output and nothing else.
+* the steps after that do not depend on each other and run side by side;
+* the batch's rows land in their own ``batch_id`` folders, so a batch replayed
+  after a crash replaces exactly its own earlier output and nothing else.
 
 Hence a stop at any point followed by a restart yields the same tables: no
 row is lost (the source replays the uncommitted batch) and none is doubled
@@ -31,7 +31,10 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -43,8 +46,9 @@ from logspan.session import path_exists
 LINES, DELTAS, RANGES = "lines", "deltas", "ranges"
 
 _RECORD_FIELDS = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RECORD_SCHEMA.fields)
-STORED_SCHEMA = (f"log_file string, line_no bigint, received_at timestamp, kind string, "
-                 f"{_RECORD_FIELDS}, value string, batch_id bigint")
+_BATCH_SCHEMA = (f"log_file string, line_no bigint, received_at timestamp, kind string, "
+                 f"{_RECORD_FIELDS}, value string")
+STORED_SCHEMA = f"{_BATCH_SCHEMA}, batch_id bigint"
 
 # Ranges of stored line numbers end at multiples of this, so that a lookup meets
 # few ranges however patchy a file is.
@@ -66,12 +70,17 @@ def line_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -
             .parquet(landing))
 
 
+def _batch_folder(path: str, batch_id: int) -> str:
+    return os.path.join(path, f"batch_id={batch_id}")
+
+
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-     .write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id")
-     .parquet(path))
+    """Write a batch's rows to its own folder.
+
+    The number stays out of the rows, so every batch has the same plan and
+    runs the code that was compiled for the first one.
+    """
+    df.write.mode("overwrite").parquet(_batch_folder(path, batch_id))
 
 
 def _line_block() -> Column:
@@ -98,7 +107,7 @@ def without_stored(lines: DataFrame, ranges: DataFrame) -> DataFrame:
 class ExactlyOnceWriter:
     """The ``foreachBatch`` function of the ingest query (see module doc)."""
 
-    def __init__(self, output: str, deltas: dict[str, DeltaFn] | None = None, then: BatchFn | None = None):
+    def __init__(self, output: str, deltas: dict[str, DeltaFn] | None = None, *then: BatchFn):
         self.output = output
         self.deltas = deltas or {}
         self.then = then
@@ -118,19 +127,22 @@ class ExactlyOnceWriter:
             *KEY, "received_at", "kind", *RECORD_COLUMNS,
             F.when(F.col("kind") == "malformed", F.col("value")).alias("value")), lines_path, batch_id)
 
-        stored = read_lines_table(spark, self.output).filter(F.col("batch_id") == batch_id).drop("batch_id")
-        _write_batch(line_ranges(stored), ranges_path, batch_id)
-        for name, fn in self.deltas.items():
-            _write_batch(fn(stored), os.path.join(self.table(DELTAS), name), batch_id)
-        if self.then:
-            self.then(stored, self.output, batch_id)
+        stored = spark.read.schema(_BATCH_SCHEMA).parquet(_batch_folder(lines_path, batch_id))
+        steps = [partial(_write_batch, line_ranges(stored), ranges_path, batch_id)]
+        steps += [partial(_write_batch, fn(stored), os.path.join(self.table(DELTAS), name), batch_id)
+                  for name, fn in self.deltas.items()]
+        steps += [partial(fn, stored, self.output, batch_id) for fn in self.then]
+        in_thread = inheritable_thread_target(spark)
+        with ThreadPoolExecutor(len(steps)) as pool:
+            for step in [pool.submit(in_thread(step)) for step in steps]:
+                step.result()
 
 
 def start_ingest(lines: DataFrame, output: str, checkpoint: str,
-                 deltas: dict[str, DeltaFn] | None = None, then: BatchFn | None = None,
+                 deltas: dict[str, DeltaFn] | None = None, then: tuple[BatchFn, ...] = (),
                  available_now: bool = True):
     """Start the ingest query; returns the StreamingQuery."""
-    writer = ExactlyOnceWriter(output, deltas, then)
+    writer = ExactlyOnceWriter(output, deltas, *then)
     stream = (lines.writeStream.foreachBatch(writer)
               .option("checkpointLocation", checkpoint))
     stream = stream.trigger(availableNow=True) if available_now else stream.trigger(

@@ -15,6 +15,7 @@ Windows and visits are reported once, when no line can change them any more
 from __future__ import annotations
 
 import os
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,11 +100,8 @@ def _figure(spark: SparkSession, output: str, name: str, out_key: str | None = N
 def run_ingest(lines: DataFrame, output: str, checkpoint: str,
                lateness_seconds: int = 600, timeout_seconds: float | None = None) -> None:
     """Run the ingest query over all available lines and wait for it."""
-    def close(kinds: DataFrame, output: str, batch_id: int) -> None:
-        closing.close_windows(kinds, output, batch_id, lateness_seconds)
-        closing.report_new_hosts(kinds, output, batch_id)
-
-    query = start_ingest(lines, output, checkpoint, DELTA_TABLES, close)
+    close = partial(closing.close_windows, lateness_seconds=lateness_seconds)
+    query = start_ingest(lines, output, checkpoint, DELTA_TABLES, (close, closing.report_new_hosts))
     query.awaitTermination(timeout_seconds)
     if query.exception() is not None:
         raise query.exception()

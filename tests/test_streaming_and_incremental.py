@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import threading
 import time
 
 from pyspark.sql import functions as F
@@ -123,6 +124,18 @@ def test_replayed_batch_changes_nothing(spark, scratch_dir):
     assert len(first) == 31
 
 
+def test_independent_steps_of_a_batch_run_side_by_side(spark, scratch_dir):
+    df = spark.createDataFrame(_arrivals(), "log_file string, line_no long, received_at timestamp, value string")
+    both, seen = threading.Barrier(2, timeout=60), []
+
+    def step(stored, output, batch_id):
+        both.wait()
+        seen.append((stored.count(), batch_id))
+
+    ExactlyOnceWriter(os.path.join(scratch_dir, "out"), None, step, step)(df, 3)
+    assert seen == [(33, 3)] * 2
+
+
 def test_a_batch_of_many_log_files_writes_few_files(spark, scratch_dir):
     rows = [(f"s{i}/a.log", 1, T0, _line(f"h{i}", i % 60)) for i in range(200)]
     df = spark.createDataFrame(rows, "log_file string, line_no long, received_at timestamp, value string")
