@@ -20,7 +20,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logspan.session import path_exists
+from logspan.session import no_rows, path_exists
 
 #: Widths of the windows, in seconds.
 MINUTE, FIVE_MINUTES = 60, 300
@@ -88,8 +88,7 @@ def close_windows(kinds: DataFrame, output: str, batch_id: int, lateness_seconds
         F.lit(CLOCK).alias("width"), F.lit(None).cast("string").alias("host"), F.col("at").alias("first"),
         F.lit(None).cast("timestamp").alias("last"), F.lit(0).cast("bigint").alias("requests"), F.lit(0).cast("bigint").alias("server_errors"),
         F.lit(False).alias("closed"))
-    # Few rows: gathered into few files.
-    _write(rows.unionByName(newest).hint("rebalance"), os.path.join(output, WINDOWS), batch_id, "closed")
+    _write(rows.unionByName(newest), os.path.join(output, WINDOWS), batch_id, "closed")
 
 
 def report_new_hosts(kinds: DataFrame, output: str, batch_id: int) -> None:
@@ -106,7 +105,7 @@ def new_hosts(spark: SparkSession, output: str) -> DataFrame:
 
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A table, or no rows before the first batch."""
-    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else no_rows(spark, schema)
 
 
 def _reported(spark: SparkSession, output: str, width: int, open_too: bool) -> DataFrame:
