@@ -18,15 +18,18 @@ from logspan.operators.parse import parse_access_lines, parsed_lines_sql, with_k
 KEY = ["log_file", "line_no"]
 
 
-def dedup_redelivered_lines(lines: DataFrame) -> DataFrame:
+def dedup_redelivered_lines(lines: DataFrame, *parts: str) -> DataFrame:
     """One row per (log_file, line_no): the earliest copy, then smallest text.
 
     Blank and malformed lines stay; equal text at different line numbers
-    stays, since those are separate requests.
+    stays, since those are separate requests.  ``parts`` names columns that
+    tell parts of a file apart by line number; they are kept, and lines
+    already dealt out by file and part are not shuffled again.
     """
-    best = lines.groupBy(*KEY).agg(
+    file, number = KEY
+    best = lines.groupBy(file, *parts, number).agg(
         F.min(F.struct("received_at", "value")).alias("_first"))
-    return best.select(*KEY, F.col("_first.received_at").alias("received_at"),
+    return best.select(*KEY, *parts, F.col("_first.received_at").alias("received_at"),
                        F.col("_first.value").alias("value"))
 
 

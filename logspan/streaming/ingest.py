@@ -12,6 +12,8 @@ in the query checkpoint.  Every micro-batch goes through one
 * what is left is parsed and stored in one pass; everything else that the
   batch adds is computed from the stored columns, so no line is parsed twice
   and none is held in memory;
+* lines are shuffled and sorted once, by blocks of their files: copies, stored
+  ranges and new ranges are all found in that order;
 * the steps after that do not depend on each other and run side by side;
 * the batch's rows land in their own ``batch_id`` folders, so a batch replayed
   after a crash replaces exactly its own earlier output and nothing else.
@@ -49,6 +51,8 @@ _RECORD_FIELDS = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RECO
 _BATCH_SCHEMA = (f"log_file string, line_no bigint, received_at timestamp, kind string, "
                  f"{_RECORD_FIELDS}, value string")
 STORED_SCHEMA = f"{_BATCH_SCHEMA}, batch_id bigint"
+# Within its batch a stored line also has ``run``, equal for consecutive lines of a block.
+_RUN_SCHEMA = f"{_BATCH_SCHEMA}, run bigint"
 
 # Ranges of stored line numbers end at multiples of this, so that a lookup meets
 # few ranges however patchy a file is.
@@ -87,21 +91,45 @@ def _line_block() -> Column:
     return F.floor((F.col("line_no") - 1) / RANGE_LINES)
 
 
-def line_ranges(lines: DataFrame) -> DataFrame:
-    """The line numbers of each file as ranges: log_file, block, first_line, last_line."""
+def _with_run(lines: DataFrame) -> DataFrame:
+    """Add ``run``, a number that consecutive lines of a block share."""
     in_block = Window.partitionBy("log_file", "block").orderBy("line_no")
-    rows = lines.select("log_file", _line_block().alias("block"), "line_no")
-    rows = rows.withColumn("run", F.col("line_no") - F.row_number().over(in_block))
-    return rows.groupBy("log_file", "block", "run").agg(
+    return lines.withColumn("run", F.col("line_no") - F.row_number().over(in_block))
+
+
+def _run_ranges(lines: DataFrame) -> DataFrame:
+    """First and last line of each run."""
+    return lines.groupBy("log_file", _line_block().alias("block"), "run").agg(
         F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line")).drop("run")
 
 
+def line_ranges(lines: DataFrame) -> DataFrame:
+    """The line numbers of each file as ranges: log_file, block, first_line, last_line."""
+    return _run_ranges(_with_run(lines.select("log_file", _line_block().alias("block"), "line_no")))
+
+
+def _outside(lines: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The lines, with their ``block``, whose numbers lie in no range of their file."""
+    lines, ranges = lines.alias("l"), ranges.alias("r")
+    held = ((F.col("l.log_file") == F.col("r.log_file")) & (F.col("l.block") == F.col("r.block"))
+            & F.col("l.line_no").between(F.col("r.first_line"), F.col("r.last_line")))
+    return lines.join(ranges, held, "left_anti")
+
+
 def without_stored(lines: DataFrame, ranges: DataFrame) -> DataFrame:
     """The lines whose numbers lie in no range of their file."""
-    lines, ranges = lines.withColumn("_block", _line_block()).alias("l"), ranges.alias("r")
-    held = ((F.col("l.log_file") == F.col("r.log_file")) & (F.col("l._block") == F.col("r.block"))
-            & F.col("l.line_no").between(F.col("r.first_line"), F.col("r.last_line")))
-    return lines.join(ranges, held, "left_anti").drop("_block")
+    return _outside(lines.withColumn("block", _line_block()), ranges).drop("block")
+
+
+def new_lines(batch: DataFrame, ranges: DataFrame | None = None) -> DataFrame:
+    """Each line of a batch once, without those in ``ranges``, with its ``block`` and ``run``.
+
+    Dealt out by block beforehand, lines meet their copies, the ranges and their
+    neighbours with one shuffle and one sort, however many ranges there are.
+    """
+    lines = batch.withColumn("block", _line_block()).repartition("log_file", "block")
+    first = dedup_redelivered_lines(lines, "block")
+    return _with_run(first if ranges is None else _outside(first, ranges))
 
 
 class ExactlyOnceWriter:
@@ -118,17 +146,15 @@ class ExactlyOnceWriter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         lines_path, ranges_path = self.table(LINES), self.table(RANGES)
-        # Dealt out by key beforehand, copies meet with one shuffle and one sort.
-        first = dedup_redelivered_lines(batch.repartition(*KEY))
+        ranges = None
         if path_exists(spark, ranges_path):
-            first = without_stored(first, spark.read.schema(RANGE_SCHEMA).parquet(ranges_path)
-                                   .filter(F.col("batch_id") < batch_id))
-        _write_batch(with_kind(first).select(
+            ranges = spark.read.schema(RANGE_SCHEMA).parquet(ranges_path).filter(F.col("batch_id") < batch_id)
+        _write_batch(with_kind(new_lines(batch, ranges)).select(
             *KEY, "received_at", "kind", *RECORD_COLUMNS,
-            F.when(F.col("kind") == "malformed", F.col("value")).alias("value")), lines_path, batch_id)
+            F.when(F.col("kind") == "malformed", F.col("value")).alias("value"), "run"), lines_path, batch_id)
 
-        stored = spark.read.schema(_BATCH_SCHEMA).parquet(_batch_folder(lines_path, batch_id))
-        steps = [partial(_write_batch, line_ranges(stored), ranges_path, batch_id)]
+        stored = spark.read.schema(_RUN_SCHEMA).parquet(_batch_folder(lines_path, batch_id))
+        steps = [partial(_write_batch, _run_ranges(stored), ranges_path, batch_id)]
         steps += [partial(_write_batch, fn(stored), os.path.join(self.table(DELTAS), name), batch_id)
                   for name, fn in self.deltas.items()]
         steps += [partial(fn, stored, self.output, batch_id) for fn in self.then]

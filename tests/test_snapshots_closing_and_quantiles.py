@@ -16,7 +16,7 @@ from logspan.plans.jobs import load_log_files
 from logspan.sources import snapshots
 from logspan.sources.text import read_text_lines
 from logspan.streaming import closing, jobs
-from logspan.streaming.ingest import ExactlyOnceWriter, RANGES
+from logspan.streaming.ingest import ExactlyOnceWriter, RANGES, RANGE_SCHEMA, new_lines
 
 T0 = dt.datetime(2026, 3, 1, 10, 0, 0)
 
@@ -144,3 +144,26 @@ def test_stored_line_numbers_are_kept_as_ranges(spark, scratch_dir):
     assert ranges.agg(F.sum(F.col("last_line") - F.col("first_line") + 1)).first()[0] == len(numbers)
     assert ranges.where("batch_id = 2").count() == 0
     assert spark.read.parquet(os.path.join(out, "lines")).count() == len(numbers)
+
+
+def test_lines_are_shuffled_once_however_many_ranges_are_stored(spark):
+    lines = spark.createDataFrame([("f", n % 7, T0, "x") for n in range(20)], "log_file string, line_no long, received_at timestamp, value string")
+    ranges = spark.createDataFrame([("f", 0, 2, 3, 0)], RANGE_SCHEMA)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = new_lines(lines, ranges)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        rows = found.select("line_no", "run").orderBy("line_no").collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("Exchange hashpartitioning") == 2  # the lines and the ranges
+    assert [r["line_no"] for r in rows] == [0, 1, 4, 5, 6]
+    # Line 0 lies in the block before.
+    assert len({r["run"] for r in rows[2:]}) == 1 and rows[1]["run"] != rows[2]["run"]
+
+
+def test_a_table_before_its_first_batch_needs_no_task(spark, scratch_dir):
+    none = closing.new_hosts(spark, os.path.join(scratch_dir, "none"))
+    assert none.columns == ["host", "first_received_at", "batch_id"] and none.count() == 0
+    assert "LocalTableScan" in none._jdf.queryExecution().executedPlan().toString()
