@@ -38,57 +38,55 @@ def _write(rows: DataFrame, path: str, batch_id: int, *parts: str) -> None:
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts, "batch_id").parquet(path))
 
 
-def _windows(valid: DataFrame, lateness_seconds: int) -> DataFrame:
-    """Requests of each window, without lines that arrived too late for it."""
-    start = F.floor(F.unix_seconds("timestamp") / F.col("width")) * F.col("width")
-    rows = valid.withColumn("width", F.explode(F.array(F.lit(MINUTE), F.lit(FIVE_MINUTES)))).withColumn("start", start)
-    in_time = F.unix_micros("received_at") <= (F.col("start") + F.col("width") + lateness_seconds) * 1_000_000
-    return rows.where(in_time).groupBy("width", F.timestamp_seconds("start").alias("first")).agg(
-        F.count(F.lit(1)).alias("requests"), F.count_if(F.col("status").between(500, 599)).alias("server_errors")
-    ).select("width", F.lit(None).cast("string").alias("host"), "first", F.col("first").alias("last"), "requests", "server_errors")
-
-
-def _visits(valid: DataFrame, lateness_seconds: int, gap_seconds: int) -> DataFrame:
-    """Parts of visits: each host's requests in stretches no longer than the gap."""
-    part = F.floor(F.unix_seconds("timestamp") / max(1, min(60, gap_seconds)))
-    in_time = F.unix_micros("received_at") <= F.unix_micros("timestamp") + lateness_seconds * 1_000_000
-    return valid.where(in_time).groupBy("host", part.alias("part")).agg(
-        F.min("timestamp").alias("first"), F.max("timestamp").alias("last"), F.count(F.lit(1)).alias("requests"),
-        F.count_if(F.col("status").between(500, 599)).alias("server_errors"),
-    ).select(F.lit(VISIT).alias("width"), "host", "first", "last", "requests", "server_errors")
-
-
-def _joined_visits(parts: DataFrame, gap_seconds: int) -> DataFrame:
-    """Join parts of one host that lie no further apart than the gap."""
-    by_time = Window.partitionBy("host").orderBy("first", "last")
+def _parts(valid: DataFrame, lateness_seconds: int, gap_seconds: int) -> DataFrame:
+    """What the lines add to windows and visits, without those that arrived too late for them.
+
+    A part of a visit is a host's requests in a stretch no longer than the gap.
+    """
+    width, visit = F.col("width"), F.col("width") == VISIT
+    rows = valid.withColumn("width", F.explode(F.array(F.lit(VISIT), F.lit(MINUTE), F.lit(FIVE_MINUTES))))
+    rows = rows.withColumn("part", F.floor(F.unix_seconds("timestamp") / F.when(visit, max(1, min(60, gap_seconds))).otherwise(width)))
+    rows = rows.withColumn("at", F.when(visit, F.col("timestamp")).otherwise(F.timestamp_seconds(F.col("part") * width)))
+    in_time = F.unix_micros("received_at") <= F.unix_micros("at") + (width + lateness_seconds).cast("bigint") * 1_000_000
+    return rows.where(in_time).groupBy("width", F.when(visit, F.col("host")).alias("host"), "part").agg(
+        F.min("at").alias("first"), F.max("at").alias("last"), F.count(F.lit(1)).alias("requests"),
+        F.count_if(F.col("status").between(500, 599)).alias("server_errors")).drop("part")
+
+
+def _joined(parts: DataFrame, gap_seconds: int) -> DataFrame:
+    """Join the parts of each window, and those of one host's visits that lie no further apart than the gap."""
+    parts = parts.withColumn("window", F.when(F.col("width") != VISIT, F.col("first")))
+    by_time = Window.partitionBy("width", "host", "window").orderBy("first", "last")
     before = F.max("last").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
     begins = before.isNull() | (F.unix_seconds("first") - F.unix_seconds(before) > gap_seconds)
     rows = parts.withColumn("begins", begins.cast("int")).withColumn("visit", F.sum("begins").over(by_time.rowsBetween(Window.unboundedPreceding, 0)))
-    return rows.groupBy("width", "host", "visit").agg(
+    return rows.groupBy("width", "host", "window", "visit").agg(
         F.min("first").alias("first"), F.max("last").alias("last"), F.sum("requests").alias("requests"), F.sum("server_errors").alias("server_errors")
-    ).drop("visit")
+    ).drop("window", "visit")
 
 
 def close_windows(kinds: DataFrame, output: str, batch_id: int, lateness_seconds: int = 600, gap_seconds: int = 1800) -> None:
-    """Take in one batch of new classified lines; write what it closes and what stays open."""
+    """Take in one batch of new classified lines; write what it closes and what stays open.
+
+    Windows and visits take one path, so that a batch needs little generated code:
+    Spark keeps a limited number of compiled classes, and a batch that needs more
+    has all of them, the line parser among them, compiled anew.
+    """
     spark = kinds.sparkSession
     before = f"{os.path.join(output, WINDOWS)}/closed=false/batch_id={batch_id - 1}"
     left = _read(spark, before, _COLUMNS)
-    arrived = kinds.agg(F.max("received_at").alias("at")).union(left.where(F.col("width") == CLOCK).select("first"))
-    arrived = arrived.agg(F.max("at").alias("at"))
+    arrived = kinds.select("received_at").union(left.where(F.col("width") == CLOCK).select("first"))
+    newest = F.lit(arrived.agg(F.max(F.unix_micros("received_at"))).collect()[0][0]).cast("bigint")
 
     valid = kinds.where("kind = 'valid'").select("host", "timestamp", "received_at", "status")
-    windows = left.where("width > 0").unionByName(_windows(valid, lateness_seconds)).groupBy("width", "host", "first", "last").agg(
-        F.sum("requests").alias("requests"), F.sum("server_errors").alias("server_errors"))
-    visits = _joined_visits(left.where(F.col("width") == VISIT).unionByName(_visits(valid, lateness_seconds, gap_seconds)), gap_seconds)
+    rows = _joined(left.where(F.col("width") != CLOCK).unionByName(_parts(valid, lateness_seconds, gap_seconds)), gap_seconds)
     after = F.when(F.col("width") == VISIT, gap_seconds).otherwise(F.col("width")).cast("bigint") + lateness_seconds
     ends = F.unix_micros("last") + after * 1_000_000
-    rows = windows.unionByName(visits).withColumn("closed", F.coalesce(ends < F.unix_micros(arrived.scalar()), F.lit(False)))
-    newest = arrived.select(
-        F.lit(CLOCK).alias("width"), F.lit(None).cast("string").alias("host"), F.col("at").alias("first"),
+    clock = spark.range(1).select(
+        F.lit(CLOCK).alias("width"), F.lit(None).cast("string").alias("host"), F.timestamp_micros(newest).alias("first"),
         F.lit(None).cast("timestamp").alias("last"), F.lit(0).cast("bigint").alias("requests"), F.lit(0).cast("bigint").alias("server_errors"),
         F.lit(False).alias("closed"))
-    _write(rows.unionByName(newest), os.path.join(output, WINDOWS), batch_id, "closed")
+    _write(rows.withColumn("closed", F.coalesce(ends < newest, F.lit(False))).unionByName(clock), os.path.join(output, WINDOWS), batch_id, "closed")
 
 
 def report_new_hosts(kinds: DataFrame, output: str, batch_id: int) -> None:

@@ -147,6 +147,19 @@ def test_a_batch_of_many_log_files_writes_few_files(spark, scratch_dir):
     assert len(written) <= 40
 
 
+def test_later_batches_compile_little_new_code(spark, scratch_dir):
+    compiled = spark.sparkContext._jvm.org.apache.spark.metrics.source.CodegenMetrics.METRIC_COMPILATION_TIME()
+    writer = ExactlyOnceWriter(os.path.join(scratch_dir, "out"), jobs.DELTA_TABLES, closing.close_windows, closing.report_new_hosts)
+    counts = []
+    for i in range(5):
+        rows = [(f"s{i}/a.log", n + 1, T0 + dt.timedelta(hours=i), _line(f"h{n}", 60 * i + n)) for n in range(20)]
+        before = compiled.getCount()
+        writer(spark.createDataFrame(rows, "log_file string, line_no long, received_at timestamp, value string"), i)
+        counts.append(compiled.getCount() - before)
+    # Spark keeps 100 compiled classes; a batch that needs about as many finds none of them again.
+    assert max(counts[3:]) < 70, counts
+
+
 def test_incremental_load_resumes_without_loss_or_duplicates(spark, data_root, scratch_dir):
     tables = f"{data_root}/sf0.01"
     lines = spark.read.parquet(f"{tables}/access_lines.parquet")
